@@ -4,24 +4,30 @@ A window ``partitionBy(key).orderBy(t)`` runs each key in one task, and a
 window with no key runs the whole input in one task. This operator spreads the
 work instead, as a two-level scan:
 
-1. range-partition rows on ``(keys, order)``; Spark samples the bounds, so the
-   buckets hold similar row counts even when one key or one instant holds a
-   large share of the rows, and each bucket is a contiguous stretch of the order;
-2. run the aggregate within each (bucket, key) stretch;
+1. cut the sort order ``(keys, order)`` into buckets of similar row counts:
+   a small sample of sort keys, sorted by Spark, gives the bucket bounds, and
+   each row's bucket is found by a binary search written as nested ``CASE``
+   expressions. The bucket is a pure function of the row, so a recomputed task
+   puts every row in the same bucket, and a key or instant holding a large
+   share of the rows spans several buckets;
+2. run the aggregate within each (bucket, key) stretch of the order;
 3. total each stretch, scan those totals per key across buckets (a table of at
-   most keys + buckets rows) and add the carry from earlier buckets to every row.
+   most keys + buckets rows) and combine the carry from earlier buckets with
+   every row.
 
 Supported aggregates are associative: ``max``, ``min`` and ``sum``. Max and min
 accept struct columns, which gives arg-max style results (the warmest reading,
-the first row) with ties settled by later struct fields.
+the latest control row) with ties settled by later struct fields.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _AGG = {"max": F.max, "min": F.min, "sum": F.sum}
+SAMPLES_PER_BUCKET = 20
 
 
 def _combine(op: str, local: Column, carry: Column) -> Column:
@@ -32,23 +38,68 @@ def _combine(op: str, local: Column, carry: Column) -> Column:
     return F.coalesce(local, F.lit(0)) + F.coalesce(carry, F.lit(0))
 
 
+def sort_key(df: DataFrame, cols: list[str]) -> Column:
+    """The columns as one comparable struct; timestamps become epoch microseconds."""
+    types = dict(df.dtypes)
+    parts = []
+    for i, c in enumerate(cols):
+        col = F.unix_micros(c) if types[c].startswith("timestamp") else F.col(c)
+        parts.append(col.alias(f"k{i}"))
+    return F.struct(*parts)
+
+
+def _literal_key(values, key_type: T.StructType) -> Column:
+    return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, key_type.fields)])
+
+
+def _search(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
+    """Number of bounds <= key, known to lie in [lo, hi]."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi + 1) // 2
+    return F.when(key >= bounds[mid - 1], _search(key, bounds, mid, hi)).otherwise(
+        _search(key, bounds, lo, mid - 1))
+
+
+def order_buckets(df: DataFrame, cols: list[str], buckets: int, seed: int = 17) -> Column:
+    """A column numbering ``buckets`` contiguous, similar-sized stretches of the
+    order ``cols``. Runs two small jobs: a count and a bounded sample."""
+    key = sort_key(df, cols)
+    keyed = df.select(key.alias("k"))
+    key_type = keyed.schema["k"].dataType
+    total = df.count()
+    if total == 0 or buckets <= 1:
+        return F.lit(0)
+    fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / total)
+    sample = [tuple(r.k) for r in keyed.sample(False, fraction, seed).orderBy("k").collect()]
+    if not sample:
+        return F.lit(0)
+    picks = sorted({min(len(sample) - 1, (i * len(sample)) // buckets) for i in range(1, buckets)})
+    bounds = []
+    for i in picks:
+        if not bounds or sample[i] != bounds[-1]:
+            bounds.append(sample[i])
+    literals = [_literal_key(b, key_type) for b in bounds]
+    return _search(key, literals, 0, len(literals))
+
+
 def prefix_scan(df: DataFrame, keys: list[str], order: list[str],
                 specs: list[tuple[str, str, Column]], inclusive: bool = True,
                 buckets: int | None = None) -> DataFrame:
     """Add one column per spec ``(name, op, column)``: ``op`` of ``column`` over
     the rows of the same key that come earlier in ``order`` (and the row itself
-    when ``inclusive``). ``order`` must be unique within a key and keys must not
-    be null. A prefix with no rows gives null for max and min and 0 for sum.
+    when ``inclusive``). ``order`` should be unique within a key and keys must
+    not be null. A prefix with no rows gives null for max and min and 0 for sum.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     b = "_scan_bucket"
-    ranged = df.repartitionByRange(n, *keys, *order).withColumn(b, F.spark_partition_id())
+    bucketed = df.withColumn(b, order_buckets(df, [*keys, *order], n))
     frame_end = Window.currentRow if inclusive else -1
     w_local = (Window.partitionBy(b, *keys).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, frame_end))
-    local = ranged.select("*", *[_AGG[op](c).over(w_local).alias(f"_local_{name}")
-                                 for name, op, c in specs])
+    local = bucketed.select("*", *[_AGG[op](c).over(w_local).alias(f"_local_{name}")
+                                   for name, op, c in specs])
     totals = local.groupBy(b, *keys).agg(*[_AGG[op](c).alias(f"_total_{name}")
                                            for name, op, c in specs])
     w_carry = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
@@ -58,8 +109,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str],
         # One row per bucket: a size fixed by the bucket count.
         carry = F.broadcast(carry)
     joined = local.join(carry, [b, *keys], "left")
-    out = joined.select(
+    return joined.select(
         *[F.col(c) for c in df.columns],
         *[_combine(op, F.col(f"_local_{name}"), F.col(f"_carry_{name}")).alias(name)
           for name, op, _ in specs])
-    return out

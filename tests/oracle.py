@@ -28,7 +28,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = s.astype("datetime64[us]")
         elif pd.api.types.is_float_dtype(s):
-            out[c] = s.astype("float64")
+            out[c] = s.astype("float64") + 0.0
         elif pd.api.types.is_integer_dtype(s) or pd.api.types.is_bool_dtype(s):
             out[c] = s.astype("object").where(s.notna(), None)
         else:
