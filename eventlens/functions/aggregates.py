@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.session import ship_package
+
 DEFAULT_SALTS = 64
 
 
@@ -52,6 +54,7 @@ def salted_mean(df: DataFrame, key: str, value: str, name: str, salts: int = DEF
     The salt is a hash of every column of the row, so it is the same when a
     task is recomputed.
     """
+    ship_package(df.sparkSession)
     parts = partial_sums(df, key, value, F.struct(*df.columns), salts)
     return parts.groupBy(key).agg(mean_from_parts()("_sum", "_count").alias(name))
 

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.session import ship_package
+
 # A 16-byte key for hashing text values; integer values hash without one.
 _HASH_KEY = "eventlens-bloom!"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -84,6 +86,7 @@ def bloom_distinct_count(df: DataFrame, group_col: str, value_col: str,
     Returns ``group_col`` and ``distinct_estimate`` (long). Null values are not
     counted. The group column must be a timestamp or an integer.
     """
+    ship_package(df.sparkSession)
     group_type = dict(df.dtypes)[group_col]
     is_time = group_type.startswith("timestamp")
     group_id = F.unix_micros(group_col) if is_time else F.col(group_col).cast("long")

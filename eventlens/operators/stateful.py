@@ -28,6 +28,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.session import ship_package
+
 
 def _runs(pdf: pd.DataFrame, key_cols: list[str]) -> list[tuple[int, int]]:
     if pdf.empty:
@@ -71,6 +73,7 @@ def keyed_process(df: DataFrame, keys: list[str], order: list[str | Column],
     converted back when ``output_schema`` names them ``*_us``; the caller
     renames them.
     """
+    ship_package(df.sparkSession)
     prepared = df
     for c in time_cols:
         prepared = prepared.withColumn(c, F.unix_micros(c))
