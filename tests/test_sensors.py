@@ -106,3 +106,10 @@ def test_time_attributes_keeps_event_time(spark, small):
     df = sensors.time_attributes(spark, small)
     assert df.columns == ["reading_id", "sensor_id", "temperature", "event_ts", "pt"]
     assert df.count() == sensors.map_project(spark, small).count()
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_silence_alerts_match_sql(spark, request, scale):
+    from eventlens.plans import stateful
+    folder = request.getfixturevalue(scale)
+    assert_same(stateful.silence_alerts(spark, folder), folder, stateful.SILENCE_ALERTS_SQL)
