@@ -2,10 +2,10 @@
 
 For a string, ``h`` starts at 0 and for each UTF-16 code unit ``c`` (a
 character beyond the basic plane is two units) becomes ``31 * h + c``, wrapped
-to a signed 32-bit integer. The function multiplies ``h`` by a factor fixed
-when it is registered, wrapped the same way. The text is encoded as UTF-16BE
-and folded with ``aggregate`` over its code units in 64-bit arithmetic, so it
-runs in the JVM without a Python worker and never overflows.
+to a signed 32-bit integer. That is the JVM's own string hash, so SQL's
+``reflect`` calls it directly on each value, in the executors' JVM, with no
+Python worker. The function multiplies ``h`` by a factor fixed when it is
+registered, wrapped to 32 bits with 64-bit arithmetic, which cannot overflow.
 """
 
 from __future__ import annotations
@@ -17,16 +17,7 @@ DEFAULT_FACTOR = 12
 _WORD = 4294967296  # 2^32
 _HALF = 2147483648  # 2^31
 
-_HASH_SQL = """
-CASE WHEN {s} IS NULL THEN NULL
-     WHEN {s} = '' THEN 0
-     ELSE aggregate(
-       sequence(0, length(hex(encode({s}, 'UTF-16BE'))) div 4 - 1),
-       0L,
-       (acc, i) -> pmod(acc * 31 + CAST(conv(substr(hex(encode({s}, 'UTF-16BE')), i * 4 + 1, 4), 16, 10)
-                                        AS BIGINT), {word}L),
-       acc -> CASE WHEN acc >= {half}L THEN acc - {word}L ELSE acc END)
-END"""
+_HASH_SQL = "CASE WHEN {s} IS NULL THEN NULL ELSE CAST(reflect('java.util.Objects', 'hashCode', {s}) AS BIGINT) END"
 
 
 def _wrap_signed(x: str) -> str:
@@ -36,7 +27,7 @@ def _wrap_signed(x: str) -> str:
 
 def string_hash_sql(arg: str) -> str:
     """SQL for the unscaled hash of the string expression ``arg``."""
-    return _HASH_SQL.format(s=arg, word=_WORD, half=_HALF)
+    return _HASH_SQL.format(s=arg)
 
 
 def scaled_hash_sql(arg: str, factor: int) -> str:

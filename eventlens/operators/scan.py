@@ -5,7 +5,7 @@ window with no key runs the whole input in one task. This operator spreads the
 work instead, as a two-level scan:
 
 1. cut the sort order ``(keys, order)`` into buckets of similar row counts:
-   a small sample of sort keys, sorted by Spark, gives the bucket bounds, and
+   a bounded sample of sort keys, sorted by Spark, gives the bucket bounds, and
    each row's bucket is found by a binary search written as nested ``CASE``
    expressions. The bucket is a pure function of the row, so a recomputed task
    puts every row in the same bucket, and a key or instant holding a large
@@ -61,19 +61,23 @@ def _search(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
         _search(key, bounds, lo, mid - 1))
 
 
-def order_buckets(df: DataFrame, cols: list[str], buckets: int, seed: int = 17) -> Column:
+def order_buckets(df: DataFrame, cols: list[str], buckets: int, seed: int = 17) -> Column | None:
     """A column numbering ``buckets`` contiguous, similar-sized stretches of the
-    order ``cols``. Runs two small jobs: a count and a bounded sample."""
+    order ``cols``, or None when the whole input is smaller than the sample
+    (and so fits one task).
+
+    The bounds come from one small job: the sort keys with the smallest hash
+    values (a uniform sample of bounded size, the same on every run, taken as
+    a per-task top-k), sorted by Spark.
+    """
     key = sort_key(df, cols)
     keyed = df.select(key.alias("k"))
     key_type = keyed.schema["k"].dataType
-    total = df.count()
-    if total == 0 or buckets <= 1:
-        return F.lit(0)
-    fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / total)
-    sample = [tuple(r.k) for r in keyed.sample(False, fraction, seed).orderBy("k").collect()]
-    if not sample:
-        return F.lit(0)
+    size = max(buckets, 1) * SAMPLES_PER_BUCKET
+    picked = keyed.orderBy(F.xxhash64("k", F.lit(seed))).limit(size)
+    sample = [tuple(r.k) for r in picked.orderBy("k").collect()]
+    if len(sample) < size or buckets <= 1:
+        return None
     picks = sorted({min(len(sample) - 1, (i * len(sample)) // buckets) for i in range(1, buckets)})
     bounds = []
     for i in picks:
@@ -94,8 +98,16 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str],
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     b = "_scan_bucket"
-    bucketed = df.withColumn(b, order_buckets(df, [*keys, *order], n))
     frame_end = Window.currentRow if inclusive else -1
+    bucket = order_buckets(df, [*keys, *order], n)
+    if bucket is None:
+        # Fewer rows than the sample size: one stretch per key, no carry.
+        w_small = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+        return df.select("*", *[_AGG[op](c).over(w_small).alias(name) for name, op, c in specs]).select(
+            *[F.col(c) for c in df.columns],
+            *[(F.coalesce(F.col(name), F.lit(0)) if op == "sum" else F.col(name)).alias(name)
+              for name, op, _ in specs])
+    bucketed = df.withColumn(b, bucket)
     w_local = (Window.partitionBy(b, *keys).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, frame_end))
     local = bucketed.select("*", *[_AGG[op](c).over(w_local).alias(f"_local_{name}")

@@ -9,7 +9,7 @@ arrival order ``(ingest_ts, reading_id)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.routing import split_routes
@@ -17,6 +17,7 @@ from eventlens.operators.scan import prefix_scan
 from eventlens.operators.watermark import (high_mark_before, row_late, watermark_of,
                                            window_closed, with_watermark_before)
 from eventlens.operators.windows import add_time, floor_to, long_lit, to_micros, tumbling_aggregate
+from eventlens.session import materialize
 from eventlens.sources.lines import keyed_events, keyed_line_source
 from eventlens.sources.tables import read_table
 
@@ -114,9 +115,13 @@ def allowed_lateness_updates(spark: SparkSession, folder: str, delay="5 seconds"
     * A window that never fired fires at the end of input.
     """
     size_us, delay_us = to_micros(size), to_micros(delay)
-    marked = _keyed_with_watermark(spark, folder, delay, size=size)
+    marked = materialize(_keyed_with_watermark(spark, folder, delay, size=size))
     joined = marked.where(~window_closed(F.col("window_end"), F.col("watermark"), lateness))
-    counted = prefix_scan(joined, ["event_key", "window_start"], ["line_id"], [("row_count", "sum", F.lit(1))])
+    # A (key, window) group holds one key's rows of one short window, bounded
+    # by time rather than by the key's size, so a plain window counts it.
+    running = Window.partitionBy("event_key", "window_start").orderBy("line_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    counted = joined.withColumn("row_count", F.count(F.lit(1)).over(running))
     late = window_closed(F.col("window_end"), F.col("watermark"))
     # First arrival whose time reaches each window end + delay.
     panes = (marked.groupBy(F.unix_micros("window_start").alias("start_us"))

@@ -19,7 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -42,9 +44,12 @@ def build_session(app_name: str = "eventlens", master: str | None = None,
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Stateful streaming operators here keep their state in RocksDB."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   DEFAULT_CONF["spark.sql.streaming.stateStore.providerClass"])
+    """Stateful streaming operators here keep their state in RocksDB, which
+    spills to local disk instead of holding every key in executor memory, and
+    checkpoint it as changelogs, which keeps commits short."""
+    for key in ("spark.sql.streaming.stateStore.providerClass",
+                "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"):
+        spark.conf.set(key, DEFAULT_CONF[key])
 
 
 def work_root(spark: SparkSession) -> str:
@@ -101,3 +106,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(target)
     _SHIPPED.add(ident)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Used where one intermediate result feeds several later steps, so that it
+    is computed once and a lost executor recomputes from the copy, not from
+    the start.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
