@@ -54,7 +54,8 @@ class _Filter:
 
 
 def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows arrive sorted by (group, shard); one filter is live at a time."""
+    """Rows arrive sorted by (group, shard, value), so a recomputed task inserts
+    in the same order and counts the same; one filter is live at a time."""
     current_key, current = None, None
     out_rows: list[tuple[int, int, int]] = []
     for pdf in batches:
@@ -104,7 +105,7 @@ def bloom_distinct_count(df: DataFrame, group_col: str, value_col: str,
               .withColumn("_hashes", F.lit(hashes))
               .select("_group", "_shard", "_bits", "_hashes", "_value")
               .repartition("_group", "_shard")
-              .sortWithinPartitions("_group", "_shard"))
+              .sortWithinPartitions("_group", "_shard", "_value"))
     counted = routed.mapInPandas(_fold, "_group long, _shard int, _count long")
     total = counted.groupBy("_group").agg(F.sum("_count").alias("distinct_estimate"))
     group_out = F.timestamp_micros("_group") if is_time else F.col("_group")
