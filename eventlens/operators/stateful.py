@@ -42,7 +42,7 @@ def _runs(pdf: pd.DataFrame, key_cols: list[str]) -> list[tuple[int, int]]:
     return list(zip(starts[:-1], starts[1:]))
 
 
-def _driver(key_cols: list[str], make_handler: Callable, out_cols: list[str]):
+def _fold_batches(key_cols: list[str], make_handler: Callable, out_cols: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current_key, handler = None, None
         for pdf in batches:
@@ -80,4 +80,4 @@ def keyed_process(df: DataFrame, keys: list[str], order: list[str | Column],
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = prepared.repartition(n, *keys).sortWithinPartitions(*keys, *order)
     out_cols = [f.strip().split(" ")[0] for f in output_schema.split(",")]
-    return ordered.mapInPandas(_driver(keys, make_handler, out_cols), output_schema)
+    return ordered.mapInPandas(_fold_batches(keys, make_handler, out_cols), output_schema)

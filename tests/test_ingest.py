@@ -1,7 +1,7 @@
 import pytest
 
 from eventlens.plans import ingest
-from tests.oracle import assert_same, duck_result
+from tests.sqlcheck import assert_same, duck_result
 
 CASES = [
     (ingest.behavior_csv_ingest, ingest.BEHAVIOR_CSV_INGEST_SQL),

@@ -7,7 +7,7 @@ import pytest
 
 from eventlens.plans import lateness
 from eventlens.sources import lines
-from tests.oracle import assert_same, duck_result
+from tests.sqlcheck import assert_same, duck_result
 
 CASES = [
     (lateness.watermark_audit, lateness.WATERMARK_AUDIT_SQL),

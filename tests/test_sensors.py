@@ -2,7 +2,7 @@ import pandas as pd
 import pytest
 
 from eventlens.plans import sensors
-from tests.oracle import assert_same, duck_result
+from tests.sqlcheck import assert_same, duck_result
 
 CASES = [
     (sensors.map_project, sensors.MAP_PROJECT_SQL),

@@ -1,7 +1,7 @@
 import pytest
 
 from eventlens.plans import sequences
-from tests.oracle import assert_same, duck_result
+from tests.sqlcheck import assert_same, duck_result
 
 CASES = [
     (sequences.failed_login_burst, sequences.FAILED_LOGIN_BURST_SQL),

@@ -2,7 +2,7 @@ import pytest
 
 from eventlens.plans import stores
 from tests.fakes import FileHashClient, FileSearchClient
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 
 @pytest.mark.parametrize("scale", ["small", "odd"])

@@ -2,7 +2,7 @@ import pytest
 
 from eventlens.functions.hashing import register_string_hash, string_hash
 from eventlens.plans import text
-from tests.oracle import assert_same, duck_result
+from tests.sqlcheck import assert_same, duck_result
 
 CASES = [
     (text.running_word_count, text.RUNNING_WORD_COUNT_SQL),
