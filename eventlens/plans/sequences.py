@@ -283,3 +283,27 @@ SELECT event_id, behavior, CAST(c AS INTEGER) AS copy_no
 FROM marketing_events CROSS JOIN range(1, 3) AS r(c)
 WHERE behavior = 'BROWSE' AND c = 1 OR behavior = 'CLICK'
 """
+
+
+def order_payment_health_hourly(spark: SparkSession, folder: str, within="5 seconds") -> DataFrame:
+    """Per UTC hour of creation: orders created, paid in time, paid late and unpaid.
+
+    A dashboard of payment health built on the per-order status; counts per
+    hour are partial aggregates, so a busy hour never waits in one task.
+    """
+    status = order_timeout_state(spark, folder, within)
+    return (status.groupBy(floor_to("create_ts", "1 hour").alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("created_count"),
+                 F.count_if(F.col("status") == "paid").alias("paid_count"),
+                 F.count_if(F.col("status") == "paid_late").alias("paid_late_count"),
+                 F.count_if(F.col("status") == "unpaid").alias("unpaid_count")))
+
+
+ORDER_PAYMENT_HEALTH_HOURLY_SQL = f"""
+WITH status AS ({ORDER_TIMEOUT_STATE_SQL})
+SELECT make_timestamp((epoch_us(create_ts) // 3600000000) * 3600000000) AS window_start,
+       count(*) AS created_count, count(*) FILTER (WHERE status = 'paid') AS paid_count,
+       count(*) FILTER (WHERE status = 'paid_late') AS paid_late_count,
+       count(*) FILTER (WHERE status = 'unpaid') AS unpaid_count
+FROM status GROUP BY ALL
+"""

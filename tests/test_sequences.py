@@ -12,6 +12,7 @@ CASES = [
     (sequences.interval_join, sequences.INTERVAL_JOIN_SQL),
     (sequences.marketing_by_channel, sequences.MARKETING_BY_CHANNEL_SQL),
     (sequences.flat_map_replicate, sequences.FLAT_MAP_REPLICATE_SQL),
+    (sequences.order_payment_health_hourly, sequences.ORDER_PAYMENT_HEALTH_HOURLY_SQL),
 ]
 
 
