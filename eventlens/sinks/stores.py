@@ -9,7 +9,7 @@ batch, or applying batches out of order, leaves the store unchanged. Use the
 stored table.
 
 Clients are created on the executors by a caller-supplied factory, once per
-partition, and receive all of the partition's writes in bulk.
+partition, and receive the partition's writes in bulk requests of bounded size.
 """
 
 from __future__ import annotations
@@ -17,11 +17,22 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable
 
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import plain_decimal
 
+BULK_SIZE = 1000
+
+
+def chunks(rows: Iterable, size: int = BULK_SIZE):
+    """Consecutive lists of at most ``size`` rows, so a partition is never held whole."""
+    it = iter(rows)
+    while chunk := list(islice(it, size)):
+        yield chunk
+
 
 def latest_per_key(df: DataFrame, key: str, order: list[str], values: list[str]) -> DataFrame:
     """One row per key: the ``values`` (and ``order``) of its greatest ``order``."""
@@ -96,17 +107,15 @@ class HashStoreSink:
         factory, name = self.client_factory, self.hash_name
 
         def write_partition(rows: Iterable) -> None:
-            rows = list(rows)
-            if not rows:
-                return
-            client = factory()
-            fields = [r.field for r in rows]
-            current = client.hmget(f"{name}:version", fields)
-            newer = [r for r, v in zip(rows, current)
-                     if v is None or json.loads(r.version) > json.loads(v)]
-            if newer:
-                client.hset(name, mapping={r.field: r.field_value for r in newer})
-                client.hset(f"{name}:version", mapping={r.field: r.version for r in newer})
+            client = None
+            for chunk in chunks(rows):
+                client = client or factory()
+                current = client.hmget(f"{name}:version", [r.field for r in chunk])
+                newer = [r for r, v in zip(chunk, current)
+                         if v is None or json.loads(r.version) > json.loads(v)]
+                if newer:
+                    client.hset(name, mapping={r.field: r.field_value for r in newer})
+                    client.hset(f"{name}:version", mapping={r.field: r.version for r in newer})
 
         self.payload(df).foreachPartition(write_partition)
 
@@ -126,8 +135,9 @@ class SearchIndexSink:
         factory, index = self.client_factory, self.index
 
         def write_partition(rows: Iterable) -> None:
-            batch = [(r.doc_id, r.document) for r in rows]
-            if batch:
-                factory().bulk_index(index, batch)
+            client = None
+            for chunk in chunks(rows):
+                client = client or factory()
+                client.bulk_index(index, [(r.doc_id, r.document) for r in chunk])
 
         docs.select("doc_id", "document").foreachPartition(write_partition)
