@@ -6,8 +6,9 @@ work instead, as a two-level scan:
 
 1. cut the sort order ``(keys, order)`` into buckets of similar row counts:
    a bounded sample of sort keys, sorted by Spark, gives the bucket bounds, and
-   each row's bucket is found by a binary search written as nested ``CASE``
-   expressions. The bucket is a pure function of the row, so a recomputed task
+   each row's bucket is found by a binary search over the bounds (nested
+   ``CASE`` expressions, or an array search for many buckets). The bucket is a
+   pure function of the row, so a recomputed task
    puts every row in the same bucket, and a key or instant holding a large
    share of the rows spans several buckets;
 2. run the aggregate within each (bucket, key) stretch of the order;
@@ -22,12 +23,19 @@ the latest control row) with ties settled by later struct fields.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _AGG = {"max": F.max, "min": F.min, "sum": F.sum}
 SAMPLES_PER_BUCKET = 20
+MAX_SAMPLE = 1_000_000
+# Up to this many bounds the search is a tree of CASE expressions, compiled
+# with the rest of the stage; beyond it (where generated code would grow too
+# large) it is a binary search over one constant array of bounds.
+CASE_TREE_LIMIT = 256
 
 
 def _combine(op: str, local: Column, carry: Column) -> Column:
@@ -61,6 +69,23 @@ def _search(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
         _search(key, bounds, lo, mid - 1))
 
 
+def _search_array(key: Column, bounds: list[Column]) -> Column:
+    """Number of bounds <= key by binary search over a constant array."""
+    arr = F.array(*bounds)
+    n = len(bounds)
+    steps = max(1, math.ceil(math.log2(n + 1)))
+
+    def step(acc, _):
+        mid = F.floor((acc["lo"] + acc["hi"] + 1) / 2).cast("int")
+        ge = key >= F.element_at(arr, F.greatest(mid, F.lit(1)))
+        live = acc["lo"] < acc["hi"]
+        return F.struct(F.when(live & ge, mid).otherwise(acc["lo"]).alias("lo"),
+                        F.when(live & ~ge, mid - 1).otherwise(acc["hi"]).alias("hi"))
+
+    start = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)["lo"]
+
+
 def order_buckets(df: DataFrame, cols: list[str], buckets: int, seed: int = 17) -> Column | None:
     """A column numbering ``buckets`` contiguous, similar-sized stretches of the
     order ``cols``, or None when the whole input is smaller than the sample
@@ -73,7 +98,7 @@ def order_buckets(df: DataFrame, cols: list[str], buckets: int, seed: int = 17)
     key = sort_key(df, cols)
     keyed = df.select(key.alias("k"))
     key_type = keyed.schema["k"].dataType
-    size = max(buckets, 1) * SAMPLES_PER_BUCKET
+    size = min(max(buckets, 1) * SAMPLES_PER_BUCKET, MAX_SAMPLE)
     picked = keyed.orderBy(F.xxhash64("k", F.lit(seed))).limit(size)
     sample = [tuple(r.k) for r in picked.orderBy("k").collect()]
     if len(sample) < size or buckets <= 1:
@@ -84,7 +109,9 @@ def order_buckets(df: DataFrame, cols: list[str], buckets: int, seed: int = 17)
         if not bounds or sample[i] != bounds[-1]:
             bounds.append(sample[i])
     literals = [_literal_key(b, key_type) for b in bounds]
-    return _search(key, literals, 0, len(literals))
+    if len(literals) <= CASE_TREE_LIMIT:
+        return _search(key, literals, 0, len(literals))
+    return _search_array(key, literals)
 
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[str],

@@ -57,3 +57,14 @@ def test_next_rows_equal_lead_within_limit(spark, rows):
                 nxt.append(n[1] if n is not None and n[0] - t < 20 else None)
             want[i] = tuple(nxt)
     assert got == want
+
+
+def test_many_buckets_use_the_array_search(spark):
+    df = spark.range(0, 30000).select((F.col("id") % 7).cast("string").alias("k"), F.col("id").alias("t"),
+                                      (F.col("id") * 37 % 101).alias("v"))
+    got = prefix_scan(df, ["k"], ["t"], [("m", "max", F.col("v")), ("n", "sum", F.lit(1))], buckets=600)
+    want = df.toPandas().sort_values(["k", "t"])
+    want["m"] = want.groupby("k")["v"].cummax()
+    want["n"] = want.groupby("k").cumcount() + 1
+    got = got.toPandas().sort_values(["k", "t"])
+    assert got["m"].tolist() == want["m"].tolist() and got["n"].tolist() == want["n"].tolist()
