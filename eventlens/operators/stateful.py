@@ -10,8 +10,8 @@ stays bounded however many rows a key has.
 
 A handler is a class whose instances hold one key's state:
 
-* ``process(rows)`` receives a pandas DataFrame of consecutive rows of the key
-  in order and returns a list of output tuples;
+* ``process(rows)`` receives consecutive rows of the key in order, as a dict
+  of column name to numpy array, and returns a list of output tuples;
 * ``finish()`` runs after the key's last row (end of input closes all timers)
   and returns a list of output tuples.
 
@@ -31,14 +31,14 @@ from pyspark.sql import functions as F
 from eventlens.session import ship_package
 
 
-def _runs(pdf: pd.DataFrame, key_cols: list[str]) -> list[tuple[int, int]]:
-    if pdf.empty:
+def _runs(arrays: dict[str, np.ndarray], key_cols: list[str], n: int) -> list[tuple[int, int]]:
+    if n == 0:
         return []
-    change = np.zeros(len(pdf) - 1, dtype=bool)
+    change = np.zeros(n - 1, dtype=bool)
     for c in key_cols:
-        v = pdf[c].to_numpy()
+        v = arrays[c]
         change |= v[1:] != v[:-1]
-    starts = [0, *(np.flatnonzero(change) + 1).tolist(), len(pdf)]
+    starts = [0, *(np.flatnonzero(change) + 1).tolist(), n]
     return list(zip(starts[:-1], starts[1:]))
 
 
@@ -46,14 +46,15 @@ def _fold_batches(key_cols: list[str], make_handler: Callable, out_cols: list[st
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current_key, handler = None, None
         for pdf in batches:
+            arrays = {c: pdf[c].to_numpy() for c in pdf.columns}
             out: list[tuple] = []
-            for a, b in _runs(pdf, key_cols):
-                key = tuple(pdf[c].iat[a] for c in key_cols)
+            for a, b in _runs(arrays, key_cols, len(pdf)):
+                key = tuple(arrays[c][a] for c in key_cols)
                 if key != current_key:
                     if handler is not None:
                         out.extend(handler.finish())
                     current_key, handler = key, make_handler(key)
-                out.extend(handler.process(pdf.iloc[a:b]))
+                out.extend(handler.process({c: v[a:b] for c, v in arrays.items()}))
             if out:
                 yield pd.DataFrame(out, columns=out_cols)
         if handler is not None:
@@ -81,3 +82,33 @@ def keyed_process(df: DataFrame, keys: list[str], order: list[str | Column],
     ordered = prepared.repartition(n, *keys).sortWithinPartitions(*keys, *order)
     out_cols = [f.strip().split(" ")[0] for f in output_schema.split(",")]
     return ordered.mapInPandas(_fold_batches(keys, make_handler, out_cols), output_schema)
+
+
+def has_hot_key(df: DataFrame, keys: list[str], tasks: int | None = None) -> bool:
+    """True when one key holds more rows than a task's fair share
+    (rows / ``tasks``, by default the cluster's parallelism); one small
+    aggregate job answers it."""
+    n_tasks = tasks or df.sparkSession.sparkContext.defaultParallelism
+    stats = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+             .agg(F.max("_n").alias("largest"), F.sum("_n").alias("total")).first())
+    if not stats or not stats.total:
+        return False
+    return stats.largest * n_tasks > stats.total
+
+
+def gap_segments(df: DataFrame, keys: list[str], order: list[str], time_col: str, gap) -> DataFrame:
+    """Add ``segment``: per key, a new stretch starts at the first row and at
+    every row more than ``gap`` after the row before it (in ``order``, which
+    starts with ``time_col``). Handlers whose state resets after such a gap can
+    fold each stretch on its own, so a busy key is spread over many tasks.
+    Both the previous time and the stretch number come from distributed
+    prefix scans.
+    """
+    from eventlens.operators.scan import prefix_scan
+    from eventlens.operators.windows import long_lit, to_micros
+
+    with_prev = prefix_scan(df, keys, order, [("_prev_t", "max", F.col(time_col))], inclusive=False)
+    start = F.col("_prev_t").isNull() | (
+        F.unix_micros(time_col) - F.unix_micros("_prev_t") > long_lit(to_micros(gap)))
+    flagged = with_prev.withColumn("_start", F.when(start, 1).otherwise(0)).drop("_prev_t")
+    return prefix_scan(flagged, keys, order, [("segment", "sum", F.col("_start"))]).drop("_start")

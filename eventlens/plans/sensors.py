@@ -18,8 +18,9 @@ from eventlens.operators.changelog import running_count_changelog
 from eventlens.operators.ranking import top_n
 from eventlens.operators.routing import split_routes
 from eventlens.operators.scan import prefix_scan
-from eventlens.operators.stateful import keyed_process
+from eventlens.operators.stateful import has_hot_key, keyed_process
 from eventlens.operators.windows import add_time, to_micros, tumbling_aggregate
+from eventlens.session import materialize
 from eventlens.sources.tables import read_table
 
 READING_COLUMNS = ["reading_id", "sensor_id", "ts", "temperature", "ingest_ts"]
@@ -222,77 +223,150 @@ def processing_time_timer(spark: SparkSession, folder: str, delay="10 seconds")
             .select("sensor_id", add_time("ingest_ts", delay).alias("timer_ts")).distinct())
 
 
+def _previous_reading(table: DataFrame) -> DataFrame:
+    """Add ``_prev``: the sensor's previous reading (ts, reading_id, temperature)
+    in (ts, reading_id) order, and ``_before``: how many readings came before."""
+    prev = F.struct("ts", "reading_id", "temperature")
+    return prefix_scan(table, ["sensor_id"], ["ts", "reading_id"],
+                       [("_prev", "max", prev), ("_before", "sum", F.lit(1))], inclusive=False)
+
+
+def _number_segments(table: DataFrame, starts) -> DataFrame:
+    """Add ``segment``: how many segment starts came up to each reading of its sensor."""
+    flagged = table.withColumn("_start", F.when(starts, 1).otherwise(0))
+    return prefix_scan(flagged, ["sensor_id"], ["ts", "reading_id"], [("segment", "sum", F.col("_start"))])
+
+
 class RiseAlarm:
-    """One sensor's rise alarm: a rise arms it if none is pending, a fall
-    cancels it, and it fires when a later reading (or the end) passes it."""
+    """One stretch of a sensor's readings in which no alarm is pending at the
+    start: a rise arms the alarm if none is pending, a fall cancels it, and it
+    fires when a later reading (or what follows the stretch) passes it."""
 
-    def __init__(self, key, delay_us: int):
+    def __init__(self, key, delay_us: int, given_prev: bool):
         self.sensor = key[0]
         self.delay = delay_us
-        self.prev = None
+        self.given_prev = given_prev
+        self.last = float("nan")
         self.pending = None
         self.rise_id = None
+        self.next_ts = None
 
-    def process(self, rows: pd.DataFrame) -> list[tuple]:
+    def process(self, rows) -> list[tuple]:
         out = []
-        for ts, temp, rid in zip(rows["ts"].to_numpy(), rows["temperature"].to_numpy(),
-                                 rows["reading_id"].to_numpy()):
+        prevs = rows["prev_temperature"].tolist() if self.given_prev else None
+        for i, (ts, temp, rid) in enumerate(zip(rows["ts"].tolist(), rows["temperature"].tolist(),
+                                                rows["reading_id"].tolist())):
+            prev = prevs[i] if self.given_prev else self.last
             if self.pending is not None and self.pending < ts:
                 out.append((self.sensor, self.pending, self.rise_id))
                 self.pending = None
-            if self.prev is not None:
-                if temp > self.prev and self.pending is None:
-                    self.pending, self.rise_id = int(ts) + self.delay, int(rid)
-                elif temp < self.prev:
+            if prev == prev:  # a previous reading exists (NaN marks none)
+                if temp > prev and self.pending is None:
+                    self.pending, self.rise_id = ts + self.delay, rid
+                elif temp < prev:
                     self.pending = None
-            self.prev = temp
+            self.last = temp
+        if self.given_prev:
+            nxt = rows["next_ts"][-1]
+            self.next_ts = None if pd.isna(nxt) else int(nxt)
         return out
 
     def finish(self) -> list[tuple]:
-        return [(self.sensor, self.pending, self.rise_id)] if self.pending is not None else []
+        if self.pending is not None and (self.next_ts is None or self.pending < self.next_ts):
+            return [(self.sensor, self.pending, self.rise_id)]
+        return []
 
 
-def temperature_rise_alert(spark: SparkSession, folder: str, delay="1 second") -> DataFrame:
-    """Alert when a sensor's temperature rises and does not fall for ``delay``."""
+def temperature_rise_alert(spark: SparkSession, folder: str, delay="1 second",
+                           split: bool | None = None) -> DataFrame:
+    """Alert when a sensor's temperature rises and does not fall for ``delay``.
+
+    Each sensor's readings are folded in (ts, reading_id) order. When one
+    sensor holds more than a task's share of the rows (or ``split`` is true),
+    its readings are first cut where the alarm's state resets, at every fall
+    and after every gap longer than the delay, and the stretches are folded
+    independently, so the busy sensor is spread over many tasks; previous
+    readings and stretch numbers come from distributed prefix scans.
+    """
     delay_us = to_micros(delay)
     table = readings(spark, folder, "reading_id", "sensor_id", "ts", "temperature").where(
         F.col("temperature").isNotNull())
-    fired = keyed_process(table, ["sensor_id"], ["ts", "reading_id"],
-                          lambda key: RiseAlarm(key, delay_us),
-                          "sensor_id string, alert_us long, rise_reading_id long", time_cols=["ts"])
+    if split is None:
+        split = has_hot_key(table, ["sensor_id"])
+    if not split:
+        fired = keyed_process(table, ["sensor_id"], ["ts", "reading_id"],
+                              lambda key: RiseAlarm(key, delay_us, given_prev=False),
+                              "sensor_id string, alert_us long, rise_reading_id long", time_cols=["ts"])
+        return fired.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_ts"), "rise_reading_id")
+    with_prev = _previous_reading(table)
+    gap = F.unix_micros("ts") - F.unix_micros("_prev.ts")
+    starts = F.col("_prev").isNull() | (gap > F.lit(delay_us)) | (F.col("temperature") < F.col("_prev.temperature"))
+    segmented = materialize(_number_segments(with_prev, starts))
+    first_of_next = (segmented.groupBy("sensor_id", "segment").agg(F.min("ts").alias("next_ts"))
+                     .withColumn("segment", F.col("segment") - 1))
+    rows = (segmented.join(first_of_next, ["sensor_id", "segment"], "left")
+            .select("sensor_id", "segment", "ts", "reading_id", "temperature",
+                    F.col("_prev.temperature").alias("prev_temperature"), "next_ts"))
+    fired = keyed_process(rows, ["sensor_id", "segment"], ["ts", "reading_id"],
+                          lambda key: RiseAlarm(key, delay_us, given_prev=True),
+                          "sensor_id string, alert_us long, rise_reading_id long", time_cols=["ts", "next_ts"])
     return fired.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_ts"), "rise_reading_id")
 
 
 class PeriodicCount:
-    """One sensor's periodic report: a reading starts a timer if none is
-    pending; the timer reports all readings handled so far."""
+    """One stretch of a sensor's readings that starts with no timer pending: a
+    reading starts a timer if none is pending; the timer reports all of the
+    sensor's readings handled so far."""
 
     def __init__(self, key, period_us: int):
         self.sensor = key[0]
         self.period = period_us
-        self.count = 0
+        self.count = None
         self.timer = None
 
-    def process(self, rows: pd.DataFrame) -> list[tuple]:
+    def process(self, rows) -> list[tuple]:
         out = []
-        for ts in rows["ts"].to_numpy():
+        if self.count is None:
+            self.count = int(rows["_before"][0])
+        for ts in rows["ts"].tolist():
             if self.timer is not None and self.timer < ts:
                 out.append((self.sensor, self.timer, self.count))
                 self.timer = None
             self.count += 1
             if self.timer is None:
-                self.timer = int(ts) + self.period
+                self.timer = ts + self.period
         return out
 
     def finish(self) -> list[tuple]:
         return [(self.sensor, self.timer, self.count)] if self.timer is not None else []
 
 
-def periodic_cumulative_count(spark: SparkSession, folder: str, period="10 seconds") -> DataFrame:
-    """Every ``period`` after activity, the number of readings each sensor has sent so far."""
+def periodic_cumulative_count(spark: SparkSession, folder: str, period="10 seconds",
+                              split: bool | None = None) -> DataFrame:
+    """Every ``period`` after activity, the number of readings each sensor has sent so far.
+
+    Each sensor's readings are folded in (ts, reading_id) order. When one
+    sensor holds more than a task's share of the rows (or ``split`` is true),
+    its readings are first cut after every gap longer than the period, where
+    the pending timer has surely fired, and the stretches are folded
+    independently (a busy sensor spreads over many tasks); each stretch starts
+    from the count of the readings before it, taken from a distributed prefix scan.
+    """
     period_us = to_micros(period)
     table = readings(spark, folder, "reading_id", "sensor_id", "ts")
-    fired = keyed_process(table, ["sensor_id"], ["ts", "reading_id"],
+    if split is None:
+        split = has_hot_key(table, ["sensor_id"])
+    if not split:
+        rows = table.select(F.lit(0).alias("segment"), "*", F.lit(0).cast("long").alias("_before"))
+        fired = keyed_process(rows, ["sensor_id", "segment"], ["ts", "reading_id"],
+                              lambda key: PeriodicCount(key, period_us),
+                              "sensor_id string, fire_us long, reading_count long", time_cols=["ts"])
+        return fired.select("sensor_id", F.timestamp_micros("fire_us").alias("fire_ts"), "reading_count")
+    with_prev = _previous_reading(table.withColumn("temperature", F.lit(None).cast("double")))
+    gap = F.unix_micros("ts") - F.unix_micros("_prev.ts")
+    segmented = _number_segments(with_prev, F.col("_prev").isNull() | (gap > F.lit(period_us)))
+    rows = segmented.select("sensor_id", "segment", "ts", "reading_id", "_before")
+    fired = keyed_process(rows, ["sensor_id", "segment"], ["ts", "reading_id"],
                           lambda key: PeriodicCount(key, period_us),
                           "sensor_id string, fire_us long, reading_count long", time_cols=["ts"])
     return fired.select("sensor_id", F.timestamp_micros("fire_us").alias("fire_ts"), "reading_count")

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.stateful import keyed_process
+from eventlens.operators.stateful import gap_segments, has_hot_key, keyed_process
 from eventlens.operators.windows import to_micros
 from eventlens.sources.tables import read_table
 
@@ -27,10 +27,9 @@ class SilenceTimer:
         self.gap = gap_us
         self.last = None
 
-    def process(self, rows: pd.DataFrame) -> list[tuple]:
+    def process(self, rows) -> list[tuple]:
         out = []
-        for ts, rid in zip(rows["ts"].to_numpy(), rows["reading_id"].to_numpy()):
-            ts, rid = int(ts), int(rid)
+        for ts, rid in zip(rows["ts"].tolist(), rows["reading_id"].tolist()):
             if self.last is not None and self.last[0] + self.gap < ts:
                 out.append((self.sensor, self.last[1], self.last[0], self.last[0] + self.gap))
             self.last = (ts, rid)
@@ -42,11 +41,20 @@ class SilenceTimer:
         return [(self.sensor, self.last[1], self.last[0], self.last[0] + self.gap)]
 
 
-def silence_alerts(spark: SparkSession, folder: str, gap="10 seconds") -> DataFrame:
-    """Per sensor, every time it sent nothing for ``gap`` after a reading."""
+def silence_alerts(spark: SparkSession, folder: str, gap="10 seconds", split: bool | None = None) -> DataFrame:
+    """Per sensor, every time it sent nothing for ``gap`` after a reading.
+
+    When one sensor holds more than a task's share of the rows (or ``split`` is
+    true), its readings are cut after every silence, where the timer's state
+    starts afresh, and the stretches are processed independently.
+    """
     gap_us = to_micros(gap)
     readings = read_table(spark, folder, "sensor_readings", "reading_id", "sensor_id", "ts")
-    fired = keyed_process(readings, ["sensor_id"], ["ts", "reading_id"],
+    keys = ["sensor_id"]
+    if split if split is not None else has_hot_key(readings, keys):
+        readings = gap_segments(readings, keys, ["ts", "reading_id"], "ts", gap)
+        keys = ["sensor_id", "segment"]
+    fired = keyed_process(readings, keys, ["ts", "reading_id"],
                           lambda key: SilenceTimer(key, gap_us),
                           "sensor_id string, last_reading_id long, silent_us long, alert_us long",
                           time_cols=["ts"])

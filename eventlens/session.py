@@ -109,11 +109,12 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+    """Write ``df`` as a table in the shared work folder and continue from it.
 
-    Used where one intermediate result feeds several later steps, so that it
-    is computed once and a lost executor recomputes from the copy, not from
-    the start.
+    Used where one intermediate result feeds several later steps: it is
+    computed once, and a lost executor recomputes later steps from the table,
+    not from the start. (A plain ``checkpoint()`` would compute it twice.)
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

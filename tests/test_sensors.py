@@ -78,19 +78,21 @@ def _micros(ts):
     return int(pd.Timestamp(ts).value // 1000)
 
 
-@pytest.mark.parametrize("scale", ["small", "odd"])
-def test_rise_alarm_matches_sequential_model(spark, request, scale):
+@pytest.mark.parametrize("split", [False, True])
+@pytest.mark.parametrize("scale", ["small", "odd", "medium"])
+def test_rise_alarm_matches_sequential_model(spark, request, scale, split):
     folder = request.getfixturevalue(scale)
     got = sorted((r.sensor_id, _micros(r.alert_ts), r.rise_reading_id)
-                 for r in sensors.temperature_rise_alert(spark, folder).collect())
+                 for r in sensors.temperature_rise_alert(spark, folder, split=split).collect())
     assert got == _rise_alarms_by_hand(folder)
 
 
-@pytest.mark.parametrize("scale", ["small", "odd"])
-def test_periodic_count_matches_sequential_model(spark, request, scale):
+@pytest.mark.parametrize("split", [False, True])
+@pytest.mark.parametrize("scale", ["small", "odd", "medium"])
+def test_periodic_count_matches_sequential_model(spark, request, scale, split):
     folder = request.getfixturevalue(scale)
     got = sorted((r.sensor_id, _micros(r.fire_ts), r.reading_count)
-                 for r in sensors.periodic_cumulative_count(spark, folder).collect())
+                 for r in sensors.periodic_cumulative_count(spark, folder, split=split).collect())
     assert got == _periodic_counts_by_hand(folder)
 
 
@@ -108,8 +110,9 @@ def test_time_attributes_keeps_event_time(spark, small):
     assert df.count() == sensors.map_project(spark, small).count()
 
 
+@pytest.mark.parametrize("split", [False, True])
 @pytest.mark.parametrize("scale", ["small", "odd"])
-def test_silence_alerts_match_sql(spark, request, scale):
+def test_silence_alerts_match_sql(spark, request, scale, split):
     from eventlens.plans import stateful
     folder = request.getfixturevalue(scale)
-    assert_same(stateful.silence_alerts(spark, folder), folder, stateful.SILENCE_ALERTS_SQL)
+    assert_same(stateful.silence_alerts(spark, folder, split=split), folder, stateful.SILENCE_ALERTS_SQL)

@@ -54,11 +54,12 @@ def reconcile_by_hand(folder, tol=5_000_000):
     return sorted(out, key=str)
 
 
+@pytest.mark.parametrize("split", [False, True])
 @pytest.mark.parametrize("scale", ["small", "odd"])
-def test_reconcile_matches_sequential_model(spark, request, scale):
+def test_reconcile_matches_sequential_model(spark, request, scale, split):
     folder = request.getfixturevalue(scale)
     got = [(r.order_id, r.order_event_id, r.pay_id, r.status)
-           for r in sequences.reconcile_payments(spark, folder).collect()]
+           for r in sequences.reconcile_payments(spark, folder, split=split).collect()]
     assert sorted(got, key=str) == reconcile_by_hand(folder)
     total = duck_result(folder, "SELECT (SELECT count(*) FROM order_events WHERE event_type='pay') "
                                 "+ (SELECT count(*) FROM payments) AS n").n[0]
