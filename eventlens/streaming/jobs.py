@@ -35,9 +35,22 @@ def read_table_stream(spark: SparkSession, folder: str, table: str, max_files: i
     return reader.parquet(folder)
 
 
-def _start(writer, checkpoint: str, trigger: dict, path: str | None = None) -> StreamingQuery:
+def _start(writer, checkpoint: str, trigger: dict, path: str | None = None,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query. ``state_partitions`` sets how many partitions a new
+    checkpoint keeps its state in (a restarted query keeps its own); the
+    session's setting is restored afterwards."""
     writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-    return writer.start(path) if path else writer.start()
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key) if spark and state_partitions else None
+    if previous is not None:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        if previous is not None:
+            spark.conf.set(key, previous)
 
 
 def checkpointed_copy(stream: DataFrame, out_path: str, checkpoint: str,
@@ -49,7 +62,7 @@ def checkpointed_copy(stream: DataFrame, out_path: str, checkpoint: str,
 
 def hot_items_stream(clicks: DataFrame, out_path: str, checkpoint: str, n: int = 3,
                      delay: str = "6 hours", size: str = "1 hour", slide: str = "5 minutes",
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Append each closed sliding window's top ``n`` items, once.
 
     Counts per (item, window) are kept in state until the watermark passes the
@@ -68,11 +81,13 @@ def hot_items_stream(clicks: DataFrame, out_path: str, checkpoint: str, n: int =
         "window_end", (F.col("pos") + 1).alias("rank_no"), F.col("t.item_id").alias("item_id"),
         (-F.col("t.neg_count")).alias("view_count"))
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    return _start(rows.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, out_path)
+    return _start(rows.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, out_path,
+                  state_partitions)
 
 
 def unique_visitors_stream(clicks: DataFrame, out_path: str, checkpoint: str, delay: str = "6 hours",
-                           size: str = "1 hour", available_now: bool = True) -> StreamingQuery:
+                           size: str = "1 hour", available_now: bool = True,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Append each closed hour's exact number of distinct page-viewing users, once.
 
     The first aggregation keeps one state row per (hour, user) until the hour
@@ -87,7 +102,8 @@ def unique_visitors_stream(clicks: DataFrame, out_path: str, checkpoint: str, de
     rows = hourly.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                          "uv_count")
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    return _start(rows.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, out_path)
+    return _start(rows.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, out_path,
+                  state_partitions)
 
 
 def _batch_writer(out_path: str, columns: list[str]):
@@ -98,7 +114,7 @@ def _batch_writer(out_path: str, columns: list[str]):
 
 
 def order_status_stream(events: DataFrame, out_path: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Maintain each order's earliest create and pay times; every micro-batch
     writes the orders it changed, and :func:`read_order_status` merges the
     revisions into one row per order."""
@@ -109,7 +125,7 @@ def order_status_stream(events: DataFrame, out_path: str, checkpoint: str,
     writer = (per_order.writeStream.outputMode("update")
               .foreachBatch(_batch_writer(out_path, ["order_id", "create_ts", "pay_ts"])))
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    return _start(writer, checkpoint, trigger)
+    return _start(writer, checkpoint, trigger, state_partitions=state_partitions)
 
 
 def read_order_status(spark: SparkSession, out_path: str, within: str = "5 seconds") -> DataFrame:
