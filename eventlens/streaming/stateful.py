@@ -1,0 +1,84 @@
+"""Keyed processes on a stream: per-key state and timers with ``applyInPandasWithState``.
+
+Rows of a key arrive out of order, within and across micro-batches. Each key's
+state buffers the rows the watermark has not passed yet; rows the watermark
+has passed can no longer be preceded by a new row, so they are released in
+(ts, id) order into the same fold as the batch job. A timer (event-time
+timeout) at the earliest buffered row or pending alarm wakes a key even when
+no new rows arrive for it. Rows later than the watermark are dropped by Spark
+before they reach the state, so the watermark delay must cover the input's
+disorder.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from eventlens.operators.windows import to_micros
+from eventlens.plans.sensors import RiseAlarm
+from eventlens.session import ship_package, use_rocksdb_state
+
+RISE_STATE = ("last double, pending long, rise_id long, "
+              "buf_ts array<long>, buf_id array<long>, buf_temp array<double>")
+RISE_OUTPUT = "sensor_id string, alert_us long, rise_reading_id long"
+
+
+def _rise_step(delay_us: int):
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        alarm = RiseAlarm(key, delay_us, given_prev=False)
+        buf_ts, buf_id, buf_temp = np.array([], dtype=np.int64), np.array([], dtype=np.int64), np.array([])
+        if state.exists:
+            last, pending, rise_id, b_ts, b_id, b_temp = state.get
+            alarm.last = float("nan") if last is None else last
+            alarm.pending, alarm.rise_id = pending, rise_id
+            buf_ts, buf_id, buf_temp = np.array(b_ts, dtype=np.int64), np.array(b_id, dtype=np.int64), np.array(b_temp)
+        for pdf in batches:
+            buf_ts = np.concatenate([buf_ts, pdf["ts_us"].to_numpy(dtype=np.int64)])
+            buf_id = np.concatenate([buf_id, pdf["reading_id"].to_numpy(dtype=np.int64)])
+            buf_temp = np.concatenate([buf_temp, pdf["temperature"].to_numpy(dtype=float)])
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        order = np.lexsort((buf_id, buf_ts))
+        buf_ts, buf_id, buf_temp = buf_ts[order], buf_id[order], buf_temp[order]
+        ready = buf_ts < watermark_us
+        out = alarm.process({"ts": buf_ts[ready], "reading_id": buf_id[ready], "temperature": buf_temp[ready]})
+        if alarm.pending is not None and alarm.pending < watermark_us:
+            out.append((alarm.sensor, alarm.pending, alarm.rise_id))
+            alarm.pending = None
+        buf_ts, buf_id, buf_temp = buf_ts[~ready], buf_id[~ready], buf_temp[~ready]
+        if len(buf_ts) == 0 and alarm.pending is None and alarm.last != alarm.last:
+            state.remove()
+        else:
+            last = None if alarm.last != alarm.last else float(alarm.last)
+            state.update((last, alarm.pending, alarm.rise_id, buf_ts.tolist(), buf_id.tolist(), buf_temp.tolist()))
+            wake = [t for t in (buf_ts.min() if len(buf_ts) else None, alarm.pending) if t is not None]
+            if wake:
+                state.setTimeoutTimestamp(max(int(min(wake)) // 1000, state.getCurrentWatermarkMs()))
+        if out:
+            yield pd.DataFrame(out, columns=["sensor_id", "alert_us", "rise_reading_id"])
+    return step
+
+
+def rise_alert_stream(readings: DataFrame, out_path: str, checkpoint: str, delay: str = "1 second",
+                      tolerated_disorder: str = "6 hours", available_now: bool = True) -> StreamingQuery:
+    """Append rise alerts of a readings stream (see the batch job
+    ``eventlens.plans.sensors.temperature_rise_alert`` for the rule)."""
+    spark = readings.sparkSession
+    use_rocksdb_state(spark)
+    ship_package(spark)
+    rows = (readings.where(F.col("temperature").isNotNull())
+            .withWatermark("ts", tolerated_disorder)
+            .select("sensor_id", "ts", F.unix_micros("ts").alias("ts_us"), "reading_id", "temperature"))
+    alerts = rows.groupBy("sensor_id").applyInPandasWithState(
+        _rise_step(to_micros(delay)), RISE_OUTPUT, RISE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    out = alerts.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_ts"), "rise_reading_id")
+    writer = (out.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint)
+              .trigger(**({"availableNow": True} if available_now else {"processingTime": "10 seconds"})))
+    return writer.start(out_path)
