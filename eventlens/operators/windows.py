@@ -127,3 +127,13 @@ def tumbling_aggregate(df: DataFrame, keys: list[str], time_col: str, size,
         cols.append(F.timestamp_micros(F.col("_start_us") + long_lit(size_us)).alias(end))
     rest = [c for c in grouped.columns if c not in keys and c != "_start_us"]
     return grouped.select(*cols, *rest)
+
+
+def apply_per_window(df: DataFrame, keys: list[str], time_col: str, size, fn, schema: str) -> DataFrame:
+    """Hand each (key, tumbling window)'s rows to ``fn(pandas.DataFrame)`` with
+    ``window_start`` and ``window_end`` added, for logic no built-in aggregate
+    expresses. A group holds one key's rows of one window, so its size is
+    bounded by time; use built-in aggregates whenever they can state the result.
+    """
+    with_window = with_tumbling_window(df, time_col, size)
+    return with_window.groupBy(*keys, "window_start").applyInPandas(fn, schema)

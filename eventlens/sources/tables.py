@@ -45,3 +45,8 @@ def click_log(spark: SparkSession, folder: str) -> DataFrame:
 def page_views(clicks: DataFrame) -> DataFrame:
     """Page-view rows of a click log: behaviour exactly ``pv``."""
     return clicks.where(F.col("behavior") == "pv")
+
+
+def literal_table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    """A small bounded input (control rules, test rows) with a table's column layout."""
+    return spark.createDataFrame(rows, SCHEMAS[name])

@@ -168,3 +168,61 @@ def read_ingested(spark: SparkSession, out_path: str, dest: str = "table") -> Da
     first = F.min_by(F.struct(*TYPED_COLUMNS), "batch_id").alias("r")
     return (rows.groupBy("topic_partition", "record_offset").agg(first)
             .select("topic_partition", "record_offset", *[F.col(f"r.{c}").alias(c) for c in TYPED_COLUMNS]))
+
+
+def running_count_stream(stream: DataFrame, key: str, out_path: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Keep a count per key current as each micro-batch arrives: update mode
+    emits the keys a batch changed, and :func:`read_latest_counts` keeps the
+    last revision of each."""
+    use_rocksdb_state(stream.sparkSession)
+    counts = stream.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out_path, [key, "count"]))
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    return _start(writer, checkpoint, trigger)
+
+
+def read_latest_counts(spark: SparkSession, out_path: str, key: str) -> DataFrame:
+    revisions = spark.read.parquet(out_path)
+    return revisions.groupBy(key).agg(F.max_by("count", "batch_id").alias("count"))
+
+
+def late_row_stream(events: DataFrame, out_path: str, checkpoint: str, arrival: str = "line_id",
+                    time_col: str = "ts", delay: str = "0 seconds", available_now: bool = True) -> StreamingQuery:
+    """Route each row of a stream by the watermark in force when it arrived.
+
+    The watermark before a row is the greatest time of all earlier rows, in
+    arrival order and across micro-batches, less the delay and 1 ms. Each
+    batch reads the high mark its predecessor stored, scans its own rows in
+    arrival order, writes on-time rows to ``main/`` and late rows to ``late/``
+    and stores its new high mark; a replayed batch rewrites the same files.
+    """
+    from eventlens.operators.watermark import row_late, watermark_of
+    from eventlens.operators.scan import prefix_scan
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = None
+        if batch_id > 0:
+            mark = spark.read.parquet(f"{out_path}/marks/batch_id={batch_id - 1}").first()
+            previous = mark.high_us if mark else None
+        scanned = prefix_scan(batch, [], [arrival], [("_high", "max", F.col(time_col))], inclusive=False)
+        high = F.col("_high")
+        if previous is not None:
+            high = F.greatest(high, F.timestamp_micros(F.lit(previous).cast("long")))
+        marked = scanned.withColumn("watermark", watermark_of(high, delay)).drop("_high")
+        routed = marked.withColumn("route", F.when(row_late(F.col(time_col), F.col("watermark")), "late")
+                                   .otherwise("main"))
+        routed.write.mode("overwrite").partitionBy("route").parquet(f"{out_path}/rows/batch_id={batch_id}")
+        batch_high = batch.agg(F.max(F.unix_micros(time_col)).alias("h")).first().h
+        marks = [h for h in (previous, batch_high) if h is not None]
+        (spark.createDataFrame([(max(marks) if marks else None,)], "high_us long").write.mode("overwrite")
+         .parquet(f"{out_path}/marks/batch_id={batch_id}"))
+
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    return _start(events.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def read_routed(spark: SparkSession, out_path: str, route: str) -> DataFrame:
+    """Rows of one route (``main`` or ``late``) written by :func:`late_row_stream`."""
+    return spark.read.parquet(f"{out_path}/rows").where(F.col("route") == route).drop("route", "batch_id")
