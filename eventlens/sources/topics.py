@@ -62,8 +62,12 @@ def relay_records(records: DataFrame, source_topic: str, target_topic: str) -> D
             .select(F.lit(target_topic).alias("topic"), "record_key", "record_value"))
 
 
+def to_kafka_frame(rows: DataFrame) -> DataFrame:
+    """``topic, record_key, record_value`` rows in the column layout of Spark's Kafka sink."""
+    return rows.select("topic", F.col("record_key").alias("key"), F.col("record_value").alias("value"))
+
+
 def write_to_topic(rows: DataFrame, servers: str) -> None:
     """Write ``topic, record_key, record_value`` rows with Spark's Kafka sink
     (at least once per record)."""
-    (rows.select("topic", F.col("record_key").alias("key"), F.col("record_value").alias("value"))
-     .write.format("kafka").option("kafka.bootstrap.servers", servers).save())
+    to_kafka_frame(rows).write.format("kafka").option("kafka.bootstrap.servers", servers).save()

@@ -40,3 +40,24 @@ def test_routes_written_in_one_pass(spark, small, tmp_path):
     assert written.where("route = 'clean'").count() == clean.count()
     nulls = duck_result(small, "SELECT count(*) AS n FROM sensor_readings WHERE temperature IS NULL").n[0]
     assert written.where("route = 'quarantine'").count() == nulls
+
+
+def test_kafka_frames_round_trip(spark):
+    import datetime as dt
+
+    from eventlens.sources.topics import from_kafka_frame, relay_records, route_record_values, to_kafka_frame
+    # made-up records in the column layout of Spark's Kafka source
+    raw = spark.createDataFrame(
+        [("behavior", 0, 5, dt.datetime(2024, 11, 11), b"k", b"1,2,3,pv,1731283200"),
+         ("behavior", 0, 5, dt.datetime(2024, 11, 11), b"k", b"1,2,3,pv,1731283200"),
+         ("behavior", 1, 7, dt.datetime(2024, 11, 11), None, b"\xff\xfe"),
+         ("behavior", 1, 8, dt.datetime(2024, 11, 11), None, None)],
+        "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
+    records = from_kafka_frame(raw)
+    assert records.columns == ["topic", "topic_partition", "record_offset", "record_ts", "record_key", "record_value"]
+    routes = sorted((r.record_offset, r.route) for r in route_record_values(records.dropDuplicates()).collect())
+    assert routes == [(5, "valid"), (7, "quarantine"), (8, "quarantine")]
+    out = to_kafka_frame(relay_records(records, "behavior", "copy"))
+    assert out.columns == ["topic", "key", "value"]
+    assert sorted((r.topic, bytes(r.value)) for r in out.collect()) == [
+        ("copy", b"1,2,3,pv,1731283200"), ("copy", b"\xff\xfe")]
