@@ -2,7 +2,7 @@
 
 A pattern such as "three failures in a row within five seconds" needs each
 row's next rows *of the same key*. A window over the whole key puts a busy key
-in one task, so rows are grouped by key and time chunk instead: each row
+in one task, so rows are grouped by key and a short time chunk instead: each row
 belongs to its own chunk, and rows in the first ``within`` of a chunk are also
 copied into the previous chunk as overflow. Every chunk then holds all of its
 key's rows from its start to ``within`` past its end, so for a row of the
@@ -20,11 +20,15 @@ from eventlens.operators.windows import long_lit, to_micros
 
 
 def with_next_rows(df: DataFrame, keys: list[str], ts_col: str, tie_col: str, n: int,
-                   within, cols: list[str], chunk="1 hour", prefix: str = "next") -> DataFrame:
+                   within, cols: list[str], chunk=None, prefix: str = "next") -> DataFrame:
     """Add ``next_1`` .. ``next_n``: structs of ``cols`` of the following rows of
     the key in ``(ts, tie)`` order, present when they fall before ``ts + within``
-    (and possibly later). Rows with a null time are dropped."""
-    chunk_us, within_us = to_micros(chunk), to_micros(within)
+    (and possibly later). Rows with a null time are dropped.
+
+    ``chunk`` defaults to twelve times ``within`` and at least a minute: small
+    groups, with about one row in twelve copied as overlap."""
+    within_us = to_micros(within)
+    chunk_us = to_micros(chunk) if chunk is not None else max(12 * within_us, 60_000_000)
     if within_us > chunk_us:
         raise ValueError("the time limit must not exceed the chunk length")
     m = F.unix_micros(ts_col)
