@@ -316,3 +316,27 @@ SELECT make_timestamp((epoch_us(create_ts) // 3600000000) * 3600000000) AS windo
        count(*) FILTER (WHERE status = 'unpaid') AS unpaid_count
 FROM status GROUP BY ALL
 """
+
+
+CHANNEL_STEPS = ("BROWSE", "CLICK", "DOWNLOAD", "INSTALL")
+
+
+def channel_conversion_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app-store channel and UTC day, the distinct users reaching each step
+    of the funnel (browse, click, download, install); null channels count
+    together. Compares channels by users rather than raw event counts."""
+    events = (read_table(spark, folder, "marketing_events", "user_id", "behavior", "channel", "ts")
+              .where(F.col("behavior").isin(*CHANNEL_STEPS)))
+    steps = [F.count_distinct(F.when(F.col("behavior") == s, F.col("user_id"))).alias(f"{s.lower()}_users")
+             for s in CHANNEL_STEPS]
+    return events.groupBy("channel", floor_to("ts", "1 day").alias("day_start")).agg(*steps)
+
+
+CHANNEL_CONVERSION_DAILY_SQL = """
+SELECT channel, make_timestamp((epoch_us(ts) // 86400000000) * 86400000000) AS day_start,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'BROWSE') AS browse_users,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'CLICK') AS click_users,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'DOWNLOAD') AS download_users,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'INSTALL') AS install_users
+FROM marketing_events WHERE behavior IN ('BROWSE', 'CLICK', 'DOWNLOAD', 'INSTALL') GROUP BY ALL
+"""

@@ -13,6 +13,7 @@ CASES = [
     (sequences.marketing_by_channel, sequences.MARKETING_BY_CHANNEL_SQL),
     (sequences.flat_map_replicate, sequences.FLAT_MAP_REPLICATE_SQL),
     (sequences.order_payment_health_hourly, sequences.ORDER_PAYMENT_HEALTH_HOURLY_SQL),
+    (sequences.channel_conversion_daily, sequences.CHANNEL_CONVERSION_DAILY_SQL),
 ]
 
 
