@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Skips a read before every state write; the cost is the state row-count metric.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -45,10 +47,12 @@ def build_session(app_name: str = "eventlens", master: str | None = None,
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Stateful streaming operators here keep their state in RocksDB, which
-    spills to local disk instead of holding every key in executor memory, and
-    checkpoint it as changelogs, which keeps commits short."""
+    spills to local disk instead of holding every key in executor memory,
+    checkpoint it as changelogs, which keeps commits short, and skip counting
+    state rows, which saves a read per write."""
     for key in ("spark.sql.streaming.stateStore.providerClass",
-                "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"):
+                "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+                "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"):
         spark.conf.set(key, DEFAULT_CONF[key])
 
 
