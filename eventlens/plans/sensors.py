@@ -416,22 +416,21 @@ def sensor_switch_gate(spark: SparkSession, folder: str) -> DataFrame:
     switches = (read_table(spark, folder, "sensor_switches", "switch_id", "sensor_id", "ts", "duration_ms")
                 .where(F.col("duration_ms") > 0))
     gate_type = "struct<ts:timestamp,kind:int,id:bigint,open:boolean>"
-    events = [
-        table.select("reading_id", "sensor_id", "ts", "temperature", F.lit(2).alias("_kind"),
-                     F.col("reading_id").alias("_id"), F.lit(None).cast(gate_type).alias("_gate")),
-        switches.select(F.lit(None).cast("bigint").alias("reading_id"), "sensor_id", "ts",
-                        F.lit(None).cast("double").alias("temperature"), F.lit(1).alias("_kind"),
-                        F.col("switch_id").alias("_id"),
-                        F.struct("ts", F.lit(1).alias("kind"), F.col("switch_id").alias("id"),
-                                 F.lit(True).alias("open")).alias("_gate")),
-        switches.select(F.lit(None).cast("bigint").alias("reading_id"), "sensor_id",
-                        F.timestamp_micros(F.unix_micros("ts") + F.col("duration_ms") * 1000).alias("ts"),
-                        F.lit(None).cast("double").alias("temperature"), F.lit(0).alias("_kind"),
-                        F.col("switch_id").alias("_id"), F.lit(None).cast(gate_type).alias("_gate")),
-    ]
-    closings = events[2].withColumn("_gate", F.struct(
-        F.col("ts"), F.lit(0).alias("kind"), F.col("_id").alias("id"), F.lit(False).alias("open")))
-    merged = events[0].unionByName(events[1]).unionByName(closings)
+
+    def gate_events(ts, kind: int, is_open: bool) -> DataFrame:
+        """Openings (kind 1) or closings (kind 0) as rows of the merged order."""
+        return switches.select(
+            F.lit(None).cast("bigint").alias("reading_id"), "sensor_id", ts.alias("ts"),
+            F.lit(None).cast("double").alias("temperature"), F.lit(kind).alias("_kind"),
+            F.col("switch_id").alias("_id"),
+            F.struct(ts.alias("ts"), F.lit(kind).alias("kind"), F.col("switch_id").alias("id"),
+                     F.lit(is_open).alias("open")).alias("_gate"))
+
+    closing_ts = F.timestamp_micros(F.unix_micros("ts") + F.col("duration_ms") * 1000)
+    merged = (table.select("reading_id", "sensor_id", "ts", "temperature", F.lit(2).alias("_kind"),
+                           F.col("reading_id").alias("_id"), F.lit(None).cast(gate_type).alias("_gate"))
+              .unionByName(gate_events(F.col("ts"), 1, True))
+              .unionByName(gate_events(closing_ts, 0, False)))
     scanned = prefix_scan(merged, ["sensor_id"], ["ts", "_kind", "_id"], [("_last", "max", F.col("_gate"))])
     return (scanned.where((F.col("_kind") == 2) & F.coalesce(F.col("_last.open"), F.lit(False)))
             .select("reading_id", "sensor_id", "ts", "temperature"))
