@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.routing import route, split_routes
+from eventlens.operators.routing import route
 from eventlens.sources.clicklog import TYPED_COLUMNS, route_click_lines
 from eventlens.sources.tables import read_table
 from eventlens.sources.topics import distinct_records, relay_records, route_record_values

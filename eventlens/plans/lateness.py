@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.routing import split_routes
 from eventlens.operators.scan import prefix_scan
-from eventlens.operators.watermark import (high_mark_before, row_late, watermark_of,
-                                           window_closed, with_watermark_before)
+from eventlens.operators.watermark import row_late, watermark_of, window_closed, with_watermark_before
 from eventlens.operators.windows import add_time, floor_to, long_lit, to_micros, tumbling_aggregate
 from eventlens.session import materialize
 from eventlens.sources.lines import keyed_events, keyed_line_source

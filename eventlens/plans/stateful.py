@@ -10,7 +10,6 @@ applied to the readings; other handlers plug into the same operator.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
