@@ -62,21 +62,27 @@ def checkpointed_copy(stream: DataFrame, out_path: str, checkpoint: str,
 
 def hot_items_stream(clicks: DataFrame, out_path: str, checkpoint: str, n: int = 3,
                      delay: str = "6 hours", size: str = "1 hour", slide: str = "5 minutes",
-                     available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
+                     available_now: bool = True, state_partitions: int | None = None,
+                     salts: int = 16) -> StreamingQuery:
     """Append each closed sliding window's top ``n`` items, once.
 
     Counts per (item, window) are kept in state until the watermark passes the
-    window; the closed windows' counts then feed a second aggregation per
-    window, which keeps the ``n`` best by (count descending, item).
+    window. The closed windows' counts are then ranked in two steps, so no
+    step gathers a whole window's items in one place: the ``n`` best per
+    window and item-hash salt, then the ``n`` best of those at most
+    ``salts * n`` candidates per window, by (count descending, item).
     """
     use_rocksdb_state(clicks.sparkSession)
     pv = (clicks.where(F.col("behavior") == "pv")
           .select("item_id", F.timestamp_seconds("ts").alias("event_time"))
           .withWatermark("event_time", delay))
     counts = pv.groupBy(F.window("event_time", size, slide).alias("window"), "item_id").count()
-    ranked = counts.groupBy("window").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct((-F.col("count")).alias("neg_count"), "item_id"))), 1, n)
-        .alias("top"))
+    candidate = F.struct((-F.col("count")).alias("neg_count"), "item_id")
+    per_salt = (counts.withColumn("salt", F.pmod(F.xxhash64("item_id"), F.lit(salts)))
+                .groupBy("window", "salt")
+                .agg(F.slice(F.array_sort(F.collect_list(candidate)), 1, n).alias("top")))
+    ranked = per_salt.groupBy("window").agg(
+        F.slice(F.array_sort(F.flatten(F.collect_list("top"))), 1, n).alias("top"))
     rows = ranked.select(F.col("window.end").alias("window_end"), F.posexplode("top").alias("pos", "t")).select(
         "window_end", (F.col("pos") + 1).alias("rank_no"), F.col("t.item_id").alias("item_id"),
         (-F.col("t.neg_count")).alias("view_count"))
