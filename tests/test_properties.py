@@ -68,3 +68,28 @@ def test_many_buckets_use_the_array_search(spark):
     want["n"] = want.groupby("k").cumcount() + 1
     got = got.toPandas().sort_values(["k", "t"])
     assert got["m"].tolist() == want["m"].tolist() and got["n"].tolist() == want["n"].tolist()
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 40),
+                               st.integers(-5, 5)), max_size=80),
+       slide=st.sampled_from([1, 2, 5]), panes=st.sampled_from([1, 3, 4]))
+def test_sliding_aggregate_equals_brute_force(spark, rows, slide, panes):
+    from eventlens.operators.windows import sliding_aggregate
+    size = slide * panes
+    pdf = pd.DataFrame(rows, columns=["k", "t", "v"])
+    df = spark.createDataFrame(pdf, "k string, t long, v long").withColumn("ts", F.timestamp_seconds("t"))
+    got = sliding_aggregate(df, ["k"], "ts", f"{size} seconds", f"{slide} seconds",
+                            [("n", "count", None), ("s", "sum", "v"), ("lo", "min", "v"), ("hi", "max", "v")])
+    def order(x):
+        return (x[0] is None, x[0] or "", x[1:])
+    got = sorted(((r.k, int(r.window_start.timestamp()), r.n, r.s, r.lo, r.hi) for r in got.collect()), key=order)
+    want = {}
+    for k, t, v in rows:
+        first = (t // slide) * slide - size + slide
+        for start in range(first, t + 1, slide):
+            if start <= t < start + size:
+                n, s_, lo, hi = want.get((k, start), (0, 0, None, None))
+                want[(k, start)] = (n + 1, s_ + v, v if lo is None else min(lo, v), v if hi is None else max(hi, v))
+    want = sorted(((k, st_, *vals) for (k, st_), vals in want.items()), key=order)
+    assert got == [tuple(w) for w in want]
