@@ -35,7 +35,7 @@ def read_table_stream(spark: SparkSession, folder: str, table: str, max_files: i
     return reader.parquet(folder)
 
 
-def _start(writer, checkpoint: str, trigger: dict, path: str | None = None,
+def start_query(writer, checkpoint: str, trigger: dict, path: str | None = None,
            state_partitions: int | None = None) -> StreamingQuery:
     """Start a query. ``state_partitions`` sets how many partitions a new
     checkpoint keeps its state in (a restarted query keeps its own); the
@@ -57,7 +57,7 @@ def checkpointed_copy(stream: DataFrame, out_path: str, checkpoint: str,
                       every: str = "10 seconds", available_now: bool = False) -> StreamingQuery:
     """Copy a stream to parquet files unchanged, recording progress every ``every``."""
     trigger = {"availableNow": True} if available_now else {"processingTime": every}
-    return _start(stream.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, out_path)
+    return start_query(stream.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, out_path)
 
 
 def hot_items_stream(clicks: DataFrame, out_path: str, checkpoint: str, n: int = 3,
@@ -87,7 +87,7 @@ def hot_items_stream(clicks: DataFrame, out_path: str, checkpoint: str, n: int =
         "window_end", (F.col("pos") + 1).alias("rank_no"), F.col("t.item_id").alias("item_id"),
         (-F.col("t.neg_count")).alias("view_count"))
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    return _start(rows.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, out_path,
+    return start_query(rows.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, out_path,
                   state_partitions)
 
 
@@ -108,7 +108,7 @@ def unique_visitors_stream(clicks: DataFrame, out_path: str, checkpoint: str, de
     rows = hourly.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                          "uv_count")
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    return _start(rows.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, out_path,
+    return start_query(rows.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, out_path,
                   state_partitions)
 
 
@@ -131,7 +131,7 @@ def order_status_stream(events: DataFrame, out_path: str, checkpoint: str,
     writer = (per_order.writeStream.outputMode("update")
               .foreachBatch(_batch_writer(out_path, ["order_id", "create_ts", "pay_ts"])))
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    return _start(writer, checkpoint, trigger, state_partitions=state_partitions)
+    return start_query(writer, checkpoint, trigger, state_partitions=state_partitions)
 
 
 def read_order_status(spark: SparkSession, out_path: str, within: str = "5 seconds") -> DataFrame:
@@ -165,7 +165,7 @@ def topic_ingest_stream(records: DataFrame, out_path: str, checkpoint: str, topi
         tagged.write.mode("overwrite").partitionBy("dest").parquet(f"{out_path}/batch_id={batch_id}")
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    return _start(records.writeStream.foreachBatch(write), checkpoint, trigger)
+    return start_query(records.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def read_ingested(spark: SparkSession, out_path: str, dest: str = "table") -> DataFrame:
@@ -185,7 +185,7 @@ def running_count_stream(stream: DataFrame, key: str, out_path: str, checkpoint:
     counts = stream.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out_path, [key, "count"]))
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    return _start(writer, checkpoint, trigger)
+    return start_query(writer, checkpoint, trigger)
 
 
 def read_latest_counts(spark: SparkSession, out_path: str, key: str) -> DataFrame:
@@ -226,7 +226,7 @@ def late_row_stream(events: DataFrame, out_path: str, checkpoint: str, arrival:
          .parquet(f"{out_path}/marks/batch_id={batch_id}"))
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    return _start(events.writeStream.foreachBatch(write), checkpoint, trigger)
+    return start_query(events.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def read_routed(spark: SparkSession, out_path: str, route: str) -> DataFrame:

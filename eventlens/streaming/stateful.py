@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eventlens.operators.windows import to_micros
 from eventlens.plans.sensors import RiseAlarm
 from eventlens.session import ship_package, use_rocksdb_state
+from eventlens.streaming.jobs import start_query
 
 RISE_STATE = ("last double, pending long, rise_id long, "
               "buf_ts array<long>, buf_id array<long>, buf_temp array<double>")
@@ -66,7 +67,8 @@ def _rise_step(delay_us: int):
 
 
 def rise_alert_stream(readings: DataFrame, out_path: str, checkpoint: str, delay: str = "1 second",
-                      tolerated_disorder: str = "6 hours", available_now: bool = True) -> StreamingQuery:
+                      tolerated_disorder: str = "6 hours", available_now: bool = True,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Append rise alerts of a readings stream (see the batch job
     ``eventlens.plans.sensors.temperature_rise_alert`` for the rule)."""
     spark = readings.sparkSession
@@ -78,7 +80,6 @@ def rise_alert_stream(readings: DataFrame, out_path: str, checkpoint: str, delay
     alerts = rows.groupBy("sensor_id").applyInPandasWithState(
         _rise_step(to_micros(delay)), RISE_OUTPUT, RISE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     out = alerts.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_ts"), "rise_reading_id")
-    writer = (out.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint)
-              .trigger(**({"availableNow": True} if available_now else {"processingTime": "10 seconds"})))
-    return writer.start(out_path)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    return start_query(out.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, out_path,
+                       state_partitions)
