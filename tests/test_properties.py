@@ -1,6 +1,7 @@
 """Properties of the distributed operators against plain sequential computations."""
 
 import pandas as pd
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -93,3 +94,18 @@ def test_sliding_aggregate_equals_brute_force(spark, rows, slide, panes):
                 want[(k, start)] = (n + 1, s_ + v, v if lo is None else min(lo, v), v if hi is None else max(hi, v))
     want = sorted(((k, st_, *vals) for (k, st_), vals in want.items()), key=order)
     assert got == [tuple(w) for w in want]
+
+
+@pytest.mark.parametrize("job", ["temperature_rise_alert", "periodic_cumulative_count", "rolling_reduce",
+                                 "sensor_switch_gate"])
+def test_results_do_not_depend_on_partitioning(spark, odd, job):
+    from eventlens.plans import sensors
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(sorted(tuple(r) for r in getattr(sensors, job)(spark, odd).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0] == results[1]
