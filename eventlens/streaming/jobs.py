@@ -232,3 +232,81 @@ def late_row_stream(events: DataFrame, out_path: str, checkpoint: str, arrival:
 def read_routed(spark: SparkSession, out_path: str, route: str) -> DataFrame:
     """Rows of one route (``main`` or ``late``) written by :func:`late_row_stream`."""
     return spark.read.parquet(f"{out_path}/rows").where(F.col("route") == route).drop("route", "batch_id")
+
+
+# Ranking of candidate (window_end, item_id, item_count) rows, the same rule as
+# the batch hot-items SQL.
+CANDIDATE_RANKING_SQL = """
+SELECT window_end, row_num, item_id, item_count FROM (
+  SELECT window_end, item_id, item_count,
+         row_number() OVER (PARTITION BY window_end ORDER BY item_count DESC, item_id ASC) AS row_num
+  FROM {view}) AS ranked
+WHERE row_num <= {n}
+"""
+
+
+RANKING_SNAPSHOT = "window_end timestamp, row_num int, item_id bigint, item_count bigint, batch_id int"
+
+
+def hot_items_changelog_stream(clicks: DataFrame, out_path: str, checkpoint: str, n: int = 3,
+                               delay: str = "6 hours", size: str = "1 hour", slide: str = "5 minutes",
+                               available_now: bool = True) -> StreamingQuery:
+    """Deliver the hot-items ranking as a changelog of withdraw and add messages.
+
+    Counts per (window, item) are kept in state and emitted in update mode.
+    Counts only grow, so a window's new top ``n`` lies within its previous top
+    ``n`` and the items the micro-batch updated: each batch ranks just those
+    candidates of the windows it touched (with SQL over a view), writes a
+    withdraw message for every ranking row that changed and an add message for
+    every new one, and stores the touched windows' new ranking. Batch folders
+    are overwritten on replay, so a restart repeats nothing.
+    """
+    use_rocksdb_state(clicks.sparkSession)
+    pv = (clicks.where(F.col("behavior") == "pv")
+          .select("item_id", F.timestamp_seconds("ts").alias("event_time"))
+          .withWatermark("event_time", delay))
+    counts = pv.groupBy(F.window("event_time", size, slide).alias("window"), "item_id").count()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        updated = batch.select(F.col("window.end").alias("window_end"), "item_id",
+                               F.col("count").alias("item_count"))
+        touched = updated.select("window_end").distinct()
+        ranking_root = f"{out_path}/ranking"
+        old = None
+        if batch_id > 0:
+            # Every earlier batch wrote a (possibly empty) ranking folder.
+            snapshots = (spark.read.schema(RANKING_SNAPSHOT).parquet(ranking_root)
+                         .where(F.col("batch_id") < batch_id))
+            latest = snapshots.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
+            old = (snapshots.join(latest, ["window_end", "batch_id"]).join(touched, "window_end")
+                   .select("window_end", "row_num", "item_id", "item_count"))
+        candidates = updated if old is None else updated.unionByName(old.drop("row_num"))
+        candidates = candidates.groupBy("window_end", "item_id").agg(F.max("item_count").alias("item_count"))
+        view = f"hot_item_candidates_{batch_id}"
+        candidates.createOrReplaceTempView(view)
+        new = spark.sql(CANDIDATE_RANKING_SQL.format(view=view, n=int(n)))
+        if old is None:
+            messages = new.withColumn("is_add", F.lit(True))
+        else:
+            messages = (old.exceptAll(new).withColumn("is_add", F.lit(False))
+                        .unionByName(new.exceptAll(old).withColumn("is_add", F.lit(True))))
+        messages.write.mode("overwrite").parquet(f"{out_path}/changelog/batch_id={batch_id}")
+        new.write.mode("overwrite").parquet(f"{ranking_root}/batch_id={batch_id}")
+        spark.catalog.dropTempView(view)
+
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    return start_query(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+
+
+def read_changelog(spark: SparkSession, out_path: str) -> DataFrame:
+    """The messages written by :func:`hot_items_changelog_stream`, with their batch."""
+    return spark.read.parquet(f"{out_path}/changelog")
+
+
+def apply_ranking_changelog(messages: DataFrame) -> DataFrame:
+    """The ranking the messages leave: rows added and not withdrawn. Counts only
+    grow, so a withdrawn row is never added again."""
+    net = F.sum(F.when(F.col("is_add"), 1).otherwise(-1)).alias("_net")
+    return (messages.groupBy("window_end", "row_num", "item_id", "item_count").agg(net)
+            .where(F.col("_net") > 0).select("window_end", "row_num", "item_id", "item_count"))
