@@ -6,6 +6,8 @@ columns a job needs, so the scan reads no other column and filters reach it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,3 +52,40 @@ def page_views(clicks: DataFrame) -> DataFrame:
 def literal_table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
     """A small bounded input (control rules, test rows) with a table's column layout."""
     return spark.createDataFrame(rows, SCHEMAS[name])
+
+
+# Columns stored as instants (timestamps with a time zone), per table.
+INSTANT_COLUMNS = {
+    "sensor_readings": ["ts", "ingest_ts"],
+    "smoke_levels": ["ts"],
+    "sensor_switches": ["ts"],
+    "login_events": ["ts"],
+    "order_events": ["ts"],
+    "payments": ["ts"],
+    "marketing_events": ["ts"],
+    "text_lines": ["arrival_ts"],
+    "topic_records": ["record_ts"],
+}
+
+
+_UTC_MARK = "-- stored instants read as UTC"
+
+
+def in_utc(sql: str) -> str:
+    """DuckDB SQL over the tables with every stored instant read as a UTC
+    timestamp without zone, the same values a UTC Spark session shows, so
+    results compare whatever the SQL session's time zone is. Apply it once, to
+    the outermost query."""
+    if sql.lstrip().startswith(_UTC_MARK):
+        return sql
+    used = [t for t in INSTANT_COLUMNS if re.search(rf"\b{t}\b", sql)]
+    if not used:
+        return sql
+    views = []
+    for t in used:
+        conversions = ", ".join(f"{c} AT TIME ZONE 'UTC' AS {c}" for c in INSTANT_COLUMNS[t])
+        views.append(f"{t} AS (SELECT * REPLACE ({conversions}) FROM {t})")
+    body = sql.strip()
+    if body[:5].upper() == "WITH ":
+        return f"{_UTC_MARK}\nWITH " + ",\n".join(views) + ",\n" + body[5:]
+    return f"{_UTC_MARK}\nWITH " + ",\n".join(views) + "\n" + body

@@ -9,10 +9,12 @@ import os
 import duckdb
 import pandas as pd
 
+from eventlens.sources.tables import in_utc
+
 
 def duck_result(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'America/Los_Angeles'")  # results must not depend on it
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.splitext(os.path.basename(path))[0]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
@@ -46,7 +48,7 @@ def _sort(df: pd.DataFrame) -> pd.DataFrame:
 def assert_same(spark_df, folder: str, sql: str, rel_tol: float = 1e-9) -> int:
     """Assert equal rows (as multisets); return the row count."""
     got = _normalise(spark_df.toPandas())
-    want = _normalise(duck_result(folder, sql))
+    want = _normalise(duck_result(folder, in_utc(sql)))
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     got, want = _sort(got), _sort(want)
