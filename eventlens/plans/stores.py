@@ -67,15 +67,21 @@ def sensor_search_index(spark: SparkSession, folder: str, client_factory: Callab
     return docs
 
 
-SENSOR_LATEST_SQL = """
-SELECT sensor_id, arg_max(temperature, (ts, reading_id)) AS temperature, max(ts) AS ts
-FROM sensor_readings WHERE temperature IS NOT NULL GROUP BY sensor_id
+# The latest row per sensor, picked by row number so the value (negative zero
+# included) is the stored one.
+_LATEST_READING = """
+SELECT sensor_id, temperature, ts FROM (
+  SELECT sensor_id, temperature, ts,
+         row_number() OVER (PARTITION BY sensor_id ORDER BY ts DESC, reading_id DESC) AS rn
+  FROM sensor_readings WHERE temperature IS NOT NULL) AS t
+WHERE rn = 1
 """
 
-SENSOR_HASH_SQL = """
-SELECT 'sensor' AS hash_name, sensor_id AS field,
-       CAST(arg_max(temperature, (ts, reading_id)) AS VARCHAR) AS field_value
-FROM sensor_readings WHERE temperature IS NOT NULL GROUP BY sensor_id
+SENSOR_LATEST_SQL = _LATEST_READING
+
+SENSOR_HASH_SQL = f"""
+SELECT 'sensor' AS hash_name, sensor_id AS field, CAST(temperature AS VARCHAR) AS field_value
+FROM ({_LATEST_READING}) AS latest
 """
 
 SENSOR_SEARCH_SQL = """
