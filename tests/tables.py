@@ -10,7 +10,7 @@ BASE = pd.Timestamp("2024-11-11 00:00:00", tz="UTC")
 
 def at(seconds: float) -> pd.Timestamp:
     """A time ``seconds`` after midnight of 2024-11-11 UTC."""
-    return BASE + pd.Timedelta(seconds=seconds)
+    return BASE + pd.Timedelta(milliseconds=round(seconds * 1000))
 
 
 def write_tables(**tables: pd.DataFrame) -> str:

@@ -151,3 +151,28 @@ def test_smoke_level_in_force(spark):
         (3, "s", 15.0, 5.0),   # not warm enough
         (4, "s", 25.0, 11.0)]))  # the larger level id wins at equal times
     assert _rows(sensors.smoke_control_alert(spark, folder), "reading_id", "level_id") == [(2, 1), (4, 3)]
+
+
+def test_hot_sensor_takes_the_split_path_and_matches(spark):
+    import random
+
+    from eventlens.operators.stateful import has_hot_key
+    from tests.test_sensors import _periodic_counts_by_hand, _rise_alarms_by_hand
+    rng = random.Random(7)
+    rows, t = [], 0.0
+    for i in range(400):  # one busy sensor, with bursts and gaps, made up for the test
+        t = round(t + rng.choice([0.3, 0.3, 0.7, 1.5, 12.0]), 3)
+        rows.append((i, "hot", t, round(rng.uniform(-2, 2), 1)))
+    rows += [(1000 + i, s, 5.0 * i, float(i % 3)) for i in range(4) for s in ("a", "b")]
+    folder = write_tables(sensor_readings=readings(rows))
+    table = spark.read.parquet(f"{folder}/sensor_readings.parquet")
+    assert has_hot_key(table, ["sensor_id"])
+
+    def micros(x):
+        return int(pd.Timestamp(x).value // 1000)
+    got = sorted((r.sensor_id, micros(r.alert_ts), r.rise_reading_id)
+                 for r in sensors.temperature_rise_alert(spark, folder).collect())
+    assert got == _rise_alarms_by_hand(folder)
+    got = sorted((r.sensor_id, micros(r.fire_ts), r.reading_count)
+                 for r in sensors.periodic_cumulative_count(spark, folder).collect())
+    assert got == _periodic_counts_by_hand(folder)
