@@ -65,3 +65,11 @@ def test_lifecycle_runs_teardown_on_failure():
     with pytest.raises(RuntimeError):
         list(run(iter([pd.DataFrame({"a": [1]})])))
     assert calls == ["open", "close"]
+
+
+def test_plain_decimal_text(spark):
+    from eventlens.functions.text import plain_decimal
+    values = [35.2, -3.0, 0.0, -0.0, 21.4, 12345678.5, 0.0001, -0.00025, 1e7, None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.t for r in df.select(plain_decimal("x").alias("t")).collect()]
+    assert got == ["35.2", "-3.0", "0.0", "-0.0", "21.4", "12345678.5", "0.0001", "-0.00025", "10000000.0", None]
