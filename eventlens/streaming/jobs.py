@@ -310,3 +310,53 @@ def apply_ranking_changelog(messages: DataFrame) -> DataFrame:
     net = F.sum(F.when(F.col("is_add"), 1).otherwise(-1)).alias("_net")
     return (messages.groupBy("window_end", "row_num", "item_id", "item_count").agg(net)
             .where(F.col("_net") > 0).select("window_end", "row_num", "item_id", "item_count"))
+
+
+def late_window_stream(events: DataFrame, out_path: str, checkpoint: str, arrival: str = "line_id",
+                       time_col: str = "ts", key: str = "event_key", size: str = "5 seconds",
+                       delay: str = "0 seconds", available_now: bool = True) -> StreamingQuery:
+    """Count rows per key and tumbling window on a stream, sending rows whose
+    window the watermark had already closed to a late output.
+
+    The watermark before each row is carried across micro-batches as in
+    :func:`late_row_stream`. Each batch writes its on-time counts per (key,
+    window) and its late rows in its own folders; :func:`read_window_counts`
+    sums the counts of all batches.
+    """
+    from eventlens.operators.scan import prefix_scan
+    from eventlens.operators.watermark import watermark_of, window_closed
+    from eventlens.operators.windows import add_time, floor_to
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = None
+        if batch_id > 0:
+            mark = spark.read.parquet(f"{out_path}/marks/batch_id={batch_id - 1}").first()
+            previous = mark.high_us if mark else None
+        scanned = prefix_scan(batch, [], [arrival], [("_high", "max", F.col(time_col))], inclusive=False)
+        high = F.col("_high")
+        if previous is not None:
+            high = F.greatest(high, F.timestamp_micros(F.lit(previous).cast("long")))
+        marked = (scanned.withColumn("watermark", watermark_of(high, delay)).drop("_high")
+                  .withColumn("window_start", floor_to(time_col, size))
+                  .withColumn("window_end", add_time("window_start", size)))
+        closed = window_closed(F.col("window_end"), F.col("watermark"))
+        (marked.where(~closed).groupBy(key, "window_start", "window_end")
+         .agg(F.count(F.lit(1)).alias("row_count"))
+         .write.mode("overwrite").parquet(f"{out_path}/counts/batch_id={batch_id}"))
+        (marked.where(closed).select(arrival, key, "window_start", "window_end")
+         .write.mode("overwrite").parquet(f"{out_path}/late/batch_id={batch_id}"))
+        batch_high = batch.agg(F.max(F.unix_micros(time_col)).alias("h")).first().h
+        marks = [h for h in (previous, batch_high) if h is not None]
+        (spark.createDataFrame([(max(marks) if marks else None,)], "high_us long").write.mode("overwrite")
+         .parquet(f"{out_path}/marks/batch_id={batch_id}"))
+
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    return start_query(events.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def read_window_counts(spark: SparkSession, out_path: str, key: str = "event_key") -> DataFrame:
+    """On-time rows per key and window, summed over the micro-batches."""
+    counts = spark.read.parquet(f"{out_path}/counts")
+    return (counts.groupBy(key, "window_start", "window_end")
+            .agg(F.sum("row_count").alias("row_count")))

@@ -73,3 +73,21 @@ def test_apply_per_window_sees_whole_windows(spark, small):
                            "sensor_id string, window_start timestamp, min_temp double, max_temp double")
     want = sensors.window_min_max(spark, small).select("sensor_id", "window_start", "min_temp", "max_temp")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_late_window_stream_equals_the_replay(spark, request, scale):
+    data = request.getfixturevalue(scale)
+    folder = tempfile.mkdtemp(prefix="late-window-stream-")
+    _parts(keyed_events(spark, data), f"{folder}/in")
+    schema = "line_id long, feed string, event_key string, ts timestamp"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/in/*")
+    jobs.late_window_stream(stream, f"{folder}/out", f"{folder}/ck").awaitTermination()
+    replay = lateness.late_window_routing(spark, data)
+    want_counts = sorted(tuple(r) for r in replay.where("route = 'count'")
+                         .select("event_key", "window_start", "window_end", "row_count").collect())
+    got_counts = sorted(tuple(r) for r in jobs.read_window_counts(spark, f"{folder}/out").collect())
+    assert got_counts == want_counts
+    want_late = sorted(r.line_id for r in replay.where("route = 'late'").collect())
+    got_late = sorted(r.line_id for r in spark.read.parquet(f"{folder}/out/late").collect())
+    assert got_late == want_late
