@@ -34,7 +34,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(spark, purpose)
     with shuffle_files_freed(spark):
         df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` wrote in this run and no later step reads."""
+    for table in tables:
+        sc = table.sparkSession.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(table.stored_at)
+        path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def partitions_for(spark: SparkSession) -> int:

@@ -52,7 +52,7 @@ def codewords(classes: int, seed: int = 1) -> np.ndarray:
     if classes <= 6:
         splits = [[1 if c == 0 or n >> c - 1 & 1 else -1 for c in range(classes)]
                   for n in range((1 << max(classes - 1, 0)) - 1)]
-        return np.array(splits, dtype=np.float32).reshape(-1, classes).T
+        return np.array(splits, dtype=np.float32).reshape(len(splits), classes).T
     rng, width = np.random.default_rng(seed), int(np.ceil(10 * np.log2(classes)))
     codes = rng.choice(np.float32([-1, 1]), (200, classes, width))
     agree = codes @ codes.transpose(0, 2, 1) - width * np.eye(classes)
@@ -102,7 +102,7 @@ def train(texts: list[str], langs: list[str], turns: int = 300) -> LanguageModel
     x *= scale
     target = codes[[languages.index(lang) for _, lang, _ in use]] if use else codes
     weights, bias = np.zeros((BUCKETS, codes.shape[1]), np.float32), np.zeros(codes.shape[1], np.float32)
-    rate = 4 / max(1.0, float((x * x).sum(axis=1).mean())) if use else 0
+    rate = 4 / max(1.0, float(np.einsum("ij,ij->i", x, x).mean())) if use else 0
     for _ in range(turns if codes.shape[1] else 0):
         pull = target / (1 + np.exp(np.clip(target * (x @ weights + bias), -30, 30))) / len(use)
         weights += rate * (x.T @ pull) - rate * 1e-5 * weights

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import stored, uniform
+from eventlens.llm.common import release, stored, uniform
 from eventlens.session import ship_package
 from eventlens.sources.tables import read_table
 
@@ -127,7 +127,10 @@ def probabilities(grams: DataFrame, order: int) -> DataFrame:
                      .join(lower.select(F.col("gram").alias("rest"), F.col("p").alias("lower_p")), "rest"))
         own = F.coalesce("n", F.lit(0)) - discount(F.coalesce("n", F.lit(0)), by)
         p = F.coalesce((own + F.col("saved") * F.col("lower_p")) / F.col("total"), "lower_p")
-        lower = stored(level.select("gram", p.alias("p")), "gram-probabilities")
+        higher = stored(level.select("gram", p.alias("p")), "gram-probabilities")
+        release(levels[k], *([lower] if lower else []))
+        lower = higher
+    release(wanted)
     return lower.select("gram", F.log("p").cast("float").alias("log_p"))
 
 
@@ -181,8 +184,10 @@ def assess(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, slack:
     placed = docs.select(block, "doc_id", "lang", "text")
     ids = trusted.select("doc_id", (uniform("doc_id", seed=8) < 0.2).alias("kept")).distinct()
     grams = stored(block_grams(placed, ids.where("not kept").select(block, "doc_id"), order), "block-grams")
-    scored = grams.select("block", "gram").join(probabilities(grams, order), "gram")
+    scored = stored(grams.select("block", "gram").join(probabilities(grams, order), "gram"), "scored-grams")
+    release(grams)
     found = stored(perplexities(placed, scored, order), "perplexities")
+    release(scored)
     known = found.join(ids.where("kept"), "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 10000) * slack
     overall = known.agg(limit).first()[0]
