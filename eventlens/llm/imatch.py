@@ -105,8 +105,7 @@ def beside_next(docs: DataFrame) -> DataFrame:
     last with the first), so every document has its successor in its own task.
     """
     n = partitions_for(docs.sparkSession)
-    bucket = order_buckets(docs, ["doc_id"], 4 * n)
-    placed = docs.select((F.lit(0) if bucket is None else bucket).cast("int").alias("stretch"), "doc_id", "text")
+    placed = docs.select(order_buckets(docs, ["doc_id"], 4 * n).cast("int").alias("stretch"), "doc_id", "text")
     firsts = sorted(placed.groupBy("stretch").agg(F.min("doc_id").alias("first")).collect())
     lent = [(b.first, a.stretch) for a, b in zip(firsts, firsts[1:] + firsts[:1]) if b.first is not None]
     kind = dict(docs.dtypes)["doc_id"]

@@ -92,15 +92,19 @@ class LanguageModel:
 
 def train(texts: list[str], langs: list[str], turns: int = 300) -> LanguageModel:
     """Fit one logistic classifier per code bit by gradient descent."""
-    use = [(t, lang, np.concatenate(found)) for t, lang in zip(texts, langs) if (found := [*grams(t or "")])]
-    languages = sorted({lang for _, lang, _ in use})
+    x, use = np.zeros((len(texts), BUCKETS), dtype=np.float32), []
+    for text, lang in zip(texts, langs):
+        for ids in grams(text or ""):
+            x[len(use)] += np.bincount(ids, minlength=BUCKETS)
+        if total := x[len(use)].sum():
+            x[len(use)] /= total
+            use.append(lang)
+    x, languages = x[:len(use)], sorted(set(use))
     codes = codewords(len(languages))
-    x = np.zeros((len(use), BUCKETS), dtype=np.float32)
-    for row, (_, _, ids) in zip(x, use):
-        row += np.bincount(ids, minlength=BUCKETS) / np.float32(len(ids))
-    scale = 1 / (x.std(axis=0) + 1e-4) if len(use) else np.ones(BUCKETS, np.float32)
+    spread = np.einsum("ij,ij->j", x, x) / max(1, len(use)) - (x.sum(axis=0) / max(1, len(use))) ** 2
+    scale = 1 / (np.sqrt(np.maximum(spread, 0)) + np.float32(1e-4))
     x *= scale
-    target = codes[[languages.index(lang) for _, lang, _ in use]] if use else codes
+    target = codes[[languages.index(lang) for lang in use]] if use else codes
     weights, bias = np.zeros((BUCKETS, codes.shape[1]), np.float32), np.zeros(codes.shape[1], np.float32)
     rate = 4 / max(1.0, float(np.einsum("ij,ij->i", x, x).mean())) if use else 0
     for _ in range(turns if codes.shape[1] else 0):
