@@ -20,8 +20,8 @@ CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING)
 RETURNS TABLE (pos INT, word STRING, piece_length INT)
 RETURN SELECT p.pos, p.col, length(p.col)
 FROM (SELECT posexplode(
-        CASE WHEN length(s) > 0 AND length(regexp_replace(s, '#+$', '')) = 0 THEN array()
-             ELSE split(regexp_replace(s, '#+$', ''), '#', -1) END) AS (pos, col)) AS p
+        CASE WHEN length(s) > 0 AND length(regexp_replace(s, '#+\\\\z', '')) = 0 THEN array()
+             ELSE split(regexp_replace(s, '#+\\\\z', ''), '#', -1) END) AS (pos, col)) AS p
 """
 
 

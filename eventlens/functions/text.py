@@ -31,7 +31,7 @@ def plain_decimal(x) -> Column:
     """
     c = col_of(x)
     shortest = c.cast("string")
-    digits = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", "")
+    digits = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", "")
     expanded = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
     magnitude = F.abs(c)
     return (F.when(c.isNull(), F.lit(None).cast("string"))
@@ -44,7 +44,7 @@ def split_pieces(text, separator_regex: str) -> Column:
     other empty pieces stay. Text made only of separators gives an empty
     array, and the empty string gives one empty piece."""
     t = col_of(text)
-    trimmed = F.regexp_replace(t, f"(?:{separator_regex})+$", "")
+    trimmed = F.regexp_replace(t, rf"(?:{separator_regex})+\z", "")
     only_separators = (F.length(t) > 0) & (F.length(trimmed) == 0)
     return (F.when(t.isNull(), F.lit(None))
             .when(only_separators, F.array().cast("array<string>"))

@@ -5,7 +5,7 @@ window with no key runs the whole input in one task. This operator spreads the
 work instead, as a two-level scan:
 
 1. cut the sort order ``(keys, order)`` into buckets of similar row counts:
-   a bounded sample of sort keys, sorted by Spark, gives the bucket bounds, and
+   a sample of sort keys, taken by each task on its own, gives the bucket bounds, and
    each row's bucket is found by a binary search over the bounds (nested
    ``CASE`` expressions, or an array search for many buckets). The bucket is a
    pure function of the row, so a recomputed task
@@ -86,32 +86,30 @@ def _search_array(key: Column, bounds: list[Column]) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)["lo"]
 
 
-def order_buckets(df: DataFrame, cols: list[str], buckets: int, seed: int = 17) -> Column | None:
-    """A column numbering ``buckets`` contiguous, similar-sized stretches of the
-    order ``cols``, or None when the whole input is smaller than the sample
-    (and so fits one task).
+def order_buckets(df: DataFrame, cols: list[str], buckets: int, seed: int = 17) -> Column:
+    """A column numbering at most ``buckets`` contiguous, similar-sized stretches
+    of the order ``cols``.
 
-    The bounds come from one small job: the sort keys with the smallest hash
-    values (a uniform sample of bounded size, the same on every run, taken as
-    a per-task top-k), sorted by Spark.
+    The bounds come from a sample of sort keys: each task keeps the keys whose
+    hash falls below a threshold, set from the number of rows so that about
+    ``SAMPLES_PER_BUCKET`` keys per bucket pass. No task sees more than its own
+    rows, and every run picks the same keys.
     """
-    key = sort_key(df, cols)
-    keyed = df.select(key.alias("k"))
+    keyed = df.select(sort_key(df, cols).alias("k"))
     key_type = keyed.schema["k"].dataType
-    size = min(max(buckets, 1) * SAMPLES_PER_BUCKET, MAX_SAMPLE)
-    picked = keyed.orderBy(F.xxhash64("k", F.lit(seed))).limit(size)
-    sample = [tuple(r.k) for r in picked.orderBy("k").collect()]
-    if len(sample) < size or buckets <= 1:
-        return None
-    picks = sorted({min(len(sample) - 1, (i * len(sample)) // buckets) for i in range(1, buckets)})
+    total = df.count()
+    wanted = min(buckets * SAMPLES_PER_BUCKET, MAX_SAMPLE)
+    draw = F.pmod(F.xxhash64("k", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    sample = [tuple(r.k) for r in keyed.where(draw < wanted / max(total, 1)).orderBy("k").collect()]
     bounds = []
-    for i in picks:
-        if not bounds or sample[i] != bounds[-1]:
-            bounds.append(sample[i])
+    for i in range(1, buckets):
+        bound = sample[i * len(sample) // buckets] if sample else None
+        if bound is not None and (not bounds or bound != bounds[-1]):
+            bounds.append(bound)
     literals = [_literal_key(b, key_type) for b in bounds]
     if len(literals) <= CASE_TREE_LIMIT:
-        return _search(key, literals, 0, len(literals))
-    return _search_array(key, literals)
+        return _search(sort_key(df, cols), literals, 0, len(literals))
+    return _search_array(sort_key(df, cols), literals)
 
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[str],
@@ -127,13 +125,6 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str],
     b = "_scan_bucket"
     frame_end = Window.currentRow if inclusive else -1
     bucket = order_buckets(df, [*keys, *order], n)
-    if bucket is None:
-        # Fewer rows than the sample size: one stretch per key, no carry.
-        w_small = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-        return df.select("*", *[_AGG[op](c).over(w_small).alias(name) for name, op, c in specs]).select(
-            *[F.col(c) for c in df.columns],
-            *[(F.coalesce(F.col(name), F.lit(0)) if op == "sum" else F.col(name)).alias(name)
-              for name, op, _ in specs])
     bucketed = df.withColumn(b, bucket)
     w_local = (Window.partitionBy(b, *keys).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, frame_end))

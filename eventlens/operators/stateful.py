@@ -4,7 +4,7 @@ Some logic cannot be stated as a fixed window frame: a timer whose deadline
 depends on when the previous one fired, or a matcher with one waiting slot
 per side. For those, rows are hash-partitioned by key, sorted within each
 partition by ``(key, order)`` and folded by a small Python handler, one key at
-a time, through ``mapInPandas``. Arrow batches stream through; the handler
+a time, through ``mapInArrow``. Arrow batches stream through; the handler
 keeps only its own state (a few values per key), never a key's rows, so memory
 stays bounded however many rows a key has.
 
@@ -24,9 +24,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from eventlens.session import ship_package
 
@@ -42,13 +44,18 @@ def _runs(arrays: dict[str, np.ndarray], key_cols: list[str], n: int) -> list[tu
     return list(zip(starts[:-1], starts[1:]))
 
 
-def _fold_batches(key_cols: list[str], make_handler: Callable, out_cols: list[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _fold_batches(key_cols: list[str], make_handler: Callable, schema: pa.Schema):
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column, field.type, from_pandas=True) for column, field in zip(zip(*rows), schema)], schema=schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_key, handler = None, None
-        for pdf in batches:
-            arrays = {c: pdf[c].to_numpy() for c in pdf.columns}
+        for batch in batches:
+            # Integers stay integers beside nulls; as doubles, large ids would be rounded.
+            arrays = {c: batch.column(c).to_pandas(integer_object_nulls=True).to_numpy() for c in batch.schema.names}
             out: list[tuple] = []
-            for a, b in _runs(arrays, key_cols, len(pdf)):
+            for a, b in _runs(arrays, key_cols, batch.num_rows):
                 key = tuple(arrays[c][a] for c in key_cols)
                 if key != current_key:
                     if handler is not None:
@@ -56,11 +63,11 @@ def _fold_batches(key_cols: list[str], make_handler: Callable, out_cols: list[st
                     current_key, handler = key, make_handler(key)
                 out.extend(handler.process({c: v[a:b] for c, v in arrays.items()}))
             if out:
-                yield pd.DataFrame(out, columns=out_cols)
+                yield table(out)
         if handler is not None:
             tail = handler.finish()
             if tail:
-                yield pd.DataFrame(tail, columns=out_cols)
+                yield table(tail)
     return run
 
 
@@ -80,8 +87,8 @@ def keyed_process(df: DataFrame, keys: list[str], order: list[str | Column],
         prepared = prepared.withColumn(c, F.unix_micros(c))
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = prepared.repartition(n, *keys).sortWithinPartitions(*keys, *order)
-    out_cols = [f.strip().split(" ")[0] for f in output_schema.split(",")]
-    return ordered.mapInPandas(_fold_batches(keys, make_handler, out_cols), output_schema)
+    schema = to_arrow_schema(StructType.fromDDL(output_schema))
+    return ordered.mapInArrow(_fold_batches(keys, make_handler, schema), output_schema)
 
 
 def has_hot_key(df: DataFrame, keys: list[str], tasks: int | None = None) -> bool:

@@ -71,11 +71,12 @@ def dedup_routes(table: DataFrame) -> DataFrame:
     equal in (sensor_id, ts, temperature), the one with the smallest id to
     ``clean``. Copies are reduced by aggregation, combined map-side."""
     quarantine = table.where(F.col("temperature").isNull()).withColumn("route", F.lit("quarantine"))
-    keep = F.min(F.struct("reading_id", "ingest_ts")).alias("_first")
+    # The temperature as stored: as a grouping key, -0.0 would become 0.0.
+    keep = F.min(F.struct("reading_id", "ingest_ts", F.col("temperature").alias("stored"))).alias("_first")
     clean = (table.where(F.col("temperature").isNotNull())
              .groupBy("sensor_id", "ts", "temperature").agg(keep)
-             .select(F.col("_first.reading_id").alias("reading_id"), "sensor_id", "ts", "temperature",
-                     F.col("_first.ingest_ts").alias("ingest_ts"), F.lit("clean").alias("route")))
+             .select(F.col("_first.reading_id").alias("reading_id"), "sensor_id", "ts",
+                     F.col("_first.stored").alias("temperature"), F.col("_first.ingest_ts").alias("ingest_ts"), F.lit("clean").alias("route")))
     return clean.unionByName(quarantine.select(clean.columns))
 
 

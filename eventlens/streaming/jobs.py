@@ -26,6 +26,10 @@ from eventlens.sources.clicklog import TYPED_COLUMNS, parse_click_line
 from eventlens.sources.tables import SCHEMAS
 from eventlens.sources.topics import route_record_values
 
+# Columns of the ingested click table, known also before its first batch.
+INGESTED = ("topic_partition INT, record_offset BIGINT, user_id BIGINT, item_id BIGINT, category_id BIGINT, "
+            "behavior STRING, event_time TIMESTAMP, dest STRING, batch_id BIGINT")
+
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """A folder of parquet files of one of the event tables, read as a stream."""
@@ -170,7 +174,7 @@ def topic_ingest_stream(records: DataFrame, out_path: str, checkpoint: str, topi
 
 def read_ingested(spark: SparkSession, out_path: str, dest: str = "table") -> DataFrame:
     """The ingested table (or quarantine): one row per record, from its first batch."""
-    rows = spark.read.parquet(out_path).where(F.col("dest") == dest)
+    rows = spark.read.schema(INGESTED).parquet(out_path).where(F.col("dest") == dest)
     first = F.min_by(F.struct(*TYPED_COLUMNS), "batch_id").alias("r")
     return (rows.groupBy("topic_partition", "record_offset").agg(first)
             .select("topic_partition", "record_offset", *[F.col(f"r.{c}").alias(c) for c in TYPED_COLUMNS]))

@@ -74,7 +74,7 @@ def rise_alert_stream(readings: DataFrame, out_path: str, checkpoint: str, delay
     spark = readings.sparkSession
     use_rocksdb_state(spark)
     ship_package(spark)
-    rows = (readings.where(F.col("temperature").isNotNull())
+    rows = (readings.where(F.col("temperature").isNotNull() & F.col("ts").isNotNull())
             .withWatermark("ts", tolerated_disorder)
             .select("sensor_id", "ts", F.unix_micros("ts").alias("ts_us"), "reading_id", "temperature"))
     alerts = rows.groupBy("sensor_id").applyInPandasWithState(

@@ -2,6 +2,7 @@
 
 import pytest
 
+from eventlens.operators.scan import order_buckets
 from eventlens.plans import clicks, lateness, sensors, sequences, text
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow", "FlatMapGroupsInPandas")
@@ -45,3 +46,11 @@ def test_running_aggregates_are_split_into_buckets(spark, large, job):
 def test_interval_join_keys_include_a_time_bucket(spark, large):
     plan = plan_of(sequences.interval_join(spark, large))
     assert "_bucket" in plan and "Join" in plan
+
+
+def test_buckets_are_of_similar_size(spark):
+    """Bounds from a hash sample cut the order into stretches of similar size."""
+    rows = spark.range(10_000)
+    bucket = order_buckets(rows, ["id"], 8)
+    sizes = [r["count"] for r in rows.groupBy(bucket.alias("b")).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 3 * min(sizes)
