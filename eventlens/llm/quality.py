@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,14 +73,32 @@ def distinct_grams(texts: Iterator[str | None], order: int) -> dict[str, int]:
     return found
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """The documents with ``text`` compressed: whole texts are sent to their
+    blocks twice, and that is most of the disk the model needs."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            texts = [None if t is None else press.compress(t) for t in batch.column("text").to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()))
+
+    binary = docs.withColumn("text", F.col("text").cast("binary"))
+    return binary.mapInArrow(pack, binary.schema)
+
+
+def unpacked(text: pa.BinaryScalar) -> str | None:
+    return zstandard.decompress(text.as_py()).decode("utf-8", "replace") if text.is_valid else None
+
+
 def block_grams(docs: DataFrame, trusted: DataFrame, order: int) -> DataFrame:
     """``block``, ``gram`` and ``seen``: how often the block's trusted documents hold it."""
 
     def count(texts: pa.Table, known: pa.Table) -> pa.Table:
         ids = set(known.column("doc_id").to_pylist())
         column, doc_ids = texts.column("text"), texts.column("doc_id").to_pylist()
-        good = distinct_grams((column[i].as_py() for i, d in enumerate(doc_ids) if d in ids), order)
-        rest = distinct_grams((column[i].as_py() for i, d in enumerate(doc_ids) if d not in ids), order)
+        good = distinct_grams((unpacked(column[i]) for i, d in enumerate(doc_ids) if d in ids), order)
+        rest = distinct_grams((unpacked(column[i]) for i, d in enumerate(doc_ids) if d not in ids), order)
         grams = [*good, *(g for g in rest if g not in good)]
         block = texts.column("block")[0].as_py() if len(doc_ids) else 0
         return pa.table({"block": pa.array([block] * len(grams), pa.int64()), "gram": pa.array(grams, pa.string()),
@@ -160,7 +179,7 @@ def perplexities(docs: DataFrame, scored: DataFrame, order: int) -> DataFrame:
             return float(np.exp(-total / count)) if count else None
 
         return pa.table({"doc_id": texts.column("doc_id"), "lang": texts.column("lang"),
-                         "perplexity": pa.array([perplexity(t.as_py()) for t in texts.column("text")], pa.float64())})
+                         "perplexity": pa.array([perplexity(unpacked(t)) for t in texts.column("text")], pa.float64())})
 
     types = dict(docs.dtypes)
     return docs.groupBy("block").cogroup(scored.groupBy("block")).applyInArrow(
@@ -181,7 +200,7 @@ def assess(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, slack:
     ship_package(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id"), F.lit(1 + size // BLOCK_BYTES)).alias("block")
-    placed = docs.select(block, "doc_id", "lang", "text")
+    placed = packed(docs.select(block, "doc_id", "lang", "text"))
     ids = trusted.select("doc_id", (uniform("doc_id", seed=8) < 0.2).alias("kept")).distinct()
     grams = stored(block_grams(placed, ids.where("not kept").select(block, "doc_id"), order), "block-grams")
     scored = stored(grams.select("block", "gram").join(probabilities(grams, order), "gram"), "scored-grams")
