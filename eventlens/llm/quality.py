@@ -65,8 +65,11 @@ def distinct_grams(texts: Iterator[str | None], order: int) -> dict[str, int]:
     between texts, marked by a NUL, do not count."""
     found: dict[str, int] = {}
     for piece in pieces(texts, order):
-        _, first, times = np.unique(gram_keys(code_points(piece), order), return_index=True, return_counts=True)
-        for at, n in zip(first.tolist(), times.tolist()):
+        keys = gram_keys(code_points(piece), order)
+        sort = np.argsort(keys)
+        starts = np.flatnonzero(np.diff(keys[sort], prepend=~keys[sort[:1]]))
+        times = np.diff(starts, append=len(keys))
+        for at, n in zip(sort[starts].tolist(), times.tolist()):
             gram = piece[at:at + order]
             if "\0" not in gram:
                 found[gram] = found.get(gram, 0) + n
