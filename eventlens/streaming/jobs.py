@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlens.functions.text import split_words
 from eventlens.plans.sequences import order_status
 from eventlens.session import use_rocksdb_state
 from eventlens.sources.clicklog import TYPED_COLUMNS, parse_click_line
@@ -197,6 +198,31 @@ def read_latest_counts(spark: SparkSession, out_path: str, key: str) -> DataFram
     return revisions.groupBy(key).agg(F.max_by("count", "batch_id").alias("count"))
 
 
+def feed_words(lines: DataFrame, feed: str) -> DataFrame:
+    """One row per word of a text feed read as a stream, with its arrival time."""
+    return lines.where(F.col("feed") == feed).select("arrival_ts", F.explode(split_words("line_text")).alias("word"))
+
+
+def word_count_stream(lines: DataFrame, out_path: str, checkpoint: str, feed: str = "words_a",
+                      available_now: bool = True) -> StreamingQuery:
+    """Keep the total count of every word of a text feed current; read it with
+    :func:`read_latest_counts`."""
+    return running_count_stream(feed_words(lines, feed), "word", out_path, checkpoint, available_now)
+
+
+def window_word_count_stream(lines: DataFrame, out_path: str, checkpoint: str, feed: str = "words_a",
+                             size: str = "5 seconds", delay: str = "10 seconds",
+                             available_now: bool = True) -> StreamingQuery:
+    """Append each window's word counts once, after arrivals have moved ``delay`` past its end."""
+    use_rocksdb_state(lines.sparkSession)
+    counts = (feed_words(lines, feed).withWatermark("arrival_ts", delay)
+              .groupBy(F.window("arrival_ts", size).alias("window"), "word").count())
+    rows = counts.select("word", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                         F.col("count").alias("word_count"))
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    return start_query(rows.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, out_path)
+
+
 def late_row_stream(events: DataFrame, out_path: str, checkpoint: str, arrival: str = "line_id",
                     time_col: str = "ts", delay: str = "0 seconds", available_now: bool = True) -> StreamingQuery:
     """Route each row of a stream by the watermark in force when it arrived.
