@@ -91,18 +91,6 @@ def keyed_process(df: DataFrame, keys: list[str], order: list[str | Column],
     return ordered.mapInArrow(_fold_batches(keys, make_handler, schema), output_schema)
 
 
-def has_hot_key(df: DataFrame, keys: list[str], tasks: int | None = None) -> bool:
-    """True when one key holds more rows than a task's fair share
-    (rows / ``tasks``, by default the cluster's parallelism); one small
-    aggregate job answers it."""
-    n_tasks = tasks or df.sparkSession.sparkContext.defaultParallelism
-    stats = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-             .agg(F.max("_n").alias("largest"), F.sum("_n").alias("total")).first())
-    if not stats or not stats.total:
-        return False
-    return stats.largest * n_tasks > stats.total
-
-
 def gap_segments(df: DataFrame, keys: list[str], order: list[str], time_col: str, gap) -> DataFrame:
     """Add ``segment``: per key, a new stretch starts at the first row and at
     every row more than ``gap`` after the row before it (in ``order``, which

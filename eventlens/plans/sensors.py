@@ -18,7 +18,7 @@ from eventlens.operators.changelog import running_count_changelog
 from eventlens.operators.ranking import top_n
 from eventlens.operators.routing import split_routes
 from eventlens.operators.scan import prefix_scan
-from eventlens.operators.stateful import has_hot_key, keyed_process
+from eventlens.operators.stateful import keyed_process
 from eventlens.operators.windows import add_time, to_micros, tumbling_aggregate
 from eventlens.session import materialize
 from eventlens.sources.tables import read_table
@@ -242,21 +242,22 @@ class RiseAlarm:
     start: a rise arms the alarm if none is pending, a fall cancels it, and it
     fires when a later reading (or what follows the stretch) passes it."""
 
-    def __init__(self, key, delay_us: int, given_prev: bool):
+    def __init__(self, key, delay_us: int):
         self.sensor = key[0]
         self.delay = delay_us
-        self.given_prev = given_prev
-        self.last = float("nan")
         self.pending = None
         self.rise_id = None
         self.next_ts = None
 
     def process(self, rows) -> list[tuple]:
+        following = rows["next_ts"][-1]
+        self.next_ts = None if pd.isna(following) else int(following)
+        return self.fold(rows)
+
+    def fold(self, rows) -> list[tuple]:
         out = []
-        prevs = rows["prev_temperature"].tolist() if self.given_prev else None
-        for i, (ts, temp, rid) in enumerate(zip(rows["ts"].tolist(), rows["temperature"].tolist(),
-                                                rows["reading_id"].tolist())):
-            prev = prevs[i] if self.given_prev else self.last
+        for ts, temp, prev, rid in zip(*(rows[c].tolist() for c in
+                                         ("ts", "temperature", "prev_temperature", "reading_id"))):
             if self.pending is not None and self.pending < ts:
                 out.append((self.sensor, self.pending, self.rise_id))
                 self.pending = None
@@ -265,10 +266,6 @@ class RiseAlarm:
                     self.pending, self.rise_id = ts + self.delay, rid
                 elif temp < prev:
                     self.pending = None
-            self.last = temp
-        if self.given_prev:
-            nxt = rows["next_ts"][-1]
-            self.next_ts = None if pd.isna(nxt) else int(nxt)
         return out
 
     def finish(self) -> list[tuple]:
@@ -277,27 +274,17 @@ class RiseAlarm:
         return []
 
 
-def temperature_rise_alert(spark: SparkSession, folder: str, delay="1 second",
-                           split: bool | None = None) -> DataFrame:
+def temperature_rise_alert(spark: SparkSession, folder: str, delay="1 second") -> DataFrame:
     """Alert when a sensor's temperature rises and does not fall for ``delay``.
 
-    Each sensor's readings are folded in (ts, reading_id) order. When one
-    sensor holds more than a task's share of the rows (or ``split`` is true),
-    its readings are first cut where the alarm's state resets, at every fall
-    and after every gap longer than the delay, and the stretches are folded
-    independently, so the busy sensor is spread over many tasks; previous
-    readings and stretch numbers come from distributed prefix scans.
+    Each sensor's readings, in (ts, reading_id) order, are cut where the alarm's
+    state resets, at every fall and after every gap longer than the delay, and
+    the stretches are folded independently, so a busy sensor is spread over many
+    tasks; previous readings and stretch numbers come from distributed prefix scans.
     """
     delay_us = to_micros(delay)
     table = readings(spark, folder, "reading_id", "sensor_id", "ts", "temperature").where(
         F.col("temperature").isNotNull())
-    if split is None:
-        split = has_hot_key(table, ["sensor_id"])
-    if not split:
-        fired = keyed_process(table, ["sensor_id"], ["ts", "reading_id"],
-                              lambda key: RiseAlarm(key, delay_us, given_prev=False),
-                              "sensor_id string, alert_us long, rise_reading_id long", time_cols=["ts"])
-        return fired.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_ts"), "rise_reading_id")
     with_prev = _previous_reading(table)
     gap = F.unix_micros("ts") - F.unix_micros("_prev.ts")
     starts = F.col("_prev").isNull() | (gap > F.lit(delay_us)) | (F.col("temperature") < F.col("_prev.temperature"))
@@ -308,7 +295,7 @@ def temperature_rise_alert(spark: SparkSession, folder: str, delay="1 second",
             .select("sensor_id", "segment", "ts", "reading_id", "temperature",
                     F.col("_prev.temperature").alias("prev_temperature"), "next_ts"))
     fired = keyed_process(rows, ["sensor_id", "segment"], ["ts", "reading_id"],
-                          lambda key: RiseAlarm(key, delay_us, given_prev=True),
+                          lambda key: RiseAlarm(key, delay_us),
                           "sensor_id string, alert_us long, rise_reading_id long", time_cols=["ts", "next_ts"])
     return fired.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_ts"), "rise_reading_id")
 
@@ -341,27 +328,17 @@ class PeriodicCount:
         return [(self.sensor, self.timer, self.count)] if self.timer is not None else []
 
 
-def periodic_cumulative_count(spark: SparkSession, folder: str, period="10 seconds",
-                              split: bool | None = None) -> DataFrame:
+def periodic_cumulative_count(spark: SparkSession, folder: str, period="10 seconds") -> DataFrame:
     """Every ``period`` after activity, the number of readings each sensor has sent so far.
 
-    Each sensor's readings are folded in (ts, reading_id) order. When one
-    sensor holds more than a task's share of the rows (or ``split`` is true),
-    its readings are first cut after every gap longer than the period, where
-    the pending timer has surely fired, and the stretches are folded
-    independently (a busy sensor spreads over many tasks); each stretch starts
+    Each sensor's readings, in (ts, reading_id) order, are cut after every gap
+    longer than the period, where the pending timer has surely fired, and the
+    stretches are folded independently, so a busy sensor spreads over many
+    tasks; each stretch starts
     from the count of the readings before it, taken from a distributed prefix scan.
     """
     period_us = to_micros(period)
     table = readings(spark, folder, "reading_id", "sensor_id", "ts")
-    if split is None:
-        split = has_hot_key(table, ["sensor_id"])
-    if not split:
-        rows = table.select(F.lit(0).alias("segment"), "*", F.lit(0).cast("long").alias("_before"))
-        fired = keyed_process(rows, ["sensor_id", "segment"], ["ts", "reading_id"],
-                              lambda key: PeriodicCount(key, period_us),
-                              "sensor_id string, fire_us long, reading_count long", time_cols=["ts"])
-        return fired.select("sensor_id", F.timestamp_micros("fire_us").alias("fire_ts"), "reading_count")
     with_prev = _previous_reading(table.withColumn("temperature", F.lit(None).cast("double")))
     gap = F.unix_micros("ts") - F.unix_micros("_prev.ts")
     segmented = _number_segments(with_prev, F.col("_prev").isNull() | (gap > F.lit(period_us)))

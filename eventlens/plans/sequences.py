@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.patterns import with_next_rows
 from eventlens.operators.ranking import top_n
 from eventlens.operators.routing import split_routes
-from eventlens.operators.stateful import gap_segments, has_hot_key, keyed_process
+from eventlens.operators.stateful import gap_segments, keyed_process
 from eventlens.operators.windows import floor_to, long_lit, sliding_aggregate, to_micros
 from eventlens.sources.tables import read_table
 
@@ -144,22 +144,17 @@ class Reconciler:
         return [self._unmatched(s, w[0]) for s, w in enumerate(self.slots) if w is not None]
 
 
-def reconcile_payments(spark: SparkSession, folder: str, tolerance="5 seconds",
-                       split: bool | None = None) -> DataFrame:
+def reconcile_payments(spark: SparkSession, folder: str, tolerance="5 seconds") -> DataFrame:
     """Shop payment events paired one to one with provider payments within the
     tolerance; the rest reported as ``unmatched_order`` / ``unmatched_payment``.
 
-    When one order holds more than a task's share of the rows (or ``split`` is
-    true), its rows are cut after every gap longer than the tolerance, where
+    An order's rows are cut after every gap longer than the tolerance, where
     every waiting row has expired, and the stretches are matched independently.
     """
     tol = to_micros(tolerance)
-    rows = _shop_and_provider(spark, folder)
-    keys = ["order_id"]
-    if split if split is not None else has_hot_key(rows, keys):
-        rows = gap_segments(rows, keys, ["ts", "side", "row_id"], "ts", tolerance)
-        keys = ["order_id", "segment"]
-    return keyed_process(rows, keys, ["ts", "side", "row_id"],
+    order = ["ts", "side", "row_id"]
+    stretches = gap_segments(_shop_and_provider(spark, folder), ["order_id"], order, "ts", tolerance)
+    return keyed_process(stretches, ["order_id", "segment"], order,
                          lambda key: Reconciler(key, tol),
                          "order_id string, order_event_id long, pay_id long, status string",
                          time_cols=["ts"])

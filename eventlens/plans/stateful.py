@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.stateful import gap_segments, has_hot_key, keyed_process
+from eventlens.operators.stateful import gap_segments, keyed_process
 from eventlens.operators.windows import to_micros
 from eventlens.sources.tables import read_table
 
@@ -40,20 +40,16 @@ class SilenceTimer:
         return [(self.sensor, self.last[1], self.last[0], self.last[0] + self.gap)]
 
 
-def silence_alerts(spark: SparkSession, folder: str, gap="10 seconds", split: bool | None = None) -> DataFrame:
+def silence_alerts(spark: SparkSession, folder: str, gap="10 seconds") -> DataFrame:
     """Per sensor, every time it sent nothing for ``gap`` after a reading.
 
-    When one sensor holds more than a task's share of the rows (or ``split`` is
-    true), its readings are cut after every silence, where the timer's state
+    A sensor's readings are cut after every silence, where the timer's state
     starts afresh, and the stretches are processed independently.
     """
     gap_us = to_micros(gap)
     readings = read_table(spark, folder, "sensor_readings", "reading_id", "sensor_id", "ts")
-    keys = ["sensor_id"]
-    if split if split is not None else has_hot_key(readings, keys):
-        readings = gap_segments(readings, keys, ["ts", "reading_id"], "ts", gap)
-        keys = ["sensor_id", "segment"]
-    fired = keyed_process(readings, keys, ["ts", "reading_id"],
+    stretches = gap_segments(readings, ["sensor_id"], ["ts", "reading_id"], "ts", gap)
+    fired = keyed_process(stretches, ["sensor_id", "segment"], ["ts", "reading_id"],
                           lambda key: SilenceTimer(key, gap_us),
                           "sensor_id string, last_reading_id long, silent_us long, alert_us long",
                           time_cols=["ts"])

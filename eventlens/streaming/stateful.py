@@ -33,11 +33,10 @@ RISE_OUTPUT = "sensor_id string, alert_us long, rise_reading_id long"
 
 def _rise_step(delay_us: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        alarm = RiseAlarm(key, delay_us, given_prev=False)
+        alarm, last = RiseAlarm(key, delay_us), None
         buf_ts, buf_id, buf_temp = np.array([], dtype=np.int64), np.array([], dtype=np.int64), np.array([])
         if state.exists:
             last, pending, rise_id, b_ts, b_id, b_temp = state.get
-            alarm.last = float("nan") if last is None else last
             alarm.pending, alarm.rise_id = pending, rise_id
             buf_ts, buf_id, buf_temp = np.array(b_ts, dtype=np.int64), np.array(b_id, dtype=np.int64), np.array(b_temp)
         for pdf in batches:
@@ -48,15 +47,17 @@ def _rise_step(delay_us: int):
         order = np.lexsort((buf_id, buf_ts))
         buf_ts, buf_id, buf_temp = buf_ts[order], buf_id[order], buf_temp[order]
         ready = buf_ts < watermark_us
-        out = alarm.process({"ts": buf_ts[ready], "reading_id": buf_id[ready], "temperature": buf_temp[ready]})
+        temperatures = np.array([np.nan if last is None else last, *buf_temp[ready]])
+        out = alarm.fold({"ts": buf_ts[ready], "reading_id": buf_id[ready], "temperature": temperatures[1:],
+                          "prev_temperature": temperatures[:-1]})
+        last = None if np.isnan(temperatures[-1]) else float(temperatures[-1])
         if alarm.pending is not None and alarm.pending < watermark_us:
             out.append((alarm.sensor, alarm.pending, alarm.rise_id))
             alarm.pending = None
         buf_ts, buf_id, buf_temp = buf_ts[~ready], buf_id[~ready], buf_temp[~ready]
-        if len(buf_ts) == 0 and alarm.pending is None and alarm.last != alarm.last:
+        if len(buf_ts) == 0 and alarm.pending is None and last is None:
             state.remove()
         else:
-            last = None if alarm.last != alarm.last else float(alarm.last)
             state.update((last, alarm.pending, alarm.rise_id, buf_ts.tolist(), buf_id.tolist(), buf_temp.tolist()))
             wake = [t for t in (buf_ts.min() if len(buf_ts) else None, alarm.pending) if t is not None]
             if wake:

@@ -153,10 +153,9 @@ def test_smoke_level_in_force(spark):
     assert _rows(sensors.smoke_control_alert(spark, folder), "reading_id", "level_id") == [(2, 1), (4, 3)]
 
 
-def test_hot_sensor_takes_the_split_path_and_matches(spark):
+def test_busy_sensor_matches_sequential_model(spark):
     import random
 
-    from eventlens.operators.stateful import has_hot_key
     from tests.test_sensors import _periodic_counts_by_hand, _rise_alarms_by_hand
     rng = random.Random(7)
     rows, t = [], 0.0
@@ -165,8 +164,6 @@ def test_hot_sensor_takes_the_split_path_and_matches(spark):
         rows.append((i, "hot", t, round(rng.uniform(-2, 2), 1)))
     rows += [(1000 + i, s, 5.0 * i, float(i % 3)) for i in range(4) for s in ("a", "b")]
     folder = write_tables(sensor_readings=readings(rows))
-    table = spark.read.parquet(f"{folder}/sensor_readings.parquet")
-    assert has_hot_key(table, ["sensor_id"])
 
     def micros(x):
         return int(pd.Timestamp(x).value // 1000)
