@@ -78,8 +78,9 @@ def event_time_window_count(spark: SparkSession, folder: str, delay="5 seconds",
 def late_window_routing(spark: SparkSession, folder: str, delay="0 seconds",
                         size=WINDOW) -> DataFrame:
     """Counts of on-time rows per key and window (route ``count``) and every
-    row whose window had closed (route ``late``), from one pass."""
-    marked = _keyed_with_watermark(spark, folder, delay, size=size)
+    row whose window had closed (route ``late``). The marked rows are written
+    once and feed both."""
+    marked = materialize(_keyed_with_watermark(spark, folder, delay, size=size))
     closed = window_closed(F.col("window_end"), F.col("watermark"))
     routed = split_routes(marked, [("count", ~closed), ("late", closed)])
     counts = (routed.where(F.col("route") == "count")
@@ -108,12 +109,12 @@ def allowed_lateness_updates(spark: SparkSession, folder: str, delay="5 seconds"
 
     * A window fires on time after the first arrival whose watermark reaches its
       last instant; that arrival is the first row with ``ts >= end + delay``,
-      found by a suffix minimum of arrival ids over panes of event time.
+      found by a suffix minimum of arrival ids over event times.
     * A row joining a window whose last instant the watermark had already
       passed fires it again with the count so far.
     * A window that never fired fires at the end of input.
     """
-    size_us, delay_us = to_micros(size), to_micros(delay)
+    delay_us = to_micros(delay)
     marked = materialize(_keyed_with_watermark(spark, folder, delay, size=size))
     joined = marked.where(~window_closed(F.col("window_end"), F.col("watermark"), lateness))
     # A (key, window) group holds one key's rows of one short window, bounded
@@ -123,15 +124,15 @@ def allowed_lateness_updates(spark: SparkSession, folder: str, delay="5 seconds"
     counted = joined.withColumn("row_count", F.count(F.lit(1)).over(running))
     late = window_closed(F.col("window_end"), F.col("watermark"))
     # First arrival whose time reaches each window end + delay.
-    panes = (marked.groupBy(F.unix_micros("window_start").alias("start_us"))
+    times = (marked.groupBy(F.unix_micros("ts").alias("time_us"))
              .agg(F.min("line_id").alias("first_id"), F.lit(0).alias("probe")))
-    probes = (joined.select((F.unix_micros("window_end") + long_lit(delay_us)).alias("start_us"))
-              .distinct().select("start_us", F.lit(None).cast("bigint").alias("first_id"),
+    probes = (joined.select((F.unix_micros("window_end") + long_lit(delay_us)).alias("time_us"))
+              .distinct().select("time_us", F.lit(None).cast("bigint").alias("first_id"),
                                  F.lit(1).alias("probe")))
-    suffix = prefix_scan(panes.unionByName(probes).withColumn("neg_start", -F.col("start_us")),
-                         [], ["neg_start", "probe"], [("fire_id", "min", F.col("first_id"))])
+    suffix = prefix_scan(times.unionByName(probes).withColumn("neg_time", -F.col("time_us")),
+                         [], ["neg_time", "probe"], [("fire_id", "min", F.col("first_id"))])
     fire_at = suffix.where(F.col("probe") == 1).select(
-        F.timestamp_micros(F.col("start_us") - long_lit(delay_us)).alias("window_end"), "fire_id")
+        F.timestamp_micros(F.col("time_us") - long_lit(delay_us)).alias("window_end"), "fire_id")
     per_window = (counted.join(fire_at, "window_end", "left")
                   .groupBy("event_key", "window_start", "window_end")
                   .agg(F.max("fire_id").alias("fire_id"),

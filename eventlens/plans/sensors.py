@@ -87,14 +87,13 @@ def low_temperature_routes(table: DataFrame, threshold: float = LOW_TEMPERATURE)
 def low_temperature_side_output(spark: SparkSession, folder: str,
                                 threshold: float = LOW_TEMPERATURE,
                                 out_path: str | None = None) -> DataFrame:
-    """Alarms for readings below ``threshold``, from the pass that forwards every
-    reading. With ``out_path`` both outputs are written in that one pass, as
-    folders ``route=main`` and ``route=alarm``."""
-    routed = low_temperature_routes(readings(spark, folder, "reading_id", "sensor_id", "ts", "temperature"),
-                                    threshold)
+    """Alarms for readings below ``threshold``. With ``out_path`` every reading
+    and the alarms are also written, in one pass, as folders ``route=main`` and
+    ``route=alarm``."""
+    table = readings(spark, folder, "reading_id", "sensor_id", "ts", "temperature")
     if out_path:
-        routed.write.mode("overwrite").partitionBy("route").parquet(out_path)
-    return routed.where(F.col("route") == "alarm").drop("route")
+        low_temperature_routes(table, threshold).write.mode("overwrite").partitionBy("route").parquet(out_path)
+    return table.where(F.col("temperature") < F.lit(threshold))
 
 
 # --- windows -------------------------------------------------------------------

@@ -18,6 +18,7 @@ import json
 from collections.abc import Callable, Iterable
 
 from itertools import islice
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,11 +43,12 @@ def latest_per_key(df: DataFrame, key: str, order: list[str], values: list[str])
 
 class JdbcUpsertSink:
     """Latest value per key in a relational table: update rows whose key exists
-    (when the new row is later), insert the rest, in one set-based statement.
+    (when the new row is later), then insert the rest, in one transaction.
 
-    The batch is written to a staging table with Spark's JDBC writer (in
-    parallel from the executors), then a single ``MERGE`` runs in the database.
-    Connection settings and credentials come from the caller.
+    The batch is written to a staging table of its own with Spark's JDBC writer
+    (in parallel from the executors); two statements that all common databases
+    accept then run in the database. Connection settings and credentials come
+    from the caller.
     """
 
     def __init__(self, url: str, table: str, key: str, order: list[str], values: list[str],
@@ -55,29 +57,35 @@ class JdbcUpsertSink:
         self.order, self.values = order, values
         self.properties = dict(properties or {})
 
-    def merge_statement(self, staging: str) -> str:
-        cols = [self.key, *self.order, *self.values]
+    def upsert_statements(self, staging: str) -> list[str]:
+        table, key = self.table, self.key
+        cols = [key, *self.order, *self.values]
+        same = f"s.{key} = {table}.{key}"
         newer = " OR ".join(
-            "(" + " AND ".join([f"s.{o} = t.{o}" for o in self.order[:i]] + [f"s.{self.order[i]} > t.{self.order[i]}"]) + ")"
-            for i in range(len(self.order)))
-        updates = ", ".join(f"{c} = s.{c}" for c in cols if c != self.key)
-        return (f"MERGE INTO {self.table} t USING {staging} s ON t.{self.key} = s.{self.key} "
-                f"WHEN MATCHED AND ({newer}) THEN UPDATE SET {updates} "
-                f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})")
+            "(" + " AND ".join([*(f"s.{o} = {table}.{o}" for o in self.order[:i]), f"s.{last} > {table}.{last}"]) + ")"
+            for i, last in enumerate(self.order))
+        updates = ", ".join(f"{c} = (SELECT s.{c} FROM {staging} s WHERE {same})" for c in self.values + self.order)
+        return [f"UPDATE {table} SET {updates} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same} AND ({newer}))",
+                f"INSERT INTO {table} ({', '.join(cols)}) SELECT {', '.join('s.' + c for c in cols)} FROM {staging} s "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {table} WHERE {same})"]
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        staging = f"{self.table}_staging"
+        staging = f"{self.table}_staging_{uuid4().hex[:12]}"
         batch = latest_per_key(df, self.key, self.order, self.values)
-        batch.write.jdbc(self.url, staging, mode="overwrite", properties=self.properties)
+        batch.write.jdbc(self.url, staging, properties=self.properties)
         jvm = df.sparkSession.sparkContext._jvm
         props = jvm.java.util.Properties()
         for k, v in self.properties.items():
             props.setProperty(k, v)
         conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
         try:
-            stmt = conn.createStatement()
-            stmt.executeUpdate(self.merge_statement(staging))
-            stmt.close()
+            conn.setAutoCommit(False)
+            statement = conn.createStatement()
+            for sql in self.upsert_statements(staging):
+                statement.executeUpdate(sql)
+            conn.commit()
+            statement.executeUpdate(f"DROP TABLE {staging}")
+            conn.commit()
         finally:
             conn.close()
 

@@ -1,4 +1,5 @@
 import os
+import random
 import tempfile
 
 import pandas as pd
@@ -54,8 +55,8 @@ def simulate_allowed_lateness(events, delay=5_000_000, lateness_us=5_000_000, si
     return sorted(out)
 
 
-def _got(spark, folder):
-    rows = lateness.allowed_lateness_updates(spark, folder).collect()
+def _got(spark, folder, **settings):
+    rows = lateness.allowed_lateness_updates(spark, folder, **settings).collect()
     return sorted((r.event_key, int(pd.Timestamp(r.window_start).value // 1000), r.row_count, r.label)
                   for r in rows)
 
@@ -90,6 +91,19 @@ def test_allowed_lateness_golden_case(spark):
         ("k", start + 10_000_000, 1, "first"), ("k", start + 15_000_000, 1, "first")])
 
 
+@pytest.mark.parametrize("delay", [3, 7])
+def test_allowed_lateness_with_any_delay(spark, tmp_path, delay):
+    rng = random.Random(delay)
+    base = 1_731_283_200
+    rows = [(i, rng.choice("ab"), base + i // 4 + rng.randrange(-12, 3)) for i in range(400)]
+    pd.DataFrame({
+        "line_id": [i for i, _, _ in rows], "feed": "keyed_a", "arrival_ts": pd.Timestamp("2024-11-11", tz="UTC"),
+        "line_text": [f"{k} {s}" for _, k, s in rows],
+    }).to_parquet(tmp_path / "text_lines.parquet", coerce_timestamps="us")
+    want = simulate_allowed_lateness([(i, k, s * 1_000_000) for i, k, s in rows], delay=delay * 1_000_000)
+    assert _got(spark, str(tmp_path), delay=f"{delay} seconds") == want
+
+
 def test_keyed_lines_quarantine_everything_else(spark, small, odd):
     for folder in (small, odd):
         tagged = lines.keyed_lines(spark, folder)

@@ -1,6 +1,8 @@
+import duckdb
 import pytest
 
 from eventlens.plans import stores
+from eventlens.sinks.stores import JdbcUpsertSink
 from tests.fakes import FileHashClient, FileSearchClient
 from tests.sqlcheck import assert_same
 
@@ -31,8 +33,15 @@ def test_search_index_replay_overwrites(spark, small, tmp_path):
     assert_same(stores.sensor_search_index(spark, small, factory), small, stores.SENSOR_SEARCH_SQL)
 
 
-def test_merge_statement_guards_order():
-    from eventlens.sinks.stores import JdbcUpsertSink
-    sql = JdbcUpsertSink("jdbc:x", "latest", "sensor_id", ["ts", "reading_id"], ["temperature"]).merge_statement("stg")
-    assert "WHEN MATCHED AND ((s.ts > t.ts) OR (s.ts = t.ts AND s.reading_id > t.reading_id))" in sql
-    assert sql.startswith("MERGE INTO latest t USING stg s ON t.sensor_id = s.sensor_id")
+def test_upsert_keeps_the_latest_row_of_each_key():
+    sink = JdbcUpsertSink("jdbc:x", "latest", "sensor_id", ["ts", "reading_id"], ["temperature"])
+    db = duckdb.connect()
+    for table in ("latest", "stg"):
+        db.execute(f"CREATE TABLE {table} (sensor_id TEXT, ts INT, reading_id INT, temperature DOUBLE)")
+    db.execute("INSERT INTO latest VALUES ('older', 1, 5, 1.0), ('tie', 2, 5, 2.0), ('newer', 9, 1, 3.0), ('kept', 1, 1, 4.0)")
+    db.execute("INSERT INTO stg VALUES ('older', 2, 1, 10.0), ('tie', 2, 6, NULL), ('newer', 8, 9, 30.0), ('fresh', 1, 1, 50.0)")
+    for _ in range(2):  # a repeated batch changes nothing
+        for sql in sink.upsert_statements("stg"):
+            db.execute(sql)
+        assert sorted(db.execute("SELECT * FROM latest").fetchall()) == [
+            ("fresh", 1, 1, 50.0), ("kept", 1, 1, 4.0), ("newer", 9, 1, 3.0), ("older", 2, 1, 10.0), ("tie", 2, 6, None)]
