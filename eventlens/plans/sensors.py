@@ -315,14 +315,22 @@ class PeriodicCount:
         if self.count is None:
             self.count = int(rows["_before"][0])
         for ts in rows["ts"].tolist():
-            if self.timer is not None and self.timer < ts:
-                out.append((self.sensor, self.timer, self.count))
-                self.timer = None
+            out += self.expire(ts)
             self.count += 1
             if self.timer is None:
                 self.timer = ts + self.period
         return out
 
+    def deadline(self) -> int | None:
+        return self.timer
+
+    def expire(self, until: int) -> list[tuple]:
+        """Fire the timer if it lies before ``until``."""
+        if self.timer is None or self.timer >= until:
+            return []
+        out, self.timer = [(self.sensor, self.timer, self.count)], None
+        return out
+
     def finish(self) -> list[tuple]:
         return [(self.sensor, self.timer, self.count)] if self.timer is not None else []
 

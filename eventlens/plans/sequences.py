@@ -121,14 +121,22 @@ class Reconciler:
         return (self.order, row_id, None, "unmatched_order") if side == 0 else \
                (self.order, None, row_id, "unmatched_payment")
 
+    def expire(self, until: int) -> list[tuple]:
+        """Give up waiting rows that no row from ``until`` on can match."""
+        out = []
+        for s, waiting in enumerate(self.slots):
+            if waiting is not None and until - waiting[1] > self.tolerance:
+                out.append(self._unmatched(s, waiting[0]))
+                self.slots[s] = None
+        return out
+
+    def deadline(self) -> int | None:
+        return min((w[1] + self.tolerance for w in self.slots if w is not None), default=None)
+
     def process(self, rows) -> list[tuple]:
         out = []
         for ts, side, row_id in zip(rows["ts"].tolist(), rows["side"].tolist(), rows["row_id"].tolist()):
-            for s in (0, 1):
-                waiting = self.slots[s]
-                if waiting is not None and ts - waiting[1] > self.tolerance:
-                    out.append(self._unmatched(s, waiting[0]))
-                    self.slots[s] = None
+            out += self.expire(ts)
             other = self.slots[1 - side]
             if other is not None:
                 shop_id, pay_id = (row_id, other[0]) if side == 0 else (other[0], row_id)

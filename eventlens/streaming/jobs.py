@@ -16,16 +16,21 @@ parameter (six hours for the click log, whose rows can arrive that late).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.text import split_words
+from eventlens.operators.scan import prefix_scan
+from eventlens.operators.watermark import row_late, watermark_of, window_closed
+from eventlens.operators.windows import add_time, floor_to
 from eventlens.plans.sequences import order_status
 from eventlens.session import use_rocksdb_state
 from eventlens.sources.clicklog import TYPED_COLUMNS, parse_click_line
 from eventlens.sources.tables import SCHEMAS
-from eventlens.sources.topics import route_record_values
+from eventlens.sources.topics import relay_records, route_record_values
 
 # Columns of the ingested click table, known also before its first batch.
 INGESTED = ("topic_partition INT, record_offset BIGINT, user_id BIGINT, item_id BIGINT, category_id BIGINT, "
@@ -117,7 +122,8 @@ def unique_visitors_stream(clicks: DataFrame, out_path: str, checkpoint: str, de
                   state_partitions)
 
 
-def _batch_writer(out_path: str, columns: list[str]):
+def folder_writer(out_path: str, columns: list[str]) -> Callable[[DataFrame, int], None]:
+    """A writer that puts each micro-batch in its own folder, overwritten on replay."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.select(*columns).write.mode("overwrite")
          .parquet(f"{out_path}/batch_id={batch_id}"))
@@ -134,7 +140,7 @@ def order_status_stream(events: DataFrame, out_path: str, checkpoint: str,
         F.min(F.when(F.col("event_type") == "create", F.col("ts"))).alias("create_ts"),
         F.min(F.when(F.col("event_type") == "pay", F.col("ts"))).alias("pay_ts"))
     writer = (per_order.writeStream.outputMode("update")
-              .foreachBatch(_batch_writer(out_path, ["order_id", "create_ts", "pay_ts"])))
+              .foreachBatch(folder_writer(out_path, ["order_id", "create_ts", "pay_ts"])))
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     return start_query(writer, checkpoint, trigger, state_partitions=state_partitions)
 
@@ -188,7 +194,7 @@ def running_count_stream(stream: DataFrame, key: str, out_path: str, checkpoint:
     last revision of each."""
     use_rocksdb_state(stream.sparkSession)
     counts = stream.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out_path, [key, "count"]))
+    writer = counts.writeStream.outputMode("update").foreachBatch(folder_writer(out_path, [key, "count"]))
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     return start_query(writer, checkpoint, trigger)
 
@@ -223,37 +229,37 @@ def window_word_count_stream(lines: DataFrame, out_path: str, checkpoint: str, f
     return start_query(rows.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, out_path)
 
 
-def late_row_stream(events: DataFrame, out_path: str, checkpoint: str, arrival: str = "line_id",
-                    time_col: str = "ts", delay: str = "0 seconds", available_now: bool = True) -> StreamingQuery:
-    """Route each row of a stream by the watermark in force when it arrived.
+def _in_arrival_order(batch: DataFrame, batch_id: int, marks: str, arrival: str, time_col: str,
+                      delay: str) -> tuple[DataFrame, Column, Column]:
+    """The rows of a micro-batch with the ``watermark`` before each, and the
+    watermarks before and after the batch.
 
     The watermark before a row is the greatest time of all earlier rows, in
-    arrival order and across micro-batches, less the delay and 1 ms. Each
-    batch reads the high mark its predecessor stored, scans its own rows in
-    arrival order, writes on-time rows to ``main/`` and late rows to ``late/``
-    and stores its new high mark; a replayed batch rewrites the same files.
+    arrival order and across micro-batches, less the delay and 1 ms. Each batch
+    reads the high mark its predecessor stored and stores its own.
     """
-    from eventlens.operators.watermark import row_late, watermark_of
-    from eventlens.operators.scan import prefix_scan
+    spark = batch.sparkSession
+    previous = spark.read.parquet(f"{marks}/batch_id={batch_id - 1}").first().high_us if batch_id > 0 else None
+    highest = batch.agg(F.max(F.unix_micros(time_col)).alias("high_us")).first().high_us
+    latest = max((high for high in (previous, highest) if high is not None), default=None)
+    (spark.createDataFrame([(latest,)], "high_us long").write.mode("overwrite")
+     .parquet(f"{marks}/batch_id={batch_id}"))
+    before, after = (F.timestamp_micros(F.lit(high).cast("long")) for high in (previous, latest))
+    scanned = prefix_scan(batch, [], [arrival], [("_high", "max", F.col(time_col))], inclusive=False)
+    marked = scanned.withColumn("watermark", watermark_of(F.greatest("_high", before), delay)).drop("_high")
+    return marked, watermark_of(before, delay), watermark_of(after, delay)
+
 
+def late_row_stream(events: DataFrame, out_path: str, checkpoint: str, arrival: str = "line_id",
+                    time_col: str = "ts", delay: str = "0 seconds", available_now: bool = True) -> StreamingQuery:
+    """Route each row of a stream by the watermark in force when it arrived:
+    on-time rows to ``main``, late rows to ``late``. A replayed batch rewrites
+    the same files."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = None
-        if batch_id > 0:
-            mark = spark.read.parquet(f"{out_path}/marks/batch_id={batch_id - 1}").first()
-            previous = mark.high_us if mark else None
-        scanned = prefix_scan(batch, [], [arrival], [("_high", "max", F.col(time_col))], inclusive=False)
-        high = F.col("_high")
-        if previous is not None:
-            high = F.greatest(high, F.timestamp_micros(F.lit(previous).cast("long")))
-        marked = scanned.withColumn("watermark", watermark_of(high, delay)).drop("_high")
+        marked, _, _ = _in_arrival_order(batch, batch_id, f"{out_path}/marks", arrival, time_col, delay)
         routed = marked.withColumn("route", F.when(row_late(F.col(time_col), F.col("watermark")), "late")
                                    .otherwise("main"))
         routed.write.mode("overwrite").partitionBy("route").parquet(f"{out_path}/rows/batch_id={batch_id}")
-        batch_high = batch.agg(F.max(F.unix_micros(time_col)).alias("h")).first().h
-        marks = [h for h in (previous, batch_high) if h is not None]
-        (spark.createDataFrame([(max(marks) if marks else None,)], "high_us long").write.mode("overwrite")
-         .parquet(f"{out_path}/marks/batch_id={batch_id}"))
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     return start_query(events.writeStream.foreachBatch(write), checkpoint, trigger)
@@ -342,51 +348,103 @@ def apply_ranking_changelog(messages: DataFrame) -> DataFrame:
             .where(F.col("_net") > 0).select("window_end", "row_num", "item_id", "item_count"))
 
 
-def late_window_stream(events: DataFrame, out_path: str, checkpoint: str, arrival: str = "line_id",
-                       time_col: str = "ts", key: str = "event_key", size: str = "5 seconds",
+WINDOW_COUNTS = "event_key string, window_start timestamp, window_end timestamp, row_count bigint"
+WINDOW = ["event_key", "window_start", "window_end"]
+
+
+def _add_open_counts(counts: DataFrame, batch_id: int, out_path: str) -> DataFrame:
+    """Counts per window of a batch, added to those of the windows its predecessor left open."""
+    if batch_id > 0:
+        left = counts.sparkSession.read.schema(WINDOW_COUNTS).parquet(f"{out_path}/open/batch_id={batch_id - 1}")
+        counts = counts.unionByName(left)
+    return counts.groupBy(*WINDOW).agg(F.sum("row_count").alias("row_count"))
+
+
+def late_window_stream(events: DataFrame, out_path: str, checkpoint: str, size: str = "5 seconds",
                        delay: str = "0 seconds", available_now: bool = True) -> StreamingQuery:
-    """Count rows per key and tumbling window on a stream, sending rows whose
-    window the watermark had already closed to a late output.
+    """Count keyed events per tumbling window, each window written once to
+    ``counts`` when the watermark closes it; events of closed windows go to ``late``.
 
-    The watermark before each row is carried across micro-batches as in
-    :func:`late_row_stream`. Each batch writes its on-time counts per (key,
-    window) and its late rows in its own folders; :func:`read_window_counts`
-    sums the counts of all batches.
+    Counts of open windows are carried from batch to batch, so what is kept
+    grows with the open windows only.
     """
-    from eventlens.operators.scan import prefix_scan
-    from eventlens.operators.watermark import watermark_of, window_closed
-    from eventlens.operators.windows import add_time, floor_to
+    def write(batch: DataFrame, batch_id: int) -> None:
+        marked, _, after = _in_arrival_order(batch, batch_id, f"{out_path}/marks", "line_id", "ts", delay)
+        marked = (marked.withColumn("window_start", floor_to("ts", size))
+                  .withColumn("window_end", add_time("window_start", size)).persist())
+        late = window_closed(F.col("window_end"), F.col("watermark"))
+        on_time = marked.where(~late).groupBy(*WINDOW).agg(F.count(F.lit(1)).alias("row_count"))
+        counts, closed = _add_open_counts(on_time, batch_id, out_path), window_closed(F.col("window_end"), after)
+        for name, rows in (("counts", counts.where(closed)), ("open", counts.where(~closed)),
+                           ("late", marked.where(late).select("line_id", *WINDOW))):
+            rows.write.mode("overwrite").parquet(f"{out_path}/{name}/batch_id={batch_id}")
+        marked.unpersist()
+
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    return start_query(events.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def read_window_routes(spark: SparkSession, out_path: str) -> DataFrame:
+    """Both outputs of :func:`late_window_stream`: ``count`` rows of closed windows and ``late`` rows."""
+    counts = spark.read.schema(WINDOW_COUNTS).parquet(f"{out_path}/counts").select(
+        F.lit("count").alias("route"), *WINDOW, "row_count", F.lit(None).cast("bigint").alias("line_id"))
+    late = spark.read.schema(f"line_id bigint, {WINDOW_COUNTS}").parquet(f"{out_path}/late").select(
+        F.lit("late").alias("route"), *WINDOW, "row_count", "line_id")
+    return counts.unionByName(late)
 
+
+def lateness_update_stream(events: DataFrame, out_path: str, checkpoint: str, size: str = "5 seconds",
+                           delay: str = "5 seconds", lateness: str = "5 seconds",
+                           available_now: bool = True) -> StreamingQuery:
+    """Write a window's count when the watermark reaches its end (``first``), then
+    again for every event that still joins it during ``lateness`` (``update``).
+
+    Within a batch, a window's on-time events all come before its late ones, so
+    the late ones count on from the on-time total. Earlier firings stay.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = None
-        if batch_id > 0:
-            mark = spark.read.parquet(f"{out_path}/marks/batch_id={batch_id - 1}").first()
-            previous = mark.high_us if mark else None
-        scanned = prefix_scan(batch, [], [arrival], [("_high", "max", F.col(time_col))], inclusive=False)
-        high = F.col("_high")
-        if previous is not None:
-            high = F.greatest(high, F.timestamp_micros(F.lit(previous).cast("long")))
-        marked = (scanned.withColumn("watermark", watermark_of(high, delay)).drop("_high")
-                  .withColumn("window_start", floor_to(time_col, size))
-                  .withColumn("window_end", add_time("window_start", size)))
-        closed = window_closed(F.col("window_end"), F.col("watermark"))
-        (marked.where(~closed).groupBy(key, "window_start", "window_end")
-         .agg(F.count(F.lit(1)).alias("row_count"))
-         .write.mode("overwrite").parquet(f"{out_path}/counts/batch_id={batch_id}"))
-        (marked.where(closed).select(arrival, key, "window_start", "window_end")
-         .write.mode("overwrite").parquet(f"{out_path}/late/batch_id={batch_id}"))
-        batch_high = batch.agg(F.max(F.unix_micros(time_col)).alias("h")).first().h
-        marks = [h for h in (previous, batch_high) if h is not None]
-        (spark.createDataFrame([(max(marks) if marks else None,)], "high_us long").write.mode("overwrite")
-         .parquet(f"{out_path}/marks/batch_id={batch_id}"))
+        marked, before, after = _in_arrival_order(batch, batch_id, f"{out_path}/marks", "line_id", "ts", delay)
+        end = F.col("window_end")
+        joined = (marked.withColumn("window_start", floor_to("ts", size))
+                  .withColumn("window_end", add_time("window_start", size))
+                  .where(~window_closed(end, F.col("watermark"), lateness))
+                  .withColumn("late", window_closed(end, F.col("watermark"))).persist())
+        on_time = joined.where(~F.col("late")).groupBy(*WINDOW).agg(F.count(F.lit(1)).alias("row_count"))
+        held = _add_open_counts(on_time, batch_id, out_path).persist()
+        due = held.where(window_closed(end, after) & ~window_closed(end, before))
+        nth = F.row_number().over(Window.partitionBy(*WINDOW).orderBy("line_id"))
+        corrected = (joined.where("late").select(*WINDOW, nth.alias("nth"))
+                     .join(held, WINDOW, "left")
+                     .select(*WINDOW, (F.coalesce("row_count", F.lit(0)) + F.col("nth")).alias("row_count")))
+        # A late event that finds its window empty is that window's first firing.
+        label = F.when(F.col("row_count") == 1, "first").otherwise("update")
+        firings = due.withColumn("label", F.lit("first")).unionByName(corrected.withColumn("label", label))
+        firings.write.mode("overwrite").parquet(f"{out_path}/firings/batch_id={batch_id}")
+        left = held.unionByName(corrected).groupBy(*WINDOW).agg(F.max("row_count").alias("row_count"))
+        (left.where(~window_closed(end, after, lateness))
+         .write.mode("overwrite").parquet(f"{out_path}/open/batch_id={batch_id}"))
+        joined.unpersist()
+        held.unpersist()
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     return start_query(events.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def read_window_counts(spark: SparkSession, out_path: str, key: str = "event_key") -> DataFrame:
-    """On-time rows per key and window, summed over the micro-batches."""
-    counts = spark.read.parquet(f"{out_path}/counts")
-    return (counts.groupBy(key, "window_start", "window_end")
-            .agg(F.sum("row_count").alias("row_count")))
+def read_firings(spark: SparkSession, out_path: str) -> DataFrame:
+    """Every firing written by :func:`lateness_update_stream`."""
+    return spark.read.schema(f"{WINDOW_COUNTS}, label string").parquet(f"{out_path}/firings")
+
+
+def topic_relay_stream(records: DataFrame, source: str, target: str, write: Callable[[DataFrame, int], None],
+                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Copy the records of one topic to another, each once, from where the checkpoint left off.
+
+    ``write(batch, batch_id)`` delivers a batch of ``topic, record_key,
+    record_value`` rows, to a bus (``sources.topics.write_to_topic``) or a folder
+    (:func:`folder_writer`); an interrupted batch is delivered again. To tell
+    redeliveries at any distance, the state keeps the position of every record.
+    """
+    relayed = relay_records(records, source, target)
+    use_rocksdb_state(records.sparkSession)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    return start_query(relayed.writeStream.foreachBatch(write), checkpoint, trigger)

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
@@ -11,7 +12,7 @@ from eventlens.operators.windows import apply_per_window
 from eventlens.plans import lateness, sensors
 from eventlens.sources.lines import keyed_events, read_keyed_line_stream
 from eventlens.sources.tables import literal_table, read_table
-from eventlens.streaming import jobs
+from eventlens.streaming import jobs, sequences
 
 
 def _parts(df, folder, n=3, order="line_id"):
@@ -75,19 +76,54 @@ def test_apply_per_window_sees_whole_windows(spark, small):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
 
 
-@pytest.mark.parametrize("scale", ["small", "odd"])
-def test_late_window_stream_equals_the_replay(spark, request, scale):
-    data = request.getfixturevalue(scale)
-    folder = tempfile.mkdtemp(prefix="late-window-stream-")
-    _parts(keyed_events(spark, data), f"{folder}/in")
+def _keyed_stream(spark, data, folder):
+    """The keyed events as a stream of three files, closed by an event an hour later."""
+    events = keyed_events(spark, data)
+    last = events.agg((F.max("line_id") + 1).alias("line_id"), F.lit("keyed_a").alias("feed"), F.lit("end").alias("event_key"),
+                      (F.max("ts") + F.expr("INTERVAL 1 HOUR")).alias("ts"))
+    _parts(events.unionByName(last), f"{folder}/in")
     schema = "line_id long, feed string, event_key string, ts timestamp"
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/in/*")
-    jobs.late_window_stream(stream, f"{folder}/out", f"{folder}/ck").awaitTermination()
-    replay = lateness.late_window_routing(spark, data)
-    want_counts = sorted(tuple(r) for r in replay.where("route = 'count'")
-                         .select("event_key", "window_start", "window_end", "row_count").collect())
-    got_counts = sorted(tuple(r) for r in jobs.read_window_counts(spark, f"{folder}/out").collect())
-    assert got_counts == want_counts
-    want_late = sorted(r.line_id for r in replay.where("route = 'late'").collect())
-    got_late = sorted(r.line_id for r in spark.read.parquet(f"{folder}/out/late").collect())
-    assert got_late == want_late
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/in/*")
+
+
+def test_late_window_stream_writes_each_window_once(spark, odd, tmp_path):
+    jobs.late_window_stream(_keyed_stream(spark, odd, tmp_path), f"{tmp_path}/out", f"{tmp_path}/ck").awaitTermination()
+    want = lateness.late_window_routing(spark, odd)
+    got = jobs.read_window_routes(spark, f"{tmp_path}/out").select(*want.columns)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+@pytest.mark.parametrize("delay", ["3 seconds", "5 seconds"])
+def test_lateness_updates_stream_equals_the_replay(spark, odd, tmp_path, delay):
+    (jobs.lateness_update_stream(_keyed_stream(spark, odd, tmp_path), f"{tmp_path}/out", f"{tmp_path}/ck", delay=delay)
+     .awaitTermination())
+    want = lateness.allowed_lateness_updates(spark, odd, delay=delay)
+    got = jobs.read_firings(spark, f"{tmp_path}/out").select(*want.columns)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_reconcile_stream_handles_disorder_restarts_and_large_ids(spark, tmp_path):
+    big = 2**60 + 5
+    at = datetime(2024, 1, 1)
+
+    def arrive(part, shop, provider):
+        for table, rows in (("order_events", [(i, o, "pay", t) for i, o, t in shop]),
+                            ("payments", [(i, o, None, t) for i, o, t in provider])):
+            table_rows = [(r[0], r[1], r[2], at + timedelta(seconds=r[3])) for r in rows]
+            schema = {"order_events": "event_id long, order_id string, event_type string, ts timestamp",
+                      "payments": "pay_id long, order_id string, channel string, ts timestamp"}[table]
+            spark.createDataFrame(table_rows, schema).write.parquet(f"{tmp_path}/{table}/{part}")
+        streams = [jobs.read_table_stream(spark, f"{tmp_path}/{t}/*", t) for t in ("order_events", "payments")]
+        sequences.reconcile_stream(*streams, f"{tmp_path}/out", f"{tmp_path}/ck", state_partitions=2, shards=2).awaitTermination()
+
+    arrive("first", [(big, "a", 9), (2, "b", 0)], [(4, "b", 20)])
+    arrive("second", [(3, "a", 1), (9, "end", 90000)], [(big + 1, "a", 10), (9, "end", 90000)])
+    got = spark.read.parquet(f"{tmp_path}/out").select("order_id", "order_event_id", "pay_id", "status").collect()
+    assert {tuple(r) for r in got} == {("a", big, big + 1, "matched"), ("a", 3, None, "unmatched_order"),
+                                       ("b", 2, None, "unmatched_order"), ("b", None, 4, "unmatched_payment")}
+    assert len(got) == 4
+
+
+def test_relay_refuses_its_own_topic(spark):
+    with pytest.raises(ValueError):
+        jobs.topic_relay_stream(None, "behavior", "behavior", None, "unused")
