@@ -30,11 +30,13 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 from pyspark.sql.types import StructType
 
+import eventlens
 from eventlens.operators.windows import to_micros
 from eventlens.session import ship_package, use_rocksdb_state
 
@@ -120,5 +122,10 @@ def ordered_process(rows: DataFrame, key: str, order: list[str], make_handler: C
         F.pmod(F.xxhash64(key), F.lit(shards)).alias("shard"), end_ms.cast("long").alias("end_ms"),
         F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("row"))
     outputs = StructType.fromDDL(output_schema).names
-    return packed.groupBy("shard").transformWithStateInPandas(
-        OrderedProcess(make_handler, key, order, outputs, stretch_ms), output_schema, "Append", "EventTime")
+    # The process that plans the state has no files added to the session, so the code travels with it.
+    cloudpickle.register_pickle_by_value(eventlens)
+    try:
+        return packed.groupBy("shard").transformWithStateInPandas(
+            OrderedProcess(make_handler, key, order, outputs, stretch_ms), output_schema, "Append", "EventTime")
+    finally:
+        cloudpickle.unregister_pickle_by_value(eventlens)
