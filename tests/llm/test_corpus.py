@@ -111,3 +111,17 @@ def test_pipeline_stages_keep_columns_and_clean_text(spark, small):
 def test_pipeline_stages_take_odd_and_empty_tables(spark, small, odd_documents, stage):
     stage(spark, odd_documents, small).collect()
     assert stage(spark, odd_documents.limit(0), small).count() == 0
+
+
+def test_pipeline_stages_tell_rows_without_an_id_apart(spark, small, documents):
+    """Made-up texts: without an id or with a shared one, each row is judged by itself."""
+    item = spark.read.parquet(f"{small}/benchmark.parquet").where("length(text) > 200").first().text
+    texts = [" ".join(f"{word}{i * j}" for j in range(1, 60)) for i, word in enumerate(["oak", "elm", "ash", "fir"], 1)]
+    docs = documents(*[(None, t, "en", "a") for t in texts[:2]], *[(7, t, "en", "a") for t in texts[2:]],
+                     (None, texts[0], "en", "a"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, small).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    leaked = docs.union(documents((None, item, "en", "a"), (7, f"{item} {texts[0]}", "en", "a")))
+    assert corpus_pipeline.drop_benchmark_leaks(spark, leaked, small).count() == 5
+    judged = corpus_pipeline.keep_good_text(spark, docs.union(documents((None, "", "en", "a"), (7, None, "en", "a"))), small)
+    assert all(r.text for r in judged.collect())
