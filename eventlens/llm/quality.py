@@ -2,7 +2,8 @@
 
 The model is an interpolated, modified Kneser-Ney model over characters,
 counted on trusted documents. A document whose perplexity exceeds what nearly
-all trusted documents of its language stay below is rejected.
+all trusted documents of its language stay below is rejected; a language with
+few of those is judged by all of its documents.
 
 Counts and probabilities are tables sharded by n-gram, never gathered in one
 place. Documents are dealt into blocks of a few megabytes. Each block sends the
@@ -26,6 +27,7 @@ from eventlens.session import ship_package
 from eventlens.sources.tables import read_table
 
 ORDER = 5
+FEWEST = 20
 BLOCK_BYTES = 12_000_000
 CHARS_AT_ONCE = 1 << 20
 START = "\x02"
@@ -196,9 +198,17 @@ def assess(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, slack:
 
     ``trusted`` names the ids of documents known to be good. Four fifths of them
     are learned from. The threshold is the ``quantile`` of the perplexities of
-    the rest in the language (in all, for a language without any), times ``slack``. Null and empty texts have no
-    perplexity and are rejected. Without trusted documents all others are
-    accepted. A null language is a group of its own.
+    the rest in the language, times ``slack``.
+
+    Fewer than ``FEWEST`` of the rest say little about what is usual in their
+    language, and the model may not know its letters. Such a language is judged
+    by all of its own documents: only those far outside the others are rejected,
+    whose log-perplexity is over the upper quartile by more than three times the
+    distance between the quartiles. With fewer than ``FEWEST`` documents in all,
+    it has no threshold and they are accepted.
+
+    Null and empty texts have no perplexity and are rejected. Without trusted
+    documents all others are accepted. A null language is a group of its own.
     """
     ship_package(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -210,13 +220,15 @@ def assess(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, slack:
     release(grams)
     found = stored(perplexities(placed, scored, order), "perplexities")
     release(scored)
-    known = found.join(ids.where("kept"), "doc_id", "left_semi")
-    limit = F.percentile_approx("perplexity", quantile, 10000) * slack
-    overall = known.agg(limit).first()[0]
-    limits = known.groupBy(F.coalesce("lang", F.lit("(none)")).alias("group")).agg(limit.alias("threshold"))
+    held_out = ids.where("kept").select("doc_id", F.lit(True).alias("held_out"))
+    good = F.when(F.col("held_out"), F.col("perplexity"))
+    low, high = (F.percentile_approx("perplexity", q, 10000) for q in (0.25, 0.75))
+    limit = (F.when(F.count(good) >= FEWEST, F.percentile_approx(good, quantile, 10000))
+             .when(F.count("perplexity") >= FEWEST, high * F.pow(high / low, F.lit(3.0))))
+    limits = (found.join(held_out, "doc_id", "left").groupBy(F.coalesce("lang", F.lit("(none)")).alias("group"))
+              .agg((limit * slack).alias("threshold")))
     return (found.join(limits, F.coalesce(found.lang, F.lit("(none)")) == limits.group, "left")
-            .select("doc_id", "lang", "perplexity",
-                    F.coalesce("threshold", F.lit(overall).cast("double")).alias("threshold"))
+            .select("doc_id", "lang", "perplexity", "threshold")
             .withColumn("accepted", F.col("perplexity").isNotNull()
                         & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))))
 

@@ -94,3 +94,17 @@ def test_fingerprints_of_odd_rows(odd_documents):
     band = imatch.lexicon(odd_documents)
     assert imatch.compare_edits(odd_documents, band).count() == 8
     assert imatch.compare_edits(odd_documents.limit(0), imatch.lexicon(odd_documents.limit(0))).count() == 0
+
+
+def test_languages_with_few_trusted_documents_keep_clean_text(documents):
+    """Made-up sentences: only the English ones, and two of the Italian ones, are marked as good."""
+    rng = np.random.default_rng(3)
+    words = {"en": "the house stands near a river and we walk there every day with our old dog",
+             "ru": "дом стоит у реки и мы ходим туда каждый день с нашей старой собакой",
+             "it": "la casa si trova vicino al fiume e ogni giorno andiamo con il nostro cane"}
+    rows = [(i, " ".join(rng.choice(words[lang].split(), 40)), lang, "a")
+            for i, lang in enumerate(["en"] * 200 + ["ru"] * 40 + ["it"] * 40)]
+    docs = documents(*rows)
+    found = quality.assess(docs, docs.where("doc_id < 200 or doc_id >= 278").select("doc_id")).toPandas()
+    assert found[found.lang != "en"].accepted.all()
+    assert found[found.lang == "en"].accepted.mean() > 0.95
