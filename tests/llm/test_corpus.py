@@ -81,6 +81,23 @@ def test_licences_and_inheritance(spark):
     assert licences.scan_licences(spark.createDataFrame([], "path string, text string")).count() == 0
 
 
+def test_full_texts_tags_and_variants_name_the_right_licence(spark):
+    """The holders and projects are made up."""
+    full = licences.full_texts()
+    texts = {"MIT": full["MIT"].replace("<year> <copyright holders>", "2021 Jane Doe"), "BSD-3-Clause": full["BSD-3-Clause"],
+             "GPL-2.0": full["GPL-2.0"], "GPL-3.0": "Some project\n\n" + full["GPL-3.0"],
+             "AGPL-3.0": full["GPL-3.0"].replace("GENERAL PUBLIC", "AFFERO GENERAL PUBLIC", 1).replace("29 June", "19 November")}
+    lines = {"MIT": "// SPDX-License-Identifier: MIT", "MIT OR Apache-2.0": "# SPDX-License-Identifier: MIT OR Apache-2.0",
+             "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+             "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+             "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
+             "LGPL-2.1": "# it under the terms of the GNU Lesser General Public License as published by\n# the Free Software "
+                         "Foundation; either version 2.1 of the License, or\n# (at your option) any later version.\n#\n# It is"}
+    files = [(f"{name}/LICENSE", text) for name, text in texts.items()] + [(f"{name}/a.c", text) for name, text in lines.items()]
+    found = licences.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: r.licence for r in found} == {path: path.rpartition("/")[0] for path, _ in files}
+
+
 @pytest.mark.parametrize("page, text", [
     ("<p>One<p>Two <b>bold</b> &amp; more", "One\n\nTwo bold & more"),
     ("<head><title>t</title></head><body>a<script>var x='</p>'</script><div hidden>b</div><i style='display:none'>c</i>d", "ad"),
