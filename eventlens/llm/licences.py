@@ -202,8 +202,13 @@ def own_licences(files: DataFrame, notices: dict[str, str], similarity: float) -
     return files.select("path", scan("text", named).alias("found")).select("path", "found.*")
 
 
-def folder_of(path: str) -> Column:
-    return F.regexp_replace(path, r"/?[^/]*$", "")
+def folder_parts(path: str) -> Column:
+    """The folders that lead to a file, from the root on: ``/`` or a URI's
+    scheme or, for relative paths, an empty part. Repeated slashes and ``.``
+    count for nothing."""
+    root = F.regexp_extract(path, r"^([A-Za-z][A-Za-z0-9+.-]*:/|/)?", 0)
+    folders = F.split(F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:/|[^/]*$", ""), "/")
+    return F.concat(F.array(root), F.filter(folders, lambda p: ~p.isin("", ".")))
 
 
 def scan_licences(files: DataFrame, notices: dict[str, str] | None = None, similarity: float = 0.75) -> DataFrame:
@@ -219,17 +224,16 @@ def scan_licences(files: DataFrame, notices: dict[str, str] | None = None, simil
     """
     own = stored(own_licences(files, notices or NOTICES, similarity), "licences")
     stated = (own.where(F.col("licence").isNotNull() & F.col("path").rlike(LICENCE_FILE))
-              .groupBy(folder_of("path").alias("above"))
+              .groupBy(folder_parts("path").alias("above"))
               .agg(F.max_by(F.struct("licence", "similarity", F.col("path").alias("licence_from")),
                             F.struct("similarity", "path")).alias("stated")))
-    folders = own.where("licence is null and path is not null").select(folder_of("path").alias("folder")).distinct()
-    parts = F.filter(F.split("folder", "/"), lambda p: p != "")
-    above = folders.withColumn("parts", parts).select("folder", F.explode(
-        F.expr("transform(sequence(0, size(parts)), n -> struct(n as depth, array_join(slice(parts, 1, n), '/') as above))")
+    folders = own.where("licence is null and path is not null").select(folder_parts("path").alias("folder")).distinct()
+    above = folders.select("folder", F.explode(
+        F.expr("transform(sequence(1, size(folder)), n -> struct(n as depth, slice(folder, 1, n) as above))")
     ).alias("at")).select("folder", "at.*")
     nearest = (above.join(stated, "above").groupBy("folder")
                .agg(F.max_by("stated", "depth").alias("inherited")))
-    return (own.withColumn("folder", F.when(F.col("licence").isNull(), folder_of("path")))
+    return (own.withColumn("folder", F.when(F.col("licence").isNull(), folder_parts("path")))
             .join(nearest, "folder", "left")
             .select("path", F.coalesce("licence", "inherited.licence").alias("licence"),
                     F.when(F.col("licence").isNotNull(), F.col("similarity"))

@@ -98,6 +98,17 @@ def test_full_texts_tags_and_variants_name_the_right_licence(spark):
     assert {r.path: r.licence for r in found} == {path: path.rpartition("/")[0] for path, _ in files}
 
 
+def test_licences_are_inherited_below_absolute_paths_and_uris(spark):
+    mit, gpl = licences.NOTICES["MIT"], licences.NOTICES["GPL-3.0"]
+    files = [("/srv/repo/LICENSE", mit), ("/srv/repo//src/a.py", ""), ("srv/repo/b.py", ""), ("s3://b/x/LICENSE", gpl),
+             ("s3://b/x/y/c.py", ""), ("s3://other/x/d.py", ""), ("file:///LICENSE", mit), ("file:///e/f.py", ""),
+             ("LICENSE", gpl), ("./g.py", ""), ("/h.py", "")]
+    found = {r.path: r.licence_from for r in
+             licences.scan_licences(spark.createDataFrame(files, "path string, text string")).collect() if r.path != r.licence_from}
+    assert found == {"/srv/repo//src/a.py": "/srv/repo/LICENSE", "srv/repo/b.py": "LICENSE", "s3://b/x/y/c.py": "s3://b/x/LICENSE",
+                     "s3://other/x/d.py": None, "file:///e/f.py": "file:///LICENSE", "./g.py": "LICENSE", "/h.py": None}
+
+
 @pytest.mark.parametrize("page, text", [
     ("<p>One<p>Two <b>bold</b> &amp; more", "One\n\nTwo bold & more"),
     ("<head><title>t</title></head><body>a<script>var x='</p>'</script><div hidden>b</div><i style='display:none'>c</i>d", "ad"),
