@@ -11,8 +11,9 @@ through its own random projection and shifted by a random offset, rarely all do.
    true neighbours are found by comparing them with all rows, and the window is
    the number of blocks that reaches ``recall`` of those on one curve or another.
    Data without structure gets wide windows, clustered data narrow ones.
-3. Every query visits the blocks in its window on each curve; each visit gives
-   the block's best, and these are merged and ranked.
+3. Every query visits the blocks in its window on each curve. Neighbouring blocks
+   share a task, which merges what a query finds in them; the rest is merged and
+   ranked by query.
 
 A largest inner product is a smallest distance once a coordinate is added that
 brings every candidate to the same length (and is zero for queries).
@@ -40,6 +41,7 @@ CURVES = 4
 AXES, BITS = 8, 7
 BLOCK_ROWS = 4096
 SAMPLE = 256
+HELD_PAIRS = 2_000_000
 FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -112,8 +114,37 @@ def best_of(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids
         yield some_ids[row], ids[near[row, column]], scores[row, column]
 
 
-def pairs(found: tuple) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "vec_id", "score"])
+def merged(found: Iterator[tuple], most: int) -> Iterator[pa.RecordBatch]:
+    """What a task has found, down to the best of each query before it is sent on.
+    A task that meets very many queries sends in between."""
+    held, size = [], 0
+
+    def best() -> tuple:
+        query_ids, ids, scores = map(np.concatenate, zip(*held))
+        order = np.lexsort((ids, -scores, query_ids))
+        query_ids, ids, scores = query_ids[order], ids[order], scores[order]
+        again = (query_ids[1:] == query_ids[:-1]) & (ids[1:] == ids[:-1]) & (scores[1:] == scores[:-1])
+        new = np.concatenate([[True], ~again])
+        query_ids, ids, scores = query_ids[new], ids[new], scores[new]
+        begins = np.flatnonzero(np.concatenate([[True], query_ids[1:] != query_ids[:-1]]))
+        rank = np.arange(len(ids)) - np.repeat(begins, np.diff([*begins, len(ids)]))
+        return query_ids[rank < most], ids[rank < most], scores[rank < most]
+
+    def batch(columns: tuple) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["query_id", "vec_id", "score"])
+
+    for part in found:
+        if len(part[0]):
+            held.append(part)
+            size += len(part[0])
+        if size > HELD_PAIRS:
+            held = [best()]
+            size = len(held[0][0])
+            if size > HELD_PAIRS // 2:
+                yield batch(held.pop())
+                size = 0
+    if held:
+        yield batch(best())
 
 
 def nearest(found: DataFrame, most: int) -> DataFrame:
@@ -124,12 +155,12 @@ def nearest(found: DataFrame, most: int) -> DataFrame:
 
 def true_neighbours(vectors: DataFrame, sample: np.ndarray, sample_ids: np.ndarray, most: int) -> DataFrame:
     """The nearest of all rows for a few queries, which every task holds."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             if batch.num_rows:
                 block = matrix(batch.column("embedding"), sample.shape[1])
-                yield from map(pairs, best_of(sample, sample_ids, block, batch.column("vec_id").to_numpy(), most))
-    return nearest(vectors.mapInArrow(compare, FOUND), most)
+                yield from best_of(sample, sample_ids, block, batch.column("vec_id").to_numpy(), most)
+    return nearest(vectors.mapInArrow(lambda batches: merged(compare(batches), most), FOUND), most)
 
 
 def sorted_along(vectors: DataFrame, queries: DataFrame, curves: Curves, size: int) -> DataFrame:
@@ -202,9 +233,9 @@ def search(embeddings: DataFrame, queries: DataFrame, most: int = 20, recall: fl
 
     visits = F.when(F.col("is_query"), F.sequence(F.col("block") - window, F.col("block") + window)).otherwise(F.array("block"))
     meeting = (ordered.select("curve", F.explode(visits).alias("block"), "is_query", "vec_id", "embedding")
-               .repartition("curve", "block").sortWithinPartitions("curve", "block", "is_query"))
+               .repartitionByRange("curve", "block").sortWithinPartitions("curve", "block", "is_query"))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """A block's vectors come first and are held; its queries pass by."""
         at, held, ids, ready = None, [], [], None
         for batch in batches:
@@ -221,9 +252,10 @@ def search(embeddings: DataFrame, queries: DataFrame, most: int = 20, recall: fl
                     ids.append(row_ids[a:b])
                 elif held:
                     ready = ready or (np.concatenate(held), np.concatenate(ids))
-                    yield from map(pairs, best_of(rows[a:b], row_ids[a:b], *ready, most))
+                    yield from best_of(rows[a:b], row_ids[a:b], *ready, most)
 
-    return nearest(meeting.mapInArrow(compare, FOUND), most).select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+    found = meeting.mapInArrow(lambda batches: merged(compare(batches), most), FOUND)
+    return nearest(found, most).select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
