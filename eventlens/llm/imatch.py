@@ -103,14 +103,17 @@ def beside_next(docs: DataFrame) -> DataFrame:
 
     Each stretch ends with a borrowed copy of the document that follows it (the
     last with the first), so every document has its successor in its own task.
+    Null ids come first.
     """
     n = partitions_for(docs.sparkSession)
     placed = docs.select(order_buckets(docs, ["doc_id"], 4 * n).cast("int").alias("stretch"), "doc_id", "text")
-    firsts = sorted(placed.groupBy("stretch").agg(F.min("doc_id").alias("first")).collect())
-    lent = [(b.first, a.stretch) for a, b in zip(firsts, firsts[1:] + firsts[:1]) if b.first is not None]
+    place = F.struct("doc_id", F.xxhash64("text").alias("hash"))
+    firsts = sorted(placed.groupBy("stretch").agg(F.min(place).alias("first")).collect(), key=lambda r: r.stretch)
+    lent = [(*b.first, a.stretch) for a, b in zip(firsts, firsts[1:] + firsts[:1])]
     kind = dict(docs.dtypes)["doc_id"]
-    lent = F.broadcast(docs.sparkSession.createDataFrame(lent, f"doc_id {kind}, stretch int"))
-    borrowed = docs.join(lent, "doc_id").select("stretch", "doc_id", "text", F.lit(True).alias("borrowed"))
+    lent = F.broadcast(docs.sparkSession.createDataFrame(lent, f"first_id {kind}, hash bigint, to bigint"))
+    borrowed = (docs.join(lent, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("hash")))
+                .select(F.col("to").cast("int").alias("stretch"), "doc_id", "text", F.lit(True).alias("borrowed")))
     both = placed.withColumn("borrowed", F.lit(False)).unionByName(borrowed)
     return both.repartition(n, "stretch").sortWithinPartitions("stretch", "borrowed", "doc_id", F.xxhash64("text"))
 

@@ -90,6 +90,14 @@ def test_edited_texts_follow_id_order(documents):
     assert {r.doc_id: r.edited_sha256 for r in rows} == {k: hashlib.sha256(v.encode()).hexdigest() for k, v in want.items()}
 
 
+def test_null_ids_come_before_the_others(documents):
+    rows = imatch.compare_edits(documents((2, "bbbb", "", ""), (None, "nnnn", "", ""), (1, "aaaa", "", "")),
+                                np.zeros(0, np.uint64)).collect()
+    import hashlib
+    want = {None: "nnna", 1: "aaab", 2: "bbbn"}
+    assert {r.doc_id: r.edited_sha256 for r in rows} == {k: hashlib.sha256(v.encode()).hexdigest() for k, v in want.items()}
+
+
 def test_fingerprints_of_odd_rows(odd_documents):
     band = imatch.lexicon(odd_documents)
     assert imatch.compare_edits(odd_documents, band).count() == 8
