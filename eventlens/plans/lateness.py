@@ -45,18 +45,23 @@ def late_data_report(spark: SparkSession, folder: str, delay="5 seconds") -> Dat
     return out
 
 
+def merged_watermark(events: DataFrame, feeds: tuple[str, str], delay, before: dict[str, int] | None = None) -> DataFrame:
+    """Add the ``watermark`` before each event of two merged feeds, in order of
+    ``line_id``: the lower of the feeds' own marks, null until both have
+    delivered a row. ``before`` holds marks from earlier rows, in microseconds."""
+    scanned = prefix_scan(events, [], ["line_id"], [
+        (f"_high_{i}", "max", F.when(F.col("feed") == feed, F.col("ts"))) for i, feed in enumerate(feeds)], inclusive=False)
+    highs = [F.greatest(f"_high_{i}", F.timestamp_micros(F.lit((before or {}).get(feed)).cast("long"))) for i, feed in enumerate(feeds)]
+    wm = F.when(highs[0].isNotNull() & highs[1].isNotNull(), F.least(*(watermark_of(high, delay) for high in highs)))
+    return scanned.select(*events.columns, wm.alias("watermark"))
+
+
 def union_watermark(spark: SparkSession, folder: str, feeds=("keyed_a", "keyed_b"),
                     delay="0 seconds") -> DataFrame:
     """The watermark of two merged feeds: the lower of the two feeds' own marks,
     null until both have delivered a row."""
     events = keyed_line_source(spark, folder).where(F.col("feed").isin(list(feeds)))
-    a, b = feeds
-    scanned = prefix_scan(events, [], ["line_id"], [
-        ("_high_a", "max", F.when(F.col("feed") == a, F.col("ts"))),
-        ("_high_b", "max", F.when(F.col("feed") == b, F.col("ts")))], inclusive=False)
-    wm = F.when(F.col("_high_a").isNotNull() & F.col("_high_b").isNotNull(),
-                F.least(watermark_of("_high_a", delay), watermark_of("_high_b", delay)))
-    return scanned.select("line_id", "feed", "event_key", "ts", wm.alias("watermark"))
+    return merged_watermark(events, feeds, delay).select("line_id", "feed", "event_key", "ts", "watermark")
 
 
 def _keyed_with_watermark(spark, folder, delay, feed="keyed_a", size=WINDOW) -> DataFrame:

@@ -17,15 +17,18 @@ parameter (six hours for the click log, whose rows can arrive that late).
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.text import split_words
+from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import prefix_scan
 from eventlens.operators.watermark import row_late, watermark_of, window_closed
-from eventlens.operators.windows import add_time, floor_to
+from eventlens.operators.windows import add_time, floor_to, sliding_aggregate, to_micros
+from eventlens.plans.lateness import merged_watermark
 from eventlens.plans.sequences import order_status
 from eventlens.session import use_rocksdb_state
 from eventlens.sources.clicklog import TYPED_COLUMNS, parse_click_line
@@ -70,35 +73,96 @@ def checkpointed_copy(stream: DataFrame, out_path: str, checkpoint: str,
     return start_query(stream.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, out_path)
 
 
+class Progress(NamedTuple):
+    """A micro-batch's effect: the watermark before and after it in microseconds,
+    the spans it touched, and all spans in use."""
+
+    batch_id: int
+    before: int | None
+    after: int | None
+    touched: list[int]
+    spans: list[int]
+
+
+class PaneStore:
+    """Views per item and pane (one slide of a sliding window), as counted so far.
+
+    Every micro-batch adds its own counts, in one folder per span of a window's
+    length. Windows are added up from the panes they hold, so a row is counted
+    once, not once per window, and only the spans in question are read. Besides
+    the panes, each batch stores the latest time seen and the spans in use.
+    Replaying a batch overwrites what it wrote.
+    """
+
+    def __init__(self, out_path: str, size: str, slide: str, delay: str):
+        self.panes, self.marks = f"{out_path}/panes", f"{out_path}/marks"
+        self.size, self.slide, self.delay = size, slide, to_micros(delay)
+
+    def add(self, clicks: DataFrame, batch_id: int) -> Progress:
+        """Count a micro-batch."""
+        spark, length = clicks.sparkSession, to_micros(self.size)
+        pane = floor_to(F.timestamp_seconds("ts"), self.slide)
+        counts = (clicks.where(F.col("behavior") == "pv").groupBy(pane.alias("pane"), "item_id")
+                  .agg(F.count(F.lit(1)).alias("views"), F.max("ts").alias("latest"))
+                  .withColumn("span", F.unix_micros(floor_to("pane", self.size))).persist())
+        (counts.select("pane", "item_id", "views", "span", F.lit(batch_id).alias("batch_id"))
+         .write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("span", "batch_id").parquet(self.panes))
+        found = counts.agg(F.max("latest").alias("latest"), F.collect_set("span").alias("spans")).first()
+        counts.unpersist()
+        old = spark.read.parquet(f"{self.marks}/batch_id={batch_id - 1}").first() if batch_id else None
+        before = old and old.high
+        high = max((us for us in (before, found.latest and found.latest * 1_000_000) if us is not None), default=None)
+        # Windows that end later than the watermark reach back one length.
+        spans = sorted({*found.spans, *(s for s in (old.spans if old else []) if s + 2 * length > before - self.delay)})
+        (spark.createDataFrame([(high, spans)], "high long, spans array<long>")
+         .write.mode("overwrite").parquet(f"{self.marks}/batch_id={batch_id}"))
+        watermarks = (None if us is None else us - self.delay for us in (before, high))
+        return Progress(batch_id, *watermarks, found.spans, spans)
+
+    def windows(self, spark: SparkSession, progress: Progress, spans: list[int]) -> DataFrame:
+        """``window_end, item_id, view_count`` of every window that overlaps the given spans."""
+        length = to_micros(self.size)
+        wanted = [s for s in progress.spans if {s - length, s, s + length} & {*spans}]
+        if not wanted:
+            return spark.createDataFrame([], "window_end timestamp, item_id long, view_count long")
+        panes = (spark.read.schema("pane timestamp, item_id long, views long, span long, batch_id int")
+                 .option("basePath", self.panes).parquet(*[f"{self.panes}/span={s}" for s in wanted])
+                 .where(F.col("batch_id") <= progress.batch_id))
+        counts = sliding_aggregate(panes, ["item_id"], "pane", self.size, self.slide, [("view_count", "sum", "views")])
+        first, last = (F.unix_micros(floor_to(c, self.size)) for c in
+                       ("window_start", F.col("window_end") - F.expr("INTERVAL 1 MICROSECOND")))
+        return counts.where(first.isin(spans) | last.isin(spans)).select("window_end", "item_id", "view_count")
+
+
 def hot_items_stream(clicks: DataFrame, out_path: str, checkpoint: str, n: int = 3,
                      delay: str = "6 hours", size: str = "1 hour", slide: str = "5 minutes",
-                     available_now: bool = True, state_partitions: int | None = None,
-                     salts: int = 16) -> StreamingQuery:
-    """Append each closed sliding window's top ``n`` items, once.
-
-    Counts per (item, window) are kept in state until the watermark passes the
-    window. The closed windows' counts are then ranked in two steps, so no
-    step gathers a whole window's items in one place: the ``n`` best per
-    window and item-hash salt, then the ``n`` best of those at most
-    ``salts * n`` candidates per window, by (count descending, item).
+                     available_now: bool = True) -> StreamingQuery:
+    """Write each closed sliding window's top ``n`` items, once; read them with
+    :func:`read_hot_items`.
+
+    A window has closed when the watermark, ``delay`` behind the latest event
+    so far, has reached its end. Each micro-batch ranks the windows it closes
+    from their panes (see :class:`PaneStore`).
     """
-    use_rocksdb_state(clicks.sparkSession)
-    pv = (clicks.where(F.col("behavior") == "pv")
-          .select("item_id", F.timestamp_seconds("ts").alias("event_time"))
-          .withWatermark("event_time", delay))
-    counts = pv.groupBy(F.window("event_time", size, slide).alias("window"), "item_id").count()
-    candidate = F.struct((-F.col("count")).alias("neg_count"), "item_id")
-    per_salt = (counts.withColumn("salt", F.pmod(F.xxhash64("item_id"), F.lit(salts)))
-                .groupBy("window", "salt")
-                .agg(F.slice(F.array_sort(F.collect_list(candidate)), 1, n).alias("top")))
-    ranked = per_salt.groupBy("window").agg(
-        F.slice(F.array_sort(F.flatten(F.collect_list("top"))), 1, n).alias("top"))
-    rows = ranked.select(F.col("window.end").alias("window_end"), F.posexplode("top").alias("pos", "t")).select(
-        "window_end", (F.col("pos") + 1).alias("rank_no"), F.col("t.item_id").alias("item_id"),
-        (-F.col("t.neg_count")).alias("view_count"))
+    store = PaneStore(out_path, size, slide, delay)
+    save = folder_writer(f"{out_path}/ranking", ["window_end", "rank_no", "item_id", "view_count"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        progress, length, end = store.add(batch, batch_id), to_micros(size), F.unix_micros("window_end")
+        before, after = progress.before, progress.after
+        closing = [s for s in progress.spans if s <= after and (before is None or s + 2 * length > before)]
+        counts = store.windows(batch.sparkSession, progress, closing).where(end <= F.lit(after))
+        counts = counts if before is None else counts.where(end > F.lit(before))
+        save(top_n(counts, ["window_end"], [F.desc("view_count"), F.asc("item_id")], n), batch_id)
+
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    return start_query(rows.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, out_path,
-                  state_partitions)
+    return start_query(clicks.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def read_hot_items(spark: SparkSession, out_path: str) -> DataFrame:
+    """The rankings written by :func:`hot_items_stream`."""
+    return (spark.read.schema("window_end timestamp, rank_no int, item_id bigint, view_count bigint")
+            .parquet(f"{out_path}/ranking"))
 
 
 def unique_visitors_stream(clicks: DataFrame, out_path: str, checkpoint: str, delay: str = "6 hours",
@@ -265,6 +329,36 @@ def late_row_stream(events: DataFrame, out_path: str, checkpoint: str, arrival:
     return start_query(events.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
+def union_watermark_stream(events: DataFrame, out_path: str, checkpoint: str, feeds: tuple[str, str] = ("keyed_a", "keyed_b"),
+                           delay: str = "0 seconds", available_now: bool = True) -> StreamingQuery:
+    """Write every event of two merged feeds with the watermark before it: the
+    lower of the feeds' own, null until both have delivered.
+
+    ``events`` arrive in order of ``line_id``. Each micro-batch reads the high
+    mark of each feed that its predecessor stored and stores its own.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, batch = batch.sparkSession, batch.persist()
+        marks, schema = f"{out_path}/marks", "feed string, high timestamp"
+        before = spark.read.schema(schema).parquet(f"{marks}/batch_id={batch_id - 1}") if batch_id else spark.createDataFrame([], schema)
+        high = {r.feed: r.us for r in before.select("feed", F.unix_micros("high").alias("us")).collect()}
+        (before.unionByName(batch.where(F.col("feed").isin(*feeds)).select("feed", F.col("ts").alias("high")))
+         .groupBy("feed").agg(F.max("high").alias("high"))
+         .write.mode("overwrite").parquet(f"{marks}/batch_id={batch_id}"))
+        save(merged_watermark(batch, feeds, delay, high), batch_id)
+        batch.unpersist()
+
+    save = folder_writer(f"{out_path}/rows", ["line_id", "feed", "event_key", "ts", "watermark"])
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    return start_query(events.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def read_marked(spark: SparkSession, out_path: str) -> DataFrame:
+    """The events written by :func:`union_watermark_stream`."""
+    return (spark.read.schema("line_id bigint, feed string, event_key string, ts timestamp, watermark timestamp")
+            .parquet(f"{out_path}/rows"))
+
+
 def read_routed(spark: SparkSession, out_path: str, route: str) -> DataFrame:
     """Rows of one route (``main`` or ``late``) written by :func:`late_row_stream`."""
     return spark.read.parquet(f"{out_path}/rows").where(F.col("route") == route).drop("route", "batch_id")
@@ -281,63 +375,52 @@ WHERE row_num <= {n}
 """
 
 
-RANKING_SNAPSHOT = "window_end timestamp, row_num int, item_id bigint, item_count bigint, batch_id int"
+RANKING = "window_end timestamp, row_num int, item_id bigint, item_count bigint"
+RANKED = ["window_end", "row_num", "item_id", "item_count"]
 
 
 def hot_items_changelog_stream(clicks: DataFrame, out_path: str, checkpoint: str, n: int = 3,
                                delay: str = "6 hours", size: str = "1 hour", slide: str = "5 minutes",
                                available_now: bool = True) -> StreamingQuery:
-    """Deliver the hot-items ranking as a changelog of withdraw and add messages.
-
-    Counts per (window, item) are kept in state and emitted in update mode.
-    Counts only grow, so a window's new top ``n`` lies within its previous top
-    ``n`` and the items the micro-batch updated: each batch ranks just those
-    candidates of the windows it touched (with SQL over a view), writes a
-    withdraw message for every ranking row that changed and an add message for
-    every new one, and stores the touched windows' new ranking. Batch folders
-    are overwritten on replay, so a restart repeats nothing.
+    """Deliver the hot-items ranking as a changelog of withdraw and add messages,
+    while its windows are still open.
+
+    Each micro-batch adds its counts to the panes (see :class:`PaneStore`), ranks
+    the windows it touched anew (with SQL over a view), withdraws the ranking rows
+    that changed and adds the new ones. It compares with the rankings that its
+    predecessor stored: ``n`` rows for every window that can still change. Batch
+    folders are overwritten on replay, so a restart repeats nothing.
     """
-    use_rocksdb_state(clicks.sparkSession)
-    pv = (clicks.where(F.col("behavior") == "pv")
-          .select("item_id", F.timestamp_seconds("ts").alias("event_time"))
-          .withWatermark("event_time", delay))
-    counts = pv.groupBy(F.window("event_time", size, slide).alias("window"), "item_id").count()
+    store = PaneStore(out_path, size, slide, delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updated = batch.select(F.col("window.end").alias("window_end"), "item_id",
-                               F.col("count").alias("item_count"))
-        touched = updated.select("window_end").distinct()
-        ranking_root = f"{out_path}/ranking"
-        old = None
-        if batch_id > 0:
-            # Every earlier batch wrote a (possibly empty) ranking folder.
-            snapshots = (spark.read.schema(RANKING_SNAPSHOT).parquet(ranking_root)
-                         .where(F.col("batch_id") < batch_id))
-            latest = snapshots.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
-            old = (snapshots.join(latest, ["window_end", "batch_id"]).join(touched, "window_end")
-                   .select("window_end", "row_num", "item_id", "item_count"))
-        candidates = updated if old is None else updated.unionByName(old.drop("row_num"))
-        candidates = candidates.groupBy("window_end", "item_id").agg(F.max("item_count").alias("item_count"))
+        progress = store.add(batch, batch_id)
+        old = (spark.read.schema(RANKING).parquet(f"{out_path}/ranking/batch_id={batch_id - 1}") if batch_id
+               else spark.createDataFrame([], RANKING))
         view = f"hot_item_candidates_{batch_id}"
-        candidates.createOrReplaceTempView(view)
-        new = spark.sql(CANDIDATE_RANKING_SQL.format(view=view, n=int(n)))
-        if old is None:
-            messages = new.withColumn("is_add", F.lit(True))
-        else:
-            messages = (old.exceptAll(new).withColumn("is_add", F.lit(False))
-                        .unionByName(new.exceptAll(old).withColumn("is_add", F.lit(True))))
-        messages.write.mode("overwrite").parquet(f"{out_path}/changelog/batch_id={batch_id}")
-        new.write.mode("overwrite").parquet(f"{ranking_root}/batch_id={batch_id}")
+        counts = store.windows(spark, progress, progress.touched).withColumnRenamed("view_count", "item_count")
+        counts.createOrReplaceTempView(view)
+        new = spark.sql(CANDIDATE_RANKING_SQL.format(view=view, n=int(n))).select(*RANKED).persist()
+        untouched = old.join(new.select("window_end").distinct(), "window_end", "left_anti").select(*RANKED)
+        can_change = F.unix_micros("window_end") > F.lit(progress.after).cast("long")
+        new.unionByName(untouched).where(can_change).write.mode("overwrite").parquet(f"{out_path}/ranking/batch_id={batch_id}")
+        gone, come = old.exceptAll(untouched).exceptAll(new), new.exceptAll(old)
+        messages = gone.withColumn("is_add", F.lit(False)).unionByName(come.withColumn("is_add", F.lit(True)))
+        # At most 2n messages for each open window, so one task can number them.
+        number = F.row_number().over(Window.orderBy("is_add", *RANKED)).cast("long")
+        (messages.select((F.lit(batch_id << 32).cast("long") + number).alias("message_no"), "is_add", *RANKED)
+         .write.mode("overwrite").parquet(f"{out_path}/changelog/batch_id={batch_id}"))
+        new.unpersist()
         spark.catalog.dropTempView(view)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    return start_query(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+    return start_query(clicks.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def read_changelog(spark: SparkSession, out_path: str) -> DataFrame:
-    """The messages written by :func:`hot_items_changelog_stream`, with their batch."""
-    return spark.read.parquet(f"{out_path}/changelog")
+    """The messages written by :func:`hot_items_changelog_stream`, numbered in order of delivery."""
+    return spark.read.schema(f"message_no bigint, is_add boolean, {RANKING}").parquet(f"{out_path}/changelog")
 
 
 def apply_ranking_changelog(messages: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ their stretch; then the stretch is sorted and handed to the keys' handlers. A
 batch reads and writes only the stretches its rows fall into, so a long
 watermark delay costs storage, not rewriting.
 
-Keys are dealt over a fixed number of shards, each with its own state and
-timer, because a call to the state store costs more than handling a row.
+Keys are dealt over a fixed number of shards, each with its own timer, so that a
+batch makes one call for many keys. Every key has a state entry of its own, and
+an index lists the keys with something due in each stretch. A batch therefore
+reads and writes only the keys whose rows or deadlines it has come to.
 
 Handlers are those of the batch jobs (``eventlens.operators.stateful``) with
 two more methods:
@@ -16,7 +18,8 @@ two more methods:
 * ``deadline()`` is the earliest time at which ``expire`` has something to do, or None.
 
 Their attributes are plain values and are kept as JSON between batches. A
-handler that is back in its first condition is forgotten.
+handler that is back in its first condition is forgotten. ``process`` must not
+count on ``expire`` having been called for every deadline before a row.
 
 A row behind the watermark is handled as soon as it arrives, not dropped; for
 exact event-time order the watermark delay must cover the input's disorder.
@@ -51,7 +54,8 @@ class OrderedProcess(StatefulProcessor):
     def init(self, handle) -> None:
         self.handle = handle
         self.waiting = handle.getMapState("waiting", "end_ms long", "rows string")
-        self.handlers = handle.getValueState("handlers", "json string")
+        self.handlers = handle.getMapState("handlers", "name string", "json string")
+        self.due = handle.getMapState("due", "end_ms long", "names string")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         arrived: dict[int, list[str]] = {}
@@ -68,38 +72,64 @@ class OrderedProcess(StatefulProcessor):
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         watermark_ms = timerValues.getCurrentWatermarkInMs()
-        live = {}
-        for name, values in json.loads(self.handlers.get()[0]) if self.handlers.exists() else []:
-            live[name] = self.make_handler((name,))
-            vars(live[name]).update(values)
-        ends = sorted(end_ms for (end_ms,) in self.waiting.keys())
-        out = []
-        for end_ms in ends:
+        live: dict = {}
+        later, out = [], []
+        for end_ms in sorted(end_ms for (end_ms,) in self.waiting.keys()):
             if end_ms <= watermark_ms:
                 out += self._handle(json.loads(f"[{self.waiting.getValue((end_ms,))[0]}]"), live)
                 self.waiting.removeKey((end_ms,))
+            else:
+                later.append(end_ms)
+        for end_ms in [end_ms for (end_ms,) in self.due.keys()]:
+            if end_ms <= watermark_ms:
+                for name in json.loads(self.due.getValue((end_ms,))[0]):
+                    self._handler(name, live)
+                self.due.removeKey((end_ms,))
         settled = (watermark_ms - watermark_ms % self.stretch_ms) * 1000
-        for handler in live.values():
+        for handler, _ in live.values():
             out += handler.expire(settled)
-        wake = [end_ms for end_ms in ends if end_ms > watermark_ms][:1]
-        wake += [(due // 1000 // self.stretch_ms + 1) * self.stretch_ms
-                 for due in (handler.deadline() for handler in live.values()) if due is not None]
-        if wake:
-            self.handle.registerTimer(min(wake))
-        kept = [(name, vars(handler)) for name, handler in live.items()
-                if vars(handler) != vars(self.make_handler((name,)))]
-        self.handlers.update((json.dumps(kept),))
+        self._keep(live)
+        later = [*later[:1], *(end_ms for (end_ms,) in self.due.keys())]
+        if later:
+            self.handle.registerTimer(min(later))
         if out:
             # As objects, integers beside nulls stay exact.
             yield pd.DataFrame(out, columns=self.outputs, dtype=object)
 
+    def _handler(self, name, live: dict):
+        """A key's handler as it was left; ``live`` also holds its stored text."""
+        if name not in live:
+            stored = self.handlers.getValue((json.dumps(name),))
+            live[name] = self.make_handler((name,)), stored and stored[0]
+            if stored:
+                vars(live[name][0]).update(json.loads(stored[0]))
+        return live[name][0]
+
+    def _keep(self, live: dict) -> None:
+        due: dict[int, list] = {}
+        for name, (handler, before) in live.items():
+            key = (json.dumps(name),)
+            if vars(handler) == vars(self.make_handler((name,))):
+                if before:
+                    self.handlers.removeKey(key)
+                continue
+            now = json.dumps(vars(handler))
+            if now != before:
+                self.handlers.updateValue(key, (now,))
+            deadline = handler.deadline()
+            if deadline is not None:
+                due.setdefault((deadline // 1000 // self.stretch_ms + 1) * self.stretch_ms, []).append(name)
+        for end_ms, names in due.items():
+            listed = self.due.getValue((end_ms,))
+            names = {*names, *json.loads(listed[0])} if listed else names
+            self.due.updateValue((end_ms,), (json.dumps([*names]),))
+
     def _handle(self, rows: list[dict], live: dict) -> list[tuple]:
         rows.sort(key=lambda row: [(row[c] is not None, row[c]) for c in (self.key, *self.order)])
         out = []
         for name, of_key in groupby(rows, key=lambda row: row[self.key]):
             columns = zip(*(row.values() for row in of_key))
-            handler = live.setdefault(name, self.make_handler((name,)))
-            out += handler.process({c: np.array(values, dtype=object) for c, values in zip(rows[0], columns)})
+            out += self._handler(name, live).process({c: np.array(values, dtype=object) for c, values in zip(rows[0], columns)})
         return out
 
 

@@ -220,3 +220,51 @@ def switch_gate_stream(readings: DataFrame, switches: DataFrame, out_path: str,
     out = passed.select("reading_id", "sensor_id", F.timestamp_micros("us").alias("ts"),
                         F.col("temperature").cast("double").alias("temperature"))
     return _append(out, out_path, checkpoint, available_now, state_partitions)
+
+
+class SmokeWatch:
+    """The fleet's smoke level as one group of readings sees it."""
+
+    def __init__(self, key):
+        self.level_id, self.level = None, "LOW"
+
+    def process(self, rows) -> list[tuple]:
+        out = []
+        for ts, row_id, sensor, temperature, level in zip(*(rows[c].tolist() for c in
+                                                            ("ts", "row_id", "sensor_id", "temperature", "level"))):
+            if level is not None:
+                self.level_id, self.level = row_id, level
+            elif self.level == "HIGH":
+                out.append((row_id, sensor, ts, temperature, self.level_id))
+        return out
+
+    def deadline(self) -> int | None:
+        return None
+
+    def expire(self, until: int) -> list[tuple]:
+        return []
+
+
+def smoke_alert_stream(readings: DataFrame, levels: DataFrame, out_path: str, checkpoint: str, above: float = 10.0,
+                       disorder: str = "6 hours", available_now: bool = True,
+                       state_partitions: int | None = None, shards: int = 1024) -> StreamingQuery:
+    """Append the readings warmer than ``above`` while the smoke level in force for
+    the whole fleet is HIGH.
+
+    Readings are dealt evenly over ``shards`` groups, whatever their sensor, and
+    every group gets a copy of each control row. Control rows are few; a group
+    keeps only the last.
+    """
+    warm = (readings.where(F.col("temperature") > above).withWatermark("ts", disorder)
+            .select(F.pmod(F.xxhash64("reading_id"), F.lit(shards)).alias("part"), "ts", F.lit(1).alias("kind"),
+                    F.col("reading_id").alias("row_id"), "sensor_id", F.col("temperature").cast("string").alias("temperature"),
+                    F.lit(None).cast("string").alias("level")))
+    controls = levels.withWatermark("ts", disorder).select(
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("part"), "ts", F.lit(0).alias("kind"),
+        F.col("level_id").alias("row_id"), F.lit(None).cast("string").alias("sensor_id"),
+        F.lit(None).cast("string").alias("temperature"), F.col("smoke_level").alias("level"))
+    found = ordered_process(warm.unionByName(controls), "part", ["ts", "kind", "row_id"], SmokeWatch,
+                            "reading_id long, sensor_id string, us long, temperature string, level_id long", shards)
+    alerts = found.select("reading_id", "sensor_id", F.timestamp_micros("us").alias("ts"),
+                          F.col("temperature").cast("double").alias("temperature"), "level_id")
+    return _append(alerts, out_path, checkpoint, available_now, state_partitions)
