@@ -40,6 +40,23 @@ def register_mean_from_parts(spark: SparkSession, name: str = "mean_from_parts")
     spark.udf.register(name, mean_from_parts())
 
 
+def _plain_mean(values: pd.Series) -> float:
+    """The mean of the values that are not null; null when there are none."""
+    return _merge_mean(values, values.notna())
+
+
+def register_plain_mean(spark: SparkSession, name: str = "plain_mean") -> None:
+    """Make the mean callable from SQL on the column itself, as ``name(column)``.
+
+    Spark hands a user-defined aggregate all values of a group at once, so a group
+    has to fit a task's memory; :func:`salted_mean` has no such limit.
+    """
+    ship_package(spark)
+    if "plain" not in _UDFS:
+        _UDFS["plain"] = F.pandas_udf(_plain_mean, "double")
+    spark.udf.register(name, _UDFS["plain"])
+
+
 def partial_sums(df: DataFrame, key: str, value: str, salt_by: Column,
                  salts: int = DEFAULT_SALTS) -> DataFrame:
     """Per key and salt (a hash of ``salt_by``): ``_sum`` and ``_count`` of non-null values."""

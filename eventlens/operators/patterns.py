@@ -13,7 +13,7 @@ time limit treats as "too late" anyway.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.windows import long_lit, to_micros
@@ -43,3 +43,23 @@ def with_next_rows(df: DataFrame, keys: list[str], ts_col: str, tie_col: str, n:
     payload = F.struct(*[F.col(c) for c in cols])
     leads = [F.lead(payload, i).over(w).alias(f"{prefix}_{i}") for i in range(1, n + 1)]
     return placed.select("*", *leads).where(F.col("_home.anchor")).drop("_home")
+
+
+def match_steps(df: DataFrame, keys: list[str], ts_col: str, tie_col: str, steps: list[Column], within,
+                cols: list[str]) -> DataFrame:
+    """Runs of adjacent rows of a key that meet the conditions ``steps`` in order,
+    the last less than ``within`` after the first.
+
+    Returns the first row of each run, with the others' ``cols`` as ``next_1``,
+    ``next_2`` and so on. A condition is a boolean column over one row; null does
+    not match. Runs may overlap.
+    """
+    flags = [f"_step_{i}" for i in range(len(steps))]
+    flagged = df.select("*", *[F.coalesce(step, F.lit(False)).alias(flag) for step, flag in zip(steps, flags)])
+    runs = with_next_rows(flagged, keys, ts_col, tie_col, len(steps) - 1, within, [*dict.fromkeys([ts_col, *cols]), *flags[1:]])
+    met = F.col(flags[0])
+    for i, flag in enumerate(flags[1:], 1):
+        met = met & F.col(f"next_{i}.{flag}")
+    last = F.col(f"next_{len(steps) - 1}.{ts_col}") if len(steps) > 1 else F.col(ts_col)
+    in_time = F.unix_micros(last) - F.unix_micros(ts_col) < long_lit(to_micros(within))
+    return runs.where(met & in_time).drop(*flags)

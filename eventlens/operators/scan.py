@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _AGG = {"max": F.max, "min": F.min, "sum": F.sum}
+BUCKET = "_scan_bucket"
 SAMPLES_PER_BUCKET = 20
 MAX_SAMPLE = 1_000_000
 # Up to this many bounds the search is a tree of CASE expressions, compiled
@@ -114,18 +115,21 @@ def order_buckets(df: DataFrame, cols: list[str], buckets: int, seed: int = 17)
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[str],
                 specs: list[tuple[str, str, Column]], inclusive: bool = True,
-                buckets: int | None = None) -> DataFrame:
+                buckets: int | None = None, keep_buckets: bool = False) -> DataFrame:
     """Add one column per spec ``(name, op, column)``: ``op`` of ``column`` over
     the rows of the same key that come earlier in ``order`` (and the row itself
     when ``inclusive``). ``order`` should be unique within a key and keys must
     not be null. A prefix with no rows gives null for max and min and 0 for sum.
+
+    With ``keep_buckets`` the result keeps the rows' buckets in a column, which a
+    further scan by the same keys and order uses: it takes no sample, so that the
+    first scan runs once, and needs no shuffle of its own.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    b = "_scan_bucket"
+    b = BUCKET
     frame_end = Window.currentRow if inclusive else -1
-    bucket = order_buckets(df, [*keys, *order], n)
-    bucketed = df.withColumn(b, bucket)
+    bucketed = df if b in df.columns else df.withColumn(b, order_buckets(df, [*keys, *order], n))
     w_local = (Window.partitionBy(b, *keys).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, frame_end))
     local = bucketed.select("*", *[_AGG[op](c).over(w_local).alias(f"_local_{name}")
@@ -140,6 +144,6 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str],
         carry = F.broadcast(carry)
     joined = local.join(carry, [b, *keys], "left")
     return joined.select(
-        *[F.col(c) for c in df.columns],
+        *[F.col(c) for c in bucketed.columns if c != b or keep_buckets],
         *[_combine(op, F.col(f"_local_{name}"), F.col(f"_carry_{name}")).alias(name)
           for name, op, _ in specs])

@@ -53,6 +53,55 @@ class _Filter:
         self.bits[fresh.ravel()] = True
 
 
+class GrowingFilter:
+    """A Bloom filter for a number of values not known beforehand.
+
+    It begins small. When it has taken what it was made for, a larger and
+    stricter one is added, and a value counts as seen if any of them has it. All
+    of them together wrongly say "seen" in at most ``2 * RATE`` of cases.
+    """
+
+    FIRST, GROWTH, RATE = 4096, 4, 0.001
+
+    def __init__(self, count: int = 0, bits: bytes = b""):
+        self.count, self.parts, at = count, [], 0
+        while at < len(bits):
+            size = self._size(len(self.parts))
+            self.parts.append(np.frombuffer(bits, np.uint8, size, at).copy())
+            at += size
+
+    def _hashes(self, part: int) -> int:
+        return math.ceil(math.log2(2 ** part / self.RATE))
+
+    def _size(self, part: int) -> int:
+        """Bytes of a part: each of its hashes needs 1 / ln 2 bits for every value."""
+        return math.ceil(self.FIRST * self.GROWTH ** part * self._hashes(part) / math.log(2) / 8)
+
+    def _places(self, part: int, h1: np.ndarray, h2: np.ndarray) -> np.ndarray:
+        steps = np.arange(self._hashes(part), dtype=np.uint64)
+        return (h1[:, None] + steps * h2[:, None]) % np.uint64(8 * self._size(part))
+
+    def add_new(self, values: np.ndarray) -> None:
+        """Take values in; ``count`` grows by those not seen before."""
+        h1, h2 = _bloom_hashes(pd.unique(values))
+        for part, bits in enumerate(self.parts):
+            places = self._places(part, h1, h2)
+            new = ~(bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool).all(axis=1)
+            h1, h2 = h1[new], h2[new]
+        while len(h1):
+            room = sum(self.FIRST * self.GROWTH ** part for part in range(len(self.parts))) - self.count
+            if room <= 0:
+                self.parts.append(np.zeros(self._size(len(self.parts)), np.uint8))
+                continue
+            places = self._places(len(self.parts) - 1, h1[:room], h2[:room])
+            np.bitwise_or.at(self.parts[-1], places >> 3, np.uint8(1) << (places & 7).astype(np.uint8))
+            self.count += len(places)
+            h1, h2 = h1[room:], h2[room:]
+
+    def to_bytes(self) -> bytes:
+        return b"".join(part.tobytes() for part in self.parts)
+
+
 def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows arrive sorted by (group, shard, value), so a recomputed task inserts
     in the same order and counts the same; one filter is live at a time."""

@@ -102,7 +102,7 @@ def gap_segments(df: DataFrame, keys: list[str], order: list[str], time_col: str
     from eventlens.operators.scan import prefix_scan
     from eventlens.operators.windows import long_lit, to_micros
 
-    with_prev = prefix_scan(df, keys, order, [("_prev_t", "max", F.col(time_col))], inclusive=False)
+    with_prev = prefix_scan(df, keys, order, [("_prev_t", "max", F.col(time_col))], inclusive=False, keep_buckets=True)
     start = F.col("_prev_t").isNull() | (
         F.unix_micros(time_col) - F.unix_micros("_prev_t") > long_lit(to_micros(gap)))
     flagged = with_prev.withColumn("_start", F.when(start, 1).otherwise(0)).drop("_prev_t")

@@ -1,7 +1,8 @@
-"""What users and sensors do next: visits, following views, credited installs,
-guessed passwords and silences.
+"""What users and sensors do next: visits, following views, credited and direct
+installs, forgotten carts, guessed passwords, linked accounts, silences and
+unusual readings.
 
-All of these look at neighbouring rows of one user or sensor. None gives a busy
+Most of these look at neighbouring rows of one user or sensor. None gives a busy
 user's rows to one task: rows are summed up per short time pane first, or read
 with the chunked and bucketed operators of ``operators.patterns`` and
 ``operators.scan``. Each ``*_SQL`` constant states the same result in DuckDB SQL.
@@ -12,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.patterns import with_next_rows
+from eventlens.operators.graphs import linked_groups
+from eventlens.operators.patterns import match_steps, with_next_rows
 from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import prefix_scan
 from eventlens.operators.windows import add_time, long_lit, to_micros
@@ -83,7 +85,7 @@ def account_takeover_alerts(spark: SparkSession, folder: str, burst="5 seconds",
         & (since[2] < long_lit(to_micros(burst))) & (since[3] < long_lit(to_micros(within)))
     ).select(F.col("next_3.event_id").alias("event_id"))
     order = ["ts", "event_id"]
-    numbered = prefix_scan(logins, ["user_id"], order, [("place", "sum", F.lit(1))])
+    numbered = prefix_scan(logins, ["user_id"], order, [("place", "sum", F.lit(1))], keep_buckets=True)
     other = F.when(F.col("event_type") != "fail", F.col("place"))
     runs = prefix_scan(numbered, ["user_id"], order, [("last_other", "max", other)], inclusive=False)
     return runs.join(guessed, "event_id").select(
@@ -153,3 +155,94 @@ SELECT sensor_id, reading_id AS last_reading_id, ts AS last_ts, ts + INTERVAL 10
 FROM (SELECT *, lead(ts) OVER (PARTITION BY sensor_id ORDER BY ts, reading_id) AS next_ts FROM sensor_readings) AS t
 WHERE next_ts IS NULL OR next_ts > ts + INTERVAL 10 SECOND
 """
+
+
+def install_paths(spark: SparkSession, folder: str, within="10 minutes") -> DataFrame:
+    """Users who went straight from a click to the download and to the install."""
+    events = read_table(spark, folder, "marketing_events", "event_id", "user_id", "behavior", "ts")
+    steps = [F.col("behavior") == step for step in ("CLICK", "DOWNLOAD", "INSTALL")]
+    found = match_steps(events, ["user_id"], "ts", "event_id", steps, within, ["event_id"])
+    return found.select("user_id", F.col("event_id").alias("click_event_id"), F.col("ts").alias("click_ts"),
+                        F.col("next_1.event_id").alias("download_event_id"),
+                        F.col("next_2.event_id").alias("install_event_id"), F.col("next_2.ts").alias("install_ts"))
+
+
+INSTALL_PATHS_SQL = """
+WITH seq AS (
+  SELECT *, lead(behavior, 1) OVER w AS b1, lead(behavior, 2) OVER w AS b2, lead(event_id, 1) OVER w AS e1,
+         lead(event_id, 2) OVER w AS e2, lead(ts, 2) OVER w AS ts2
+  FROM marketing_events WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id))
+SELECT user_id, event_id AS click_event_id, ts AS click_ts, e1 AS download_event_id, e2 AS install_event_id, ts2 AS install_ts
+FROM seq WHERE behavior = 'CLICK' AND b1 = 'DOWNLOAD' AND b2 = 'INSTALL' AND ts2 - ts < INTERVAL 10 MINUTE
+"""
+
+
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Items that users put in their cart and have not bought since, by the end of the log.
+
+    A purchase in the same second counts as later.
+    """
+    rows = read_table(spark, folder, "user_behavior", "user_id", "item_id", "behavior", "ts")
+    last = rows.where(F.col("behavior").isin("cart", "buy")).groupBy("user_id", "item_id").agg(
+        *[F.max(F.when(F.col("behavior") == b, F.col("ts"))).alias(b) for b in ("cart", "buy")])
+    left = last.where(F.col("cart").isNotNull() & (F.col("buy").isNull() | (F.col("buy") < F.col("cart"))))
+    return left.select("user_id", "item_id", F.timestamp_seconds("cart").alias("carted_at"))
+
+
+ABANDONED_CARTS_SQL = """
+SELECT user_id, item_id, make_timestamp(max(ts) * 1000000) AS carted_at
+FROM user_behavior c WHERE behavior = 'cart' GROUP BY user_id, item_id
+HAVING NOT EXISTS (SELECT 1 FROM user_behavior b WHERE b.behavior = 'buy' AND b.user_id = c.user_id
+                   AND b.item_id = c.item_id AND b.ts >= max(c.ts))
+"""
+
+
+def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Login accounts grouped by shared network addresses, directly or over other accounts.
+
+    Every account is linked to the first account seen on each of its addresses,
+    which connects the same accounts as linking all pairs would.
+    """
+    logins = read_table(spark, folder, "login_events", "user_id", "ip")
+    seen = logins.where(F.col("ip").isNotNull()).distinct()
+    first = seen.groupBy("ip").agg(F.min("user_id").alias("b"))
+    groups = linked_groups(seen.join(first, "ip").select(F.col("user_id").alias("a"), "b"))
+    accounts = (logins.select("user_id").distinct().join(groups.withColumnRenamed("node", "user_id"), "user_id", "left")
+                .select("user_id", F.coalesce("group_id", "user_id").alias("group_id")))
+    sizes = accounts.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return accounts.join(sizes, "group_id").select("user_id", "group_id", "group_size")
+
+
+def sensor_anomalies(spark: SparkSession, folder: str, span="10 minutes", least: int = 30, deviations: float = 3.0) -> DataFrame:
+    """Readings far from what their sensor has shown in the ``span`` before them.
+
+    A reading is compared with the mean of at least ``least`` earlier readings
+    and must lie more than ``deviations`` standard deviations from it. Readings
+    are grouped by sensor and ``span``, each group with a copy of the one before,
+    so a busy sensor's history is spread over many tasks.
+    """
+    span_us = to_micros(span)
+    rows = (read_table(spark, folder, "sensor_readings", "reading_id", "sensor_id", "ts", "temperature")
+            .where(F.col("temperature").isNotNull() & ~F.isnan("temperature") & (F.abs("temperature") != float("inf"))))
+    at = F.unix_micros("ts")
+    own = F.floor(at / F.lit(span_us)).cast("long")
+    placed = rows.select("*", at.alias("at"), F.posexplode(F.array(own, own + 1)).alias("copied", "home"))
+    base = Window.partitionBy("sensor_id", "home").orderBy("at").rangeBetween(-span_us, -1)
+    t = F.col("temperature")
+    compared = placed.select("*", F.count(t).over(base).alias("n"), F.avg(t).over(base).alias("usual_temp"),
+                             F.stddev_samp(t).over(base).alias("spread"),
+                             ((F.min(t).over(base) == t) & (F.max(t).over(base) == t)).alias("same"))
+    far = F.abs(t - F.col("usual_temp")) > deviations * F.col("spread")
+    return (compared.where((F.col("copied") == 0) & (F.col("n") >= least) & ~F.col("same") & far)
+            .select("reading_id", "sensor_id", "ts", "temperature", "usual_temp"))
+
+
+SENSOR_ANOMALIES_SQL = """
+WITH based AS (
+  SELECT reading_id, sensor_id, ts, temperature, count(*) OVER w AS n, avg(temperature) OVER w AS usual_temp,
+         stddev_samp(temperature) OVER w AS spread, min(temperature) OVER w AS lo, max(temperature) OVER w AS hi
+  FROM sensor_readings WHERE temperature IS NOT NULL AND isfinite(temperature)
+  WINDOW w AS (PARTITION BY sensor_id ORDER BY epoch_us(ts) RANGE BETWEEN 600000000 PRECEDING AND 1 PRECEDING))
+SELECT reading_id, sensor_id, ts, temperature, usual_temp FROM based
+WHERE n >= 30 AND abs(temperature - usual_temp) > 3 * spread AND NOT (lo = temperature AND hi = temperature)
+"""

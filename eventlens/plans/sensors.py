@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.aggregates import register_mean_from_parts, salted_mean
+from eventlens.functions.aggregates import register_mean_from_parts, register_plain_mean, salted_mean
 from eventlens.functions.text import plain_decimal, utc_format
 from eventlens.operators.changelog import running_count_changelog
 from eventlens.operators.ranking import top_n
@@ -163,8 +163,10 @@ def udaf_average(spark: SparkSession, folder: str) -> DataFrame:
 
     Partial (sum, count) pairs are built per sensor and salt by built-in
     aggregation; the user-defined aggregate merges at most one pair per salt.
+    SQL can also call ``plain_mean(temperature)``, on groups of moderate size.
     """
     register_mean_from_parts(spark)
+    register_plain_mean(spark)
     table = readings(spark, folder, "reading_id", "sensor_id", "temperature")
     return salted_mean(table, "sensor_id", "temperature", "avg_temperature")
 
@@ -227,7 +229,7 @@ def _previous_reading(table: DataFrame) -> DataFrame:
     in (ts, reading_id) order, and ``_before``: how many readings came before."""
     prev = F.struct("ts", "reading_id", "temperature")
     return prefix_scan(table, ["sensor_id"], ["ts", "reading_id"],
-                       [("_prev", "max", prev), ("_before", "sum", F.lit(1))], inclusive=False)
+                       [("_prev", "max", prev), ("_before", "sum", F.lit(1))], inclusive=False, keep_buckets=True)
 
 
 def _number_segments(table: DataFrame, starts) -> DataFrame:

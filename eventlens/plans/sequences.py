@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.patterns import with_next_rows
+from eventlens.operators.patterns import match_steps, with_next_rows
 from eventlens.operators.ranking import top_n
 from eventlens.operators.routing import split_routes
 from eventlens.operators.stateful import gap_segments, keyed_process
@@ -25,13 +25,7 @@ def failed_login_burst(spark: SparkSession, folder: str, within="5 seconds") ->
     """Three adjacent failed logins of one user with the third less than
     ``within`` after the first; overlapping matches all count."""
     logins = read_table(spark, folder, "login_events", "event_id", "user_id", "ip", "event_type", "ts")
-    nexts = with_next_rows(logins, ["user_id"], "ts", "event_id", 2, within,
-                           ["event_type", "ts", "ip"])
-    fail = F.lit("fail")
-    matched = nexts.where(
-        (F.col("event_type") == fail) & (F.col("next_1.event_type") == fail)
-        & (F.col("next_2.event_type") == fail)
-        & (F.unix_micros("next_2.ts") - F.unix_micros("ts") < long_lit(to_micros(within))))
+    matched = match_steps(logins, ["user_id"], "ts", "event_id", [F.col("event_type") == "fail"] * 3, within, ["ip"])
     return matched.select("user_id", F.col("event_id").alias("first_event_id"),
                           F.col("ts").alias("first_ts"), F.col("next_2.ts").alias("last_ts"),
                           F.col("ip").alias("ip_1"), F.col("next_1.ip").alias("ip_2"),

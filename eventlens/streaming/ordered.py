@@ -34,7 +34,7 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 from pyspark.sql.types import StructType
@@ -133,6 +133,16 @@ class OrderedProcess(StatefulProcessor):
         return out
 
 
+def with_state(groups: GroupedData, processor: StatefulProcessor, output_schema: str, time_mode: str) -> DataFrame:
+    """Run a processor on a stream's groups. The process that plans the state has no
+    files added to the session, so this package's code travels with the stream."""
+    cloudpickle.register_pickle_by_value(eventlens)
+    try:
+        return groups.transformWithStateInPandas(processor, output_schema, "Append", time_mode)
+    finally:
+        cloudpickle.unregister_pickle_by_value(eventlens)
+
+
 def ordered_process(rows: DataFrame, key: str, order: list[str], make_handler: Callable, output_schema: str,
                     shards: int = 1024, stretch: str = "10 minutes") -> DataFrame:
     """Run ``make_handler((key,))`` over each key's rows of a stream in ``order``.
@@ -152,10 +162,5 @@ def ordered_process(rows: DataFrame, key: str, order: list[str], make_handler: C
         F.pmod(F.xxhash64(key), F.lit(shards)).alias("shard"), end_ms.cast("long").alias("end_ms"),
         F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("row"))
     outputs = StructType.fromDDL(output_schema).names
-    # The process that plans the state has no files added to the session, so the code travels with it.
-    cloudpickle.register_pickle_by_value(eventlens)
-    try:
-        return packed.groupBy("shard").transformWithStateInPandas(
-            OrderedProcess(make_handler, key, order, outputs, stretch_ms), output_schema, "Append", "EventTime")
-    finally:
-        cloudpickle.unregister_pickle_by_value(eventlens)
+    return with_state(packed.groupBy("shard"), OrderedProcess(make_handler, key, order, outputs, stretch_ms),
+                      output_schema, "EventTime")

@@ -2,6 +2,7 @@ import pandas as pd
 import pytest
 
 from eventlens.plans import sensors
+from eventlens.sources.tables import read_table
 from tests.sqlcheck import assert_same, duck_result
 
 CASES = [
@@ -113,3 +114,12 @@ def test_silence_alerts_match_sql(spark, request, scale):
     from eventlens.plans import stateful
     folder = request.getfixturevalue(scale)
     assert_same(stateful.silence_alerts(spark, folder), folder, stateful.SILENCE_ALERTS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_mean_is_callable_from_sql_on_the_column(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    sensors.udaf_average(spark, folder)
+    read_table(spark, folder, "sensor_readings").createOrReplaceTempView("readings_for_mean")
+    means = spark.sql("SELECT sensor_id, plain_mean(temperature) AS avg_temperature FROM readings_for_mean GROUP BY sensor_id")
+    assert_same(means, folder, sensors.UDAF_AVERAGE_SQL)

@@ -4,15 +4,17 @@ import os
 import tempfile
 from datetime import datetime, timedelta
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.operators.sketches import GrowingFilter
 from eventlens.operators.windows import apply_per_window
 from eventlens.plans import lateness, sensors
 from eventlens.sources.lines import keyed_events, read_keyed_line_stream
 from eventlens.sources.tables import literal_table, read_table
-from eventlens.streaming import jobs, sequences
+from eventlens.streaming import jobs, keyed, sequences
 
 
 def _parts(df, folder, n=3, order="line_id"):
@@ -126,4 +128,21 @@ def test_reconcile_stream_handles_disorder_restarts_and_large_ids(spark, tmp_pat
 
 def test_relay_refuses_its_own_topic(spark):
     with pytest.raises(ValueError):
-        jobs.topic_relay_stream(None, "behavior", "behavior", None, "unused")
+        keyed.topic_relay_stream(None, "behavior", "behavior", None, "unused")
+
+
+def test_growing_filter_never_overcounts_and_survives_storage():
+    values = np.random.default_rng(1).integers(0, 1 << 40, 60_000)
+    users = GrowingFilter()
+    for part in np.array_split(np.concatenate([values, values[:9_000]]), 23):
+        users.add_new(part)
+        users = GrowingFilter(users.count, users.to_bytes())
+    exact = len(np.unique(values))
+    assert exact * 0.995 <= users.count <= exact
+    assert len(users.to_bytes()) < 8 * exact
+
+
+def test_ranges_of_offsets_join():
+    ranges = keyed.join_ranges([], np.array([5, 3, 4, 9]))
+    assert ranges == [[3, 5], [9, 9]]
+    assert keyed.join_ranges(ranges, np.array([8, 7, 6, 20, 4])) == [[3, 9], [20, 20]]
