@@ -10,6 +10,7 @@ depth, table cells padded into columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import zip_longest
@@ -25,7 +26,7 @@ SPACES = re.compile(r"[ \t\r\n\f]+")
 UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)""", re.I)
 STYLE = re.compile(r"""(?:^|\s)style\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-NUMBER = re.compile(r"""(?:^|\s)(?:start|colspan)\s*=\s*["']?(\d{1,4})""", re.I)
+NUMBER = {name: re.compile(rf"""(?:^|\s){name}\s*=\s*["']?(\d{{1,5}})""", re.I) for name in ("start", "colspan", "rowspan")}
 
 # Elements by how HTML treats them.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,7 +43,9 @@ ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"})),
 }
+# Blocks nested deeper than this are not indented or laid out within each other any more.
 DEEPEST = 150
+WIDEST, TALLEST = 1000, 65534  # the most columns and rows that HTML lets a cell span
 
 
 @dataclass
@@ -51,6 +54,10 @@ class Element:
     attributes: str = ""
     children: list = field(default_factory=list)
 
+    def number(self, name: str, default: int) -> int:
+        found = NUMBER[name].search(self.attributes)
+        return int(found[1]) if found else default
+
     def seen(self) -> bool:
         if self.tag in UNSEEN or HIDDEN.search(re.sub(r"\"[^\"]*\"|'[^']*'", '""', self.attributes)):
             return False
@@ -58,56 +65,84 @@ class Element:
         return not (style and UNSEEN_STYLE.search(style[1]))
 
 
-def close(path: list[Element], tags: set[str], within: set[str]) -> None:
-    """End the outermost open element of ``tags`` inside the nearest of ``within``."""
-    for depth in range(len(path) - 1, 0, -1):
-        if path[depth].tag in within:
-            break
-        if path[depth].tag in tags:
-            last = depth
-            while last > 1 and path[last - 1].tag in tags:
-                last -= 1
-            del path[last:]
+class Path:
+    """The elements open at a point of the page, from the root in."""
+
+    def __init__(self, root: Element):
+        self.elements, self.open = [root], Counter()
+
+    def enter(self, element: Element) -> None:
+        self.elements.append(element)
+        self.open[element.tag] += 1
+
+    def leave(self, depth: int) -> None:
+        """End the element at ``depth`` and all inside it."""
+        self.open.subtract(element.tag for element in self.elements[depth:])
+        del self.elements[depth:]
+
+    def close(self, tags: set[str], within: set[str]) -> None:
+        """End the outermost open element of ``tags`` inside the nearest of ``within``."""
+        if not any(self.open[tag] for tag in tags):
+            return
+        for depth in range(len(self.elements) - 1, 0, -1):
+            if self.elements[depth].tag in within:
+                break
+            if self.elements[depth].tag in tags:
+                while depth > 1 and self.elements[depth - 1].tag in tags:
+                    depth -= 1
+                self.leave(depth)
+                return
+
+    def close_tag(self, tag: str) -> None:
+        """End the nearest open element of this name, but not one around a table."""
+        if not self.open[tag]:
             return
+        for depth in range(len(self.elements) - 1, 0, -1):
+            if self.elements[depth].tag == tag:
+                self.leave(depth)
+                return
+            if self.elements[depth].tag == "table" and tag not in ("body", "html"):
+                return
 
 
 def parse(page: str) -> Element:
-    """The page as a tree. Elements nested deeper than any layout needs are
-    joined to the deepest one kept, so no page can exhaust the stack."""
+    """The page as a tree. What is visible below the depth that layout keeps
+    joins the deepest element kept, each block on a new line; what is hidden
+    stays apart at any depth."""
     root = Element("html")
-    path, at = [root], 0
+    path, at = Path(root), 0
     while (match := TAG.search(page, at)) is not None:
         if match.start() > at:
-            path[-1].children.append(unescape(page[at:match.start()]))
+            path.elements[-1].children.append(unescape(page[at:match.start()]))
         at = match.end()
         if not match[2]:
             continue
         tag = match[2].lower()
         if match[1]:
-            for depth in range(len(path) - 1, 0, -1):
-                if path[depth].tag == tag:
-                    del path[depth:]
-                    break
-                if path[depth].tag == "table" and tag not in ("body", "html"):
-                    break
+            path.close_tag(tag)
             continue
         if tag == "html":
             continue
         if tag in ENDS:
-            close(path, *ENDS[tag])
+            path.close(*ENDS[tag])
         elif tag in BLOCKS:
-            close(path, {"p"}, {"td", "th", "li", "div", "table", "blockquote"})
-            if path[-1].tag == "head":
-                path.pop()
-        element = Element(tag, match[3])
-        path[-1].children.append(element)
+            path.close({"p"}, {"td", "th", "li", "div", "table", "blockquote"})
+            if path.elements[-1].tag == "head":
+                path.leave(len(path.elements) - 1)
+        element, around = Element(tag, match[3]), path.elements[-1].children
+        if len(path.elements) < DEEPEST or tag in VOID or not element.seen():
+            around.append(element)
+        else:
+            element.children = around
+            if tag in BLOCKS:
+                around.append(Element("br"))
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
             element.children.append(page[at:end.start() if end else len(page)])
             at = end.end() if end else len(page)
-        elif tag not in VOID and not match[3].endswith("/") and len(path) < DEEPEST:
-            path.append(element)
-    path[-1].children.append(unescape(page[at:]))
+        elif tag not in VOID and not match[3].endswith("/"):
+            path.enter(element)
+    path.elements[-1].children.append(unescape(page[at:]))
     return root
 
 
@@ -164,8 +199,7 @@ def rendered(element: Element, kept: bool) -> list[str]:
 def listed(element: Element, kept: bool) -> list[str]:
     """Items behind a dash or their number, further lines indented to match."""
     out: list[str] = []
-    start = NUMBER.search(element.attributes)
-    number = int(start[1]) if start else 1
+    number = element.number("start", 1)
     for item in element.children:
         if isinstance(item, str):
             if item.strip():
@@ -188,6 +222,7 @@ def tabled(table: Element, kept: bool) -> list[str]:
     rows, other = [], []
 
     def gather(part: Element) -> None:
+        held: Counter = Counter()  # rows that cells from above still cover, by column
         for child in part.children:
             if isinstance(child, str):
                 other.append(child)
@@ -196,17 +231,27 @@ def tabled(table: Element, kept: bool) -> list[str]:
             elif child.tag in ("thead", "tbody", "tfoot"):
                 gather(child)
             elif child.tag == "tr":
-                cells = []
-                for cell in child.children:
-                    if isinstance(cell, str) or cell.tag not in ("td", "th"):
-                        other.append(cell)
-                    elif cell.seen():
-                        span = NUMBER.search(cell.attributes)
-                        cells += [lines(cell, kept)] + [[]] * (min(int(span[1]), 50) - 1 if span else 0)
-                rows.append(cells)
+                rows.append(row_of(child, held))
             else:
                 other.append(child)
 
+    def row_of(row: Element, held: Counter) -> list[list[str]]:
+        cells: list[list[str]] = []
+        below = held - Counter(held.keys())
+        for cell in row.children:
+            if isinstance(cell, str) or cell.tag not in ("td", "th"):
+                other.append(cell)
+            elif cell.seen():
+                while held[len(cells)] > 0:
+                    cells.append([])
+                across = max(1, min(cell.number("colspan", 1), WIDEST))
+                down = cell.number("rowspan", 1) or TALLEST
+                below.update({len(cells) + i: min(down, TALLEST) - 1 for i in range(across) if down > 1})
+                cells += [lines(cell, kept)] + [[]] * (across - 1)
+        held.clear()
+        held.update(below)
+        return cells
+
     gather(table)
     widths = [max((len(line) for cell in column for line in cell or [""]), default=0)
               for column in zip_longest(*rows, fillvalue=[])]

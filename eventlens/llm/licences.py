@@ -71,7 +71,9 @@ SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({SPDX_NAME}(?:[ \t]+(?:AND|O
 # Where the terms of short licences begin, which are often copied into other files.
 GRANT = re.compile(r"permission is hereby granted|permission to use, copy|redistribution and use in source", re.I)
 SHORT = 400
-TITLE_CHARS = 300
+# A short line that ends in the name of a licence, as a title does, with the two lines below it.
+TITLE = re.compile(r"^[^\w\n]*(?:[\w'/,.()-]+[ \t]+){0,8}licen[cs]e\b[^\n;:]{0,60}(?:\n[^\n]*){0,2}", re.I | re.M)
+OPENING_CHARS = 300
 BY = r"\bby(?:[ -](?:nc|nd|sa))*[ -]"
 VARIANTS = {
     "affero": r"affero|\bagpl", "lesser": r"\b(?:lesser|library)\s+general|\blgpl", "documentation": r"free\s+documentation|\bg?fdl",
@@ -90,6 +92,13 @@ def marks(text: str) -> frozenset[str]:
                      + [v.removesuffix(".0") for v in VERSION.findall(text)])
 
 
+def title_of(text: str) -> str:
+    """The first title in a licence file that names a version or variant, wherever
+    it stands; copyright notices may come before it. Else the opening."""
+    titles = (match[0] for match in TITLE.finditer(text))
+    return next((title for title in titles if marks(title)), text[:OPENING_CHARS])
+
+
 def full_texts() -> dict[str, str]:
     return {path.stem: path.read_text("utf-8") for path in sorted(TEXTS.glob("*.txt"))}
 
@@ -158,7 +167,7 @@ def own_licence(text: str, whole: bool, notices: Templates, texts: Templates, gr
         return None, 0.0
     found, parts = [], notice_parts(text)
     if whole:
-        title = text[:TITLE_CHARS]
+        title = title_of(text)
         told = marks(title)
         alike = [(c, texts.names[k]) for k, c in texts.likeness(plain_words(text)).items() if c >= similarity]
         found = [(c, name) for c, name in alike if not told or not marks(name) or told == marks(name)]

@@ -86,7 +86,7 @@ def test_full_texts_tags_and_variants_name_the_right_licence(spark):
     full = licences.full_texts()
     texts = {"MIT": full["MIT"].replace("<year> <copyright holders>", "2021 Jane Doe"), "BSD-3-Clause": full["BSD-3-Clause"],
              "GPL-2.0": full["GPL-2.0"], "GPL-3.0": "Some project\n\n" + full["GPL-3.0"],
-             "AGPL-3.0": full["GPL-3.0"].replace("GENERAL PUBLIC", "AFFERO GENERAL PUBLIC", 1).replace("29 June", "19 November")}
+             "AGPL-3.0": "Copyright 2021 Jane Doe and the other authors of this project.\n" * 9 + full["GPL-3.0"].replace("GENERAL PUBLIC", "AFFERO GENERAL PUBLIC", 1).replace("29 June", "19 November")}
     lines = {"MIT": "// SPDX-License-Identifier: MIT", "MIT OR Apache-2.0": "# SPDX-License-Identifier: MIT OR Apache-2.0",
              "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
              "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
@@ -116,6 +116,9 @@ def test_licences_are_inherited_below_absolute_paths_and_uris(spark):
     ("<table><tr><th>Name<th>N<tr><td>Longer<td>1<br>2</table>", "Name    N\nLonger  1\n        2"),
     ("x<pre>  a\n b</pre>", "x\n\n  a\n b"),
     ("a < b <!-- c", "a < b"), ("", ""), (None, None), ("<div>" * 5000 + "deep", "deep"),
+    ("<div>" * 160 + "a<p hidden>b<i>c</i></p>d<div>e</div>" + "</div>" * 160 + "f", "ad\ne\nf"),
+    ("<table><tr><td rowspan=2>A<td>B<td>C<tr><td>D<td>E<tr><td>F<td>G</table>", "A  B  C\n   D  E\nF  G"),
+    ("<table><tr><td colspan=60>A<td>B<tr>" + "<td>x" * 61 + "</table>", "A" + " " * 179 + "B\n" + "  ".join("x" * 61)),
 ])
 def test_visible_text(page, text):
     assert html_text.visible_text(page) == text
