@@ -1,4 +1,6 @@
 import os
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +26,44 @@ def test_leaks_found_whatever_case_and_place(spark, documents):
     assert decontamination.find_leaks(docs.limit(0), items).count() == 0
 
 
+def leaks_by_trying_every_window(docs, items, similarity=0.8):
+    """The best window of each document and item, by comparing all of them."""
+    best = {}
+    for item_id, item in items:
+        item = item.split()
+        length = min(len(item), decontamination.SHINGLE)
+        cut = lambda words: Counter(tuple(words[i:i + length]) for i in range(len(words) - length + 1))
+        for doc_id, text in docs:
+            text = text.split()
+            for at in range(-len(item) + 1, len(text)):
+                a, b = cut(text[max(at, 0):max(at + len(item), 0)]), cut(item)
+                alike = (a & b).total() / (a | b).total()
+                if alike >= similarity and (alike, -max(at, 0)) > best.get((doc_id, item_id), (0, 0)):
+                    best[doc_id, item_id] = alike, -max(at, 0)
+    return {pair: (-start, pytest.approx(alike)) for pair, (alike, start) in best.items()}
+
+
+def test_leaks_equal_a_search_of_every_window(spark, monkeypatch):
+    draw = random.Random(4)
+    text = lambda n, kinds: [f"w{draw.randrange(kinds)}" for _ in range(n)]
+    items = [text(n, kinds) for n, kinds in ((100, 999), (60, 999), (60, 3), (30, 999), (9, 999), (5, 99), (3, 99), (1, 9))]
+    docs = [text(80, 3), text(40, 9)]
+    for item in items:
+        half = len(item) // 2
+        changed = [w if draw.random() > 0.02 else "new" for w in item]
+        for copy in (item, item[half:] + item[:half], changed, item[:-half // 5 or None], item[half // 6:], item + item):
+            docs += [copy, text(50, 999) + copy + text(30, 999), copy + text(20, 999)]
+    docs, items = ([(i, " ".join(words)) for i, words in enumerate(rows)] for rows in (docs, items))
+    expected = leaks_by_trying_every_window(docs, items)
+    halves_swapped = [(2 + 18 * i + 4, i) for i in (0, 1)]
+    assert set(halves_swapped) <= set(expected)
+    for part_bytes in (decontamination.PART_BYTES, 20_000):
+        monkeypatch.setattr(decontamination, "PART_BYTES", part_bytes)
+        found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id int, text string"),
+                                           spark.createDataFrame(items, "item_id int, text string"))
+        assert {(r.doc_id, r.item_id): (r.start_word, r.similarity) for r in found.collect()} == expected
+
+
 def test_raking_meets_all_margins(spark):
     cells = spark.createDataFrame([(s, l, 10 * (i + 1) * (j + 2)) for i, s in enumerate("abc") for j, l in enumerate("xy")],
                                   "source string, lang string, tokens bigint")
