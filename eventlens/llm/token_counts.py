@@ -18,6 +18,7 @@ import hashlib
 import os
 from functools import lru_cache
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,10 +87,12 @@ def commit(changes: DataFrame, store: str, batch: str, tokenizer_path: str) -> N
     if batch in done:
         return
     ship_package(spark)
+    spark.sparkContext.addFile(tokenizer_path)
+    rank_file = os.path.basename(tokenizer_path)
 
     @F.pandas_udf("bigint")
     def tokens(text):
-        return text.map(lambda t: count_tokens(t, tokenizer_path), na_action=None).astype("int64")
+        return text.map(lambda t: count_tokens(t, SparkFiles.get(rank_file)), na_action=None).astype("int64")
 
     id_type = dict(changes.dtypes)["doc_id"]
     entry = f"doc_id {id_type}, source string, lang string, tokenizer string, tokens bigint, sign int"
@@ -99,6 +102,8 @@ def commit(changes: DataFrame, store: str, batch: str, tokenizer_path: str) -> N
         F.lit(version(tokenizer_path)).alias("tokenizer")).alias("state"))
     paths = [part_path(store, "entries", b) for b in done]
     record = spark.read.schema(entry).parquet(*paths) if paths else spark.createDataFrame([], entry)
+    named = changes.select(F.col("doc_id").alias("named")).distinct()
+    record = record.join(named, F.col("doc_id").eqNullSafe(F.col("named")), "left_semi")
     old = (record.groupBy("doc_id", *state).agg(F.sum("sign").alias("balance")).where("balance > 0")
            .select("doc_id", F.lit(0).alias("turn"), F.struct(F.lit(False).alias("deleted"), *state).alias("state")))
     both = old.unionByName(new).groupBy("doc_id").agg(
