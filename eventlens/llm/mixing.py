@@ -39,6 +39,19 @@ def tempered(cells: DataFrame, margin: str, power: float) -> DataFrame:
     return sums.select(margin, (F.col("lifted") / F.lit(total)).alias("share"))
 
 
+def weighted(cells: DataFrame, margin: str, weights: dict[str, float]) -> DataFrame:
+    """Target shares of one margin by given weights: the named groups deal the
+    tokens they have together among themselves, the others keep theirs."""
+    given = cells.sparkSession.createDataFrame([(g, float(w)) for g, w in weights.items()], f"{margin} string, weight double")
+    sums = cells.groupBy(margin).agg(F.sum("tokens").alias("tokens")).join(given, margin, "left")
+    named = F.col("weight").isNotNull()
+    total, dealt, weight = sums.agg(F.sum("tokens"), F.sum(F.when(named, F.col("tokens"))), F.sum("weight")).first()
+    if dealt is not None and not weight > 0:
+        raise ValueError(f"the groups named for {margin} need a weight above zero between them")
+    return sums.select(margin, (F.when(named, F.col("weight") * F.lit((dealt or 0) / (weight or 1)))
+                                .otherwise(F.col("tokens")) / F.lit(total or 1)).alias("share"))
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-4, turns: int = 30) -> DataFrame:
     """Add ``rate`` to cells of ``tokens``: factors by which every margin's
     token shares meet its targets.
@@ -58,8 +71,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
         for margin in keys:
             have = fitted.groupBy(margin).agg(F.sum("fit").alias("have"))
             want = F.coalesce(F.col(f"{margin}_share") * total, F.col("have"))
-            fitted = fitted.join(have, margin).withColumn(f"{margin}_off", F.abs(F.col("have") / want - 1))
-            fitted = fitted.withColumn("fit", F.col("fit") * want / F.col("have")).drop("have")
+            fitted = fitted.join(have, margin).withColumn(f"{margin}_off", F.abs(F.try_divide("have", want) - 1))
+            fitted = fitted.withColumn("fit", F.coalesce(F.try_divide(F.col("fit") * want, "have"), F.lit(0.0))).drop("have")
             off.append(f"{margin}_off")
         fitted = stored(fitted, "raked")
         largest = fitted.agg(F.max(F.greatest(*off, F.lit(0.0)))).first()[0]
@@ -69,22 +82,30 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     return fitted.select(*cells.columns, (F.col("fit") / F.col("tokens")).alias("rate"))
 
 
-def mix(docs: DataFrame, powers: dict[str, float] | None = None, seed: int = 11) -> DataFrame:
-    """Draw documents so that token shares meet tempered targets.
+def mix(docs: DataFrame, powers: dict[str, float] | None = None, seed: int = 11,
+        weights: dict[str, dict[str, float]] | None = None) -> DataFrame:
+    """Draw documents so that token shares meet their targets.
+
+    ``weights`` sets targets by hand, as ``{"lang": {"en": 3, "de": 1}}``: the
+    groups named share their tokens in that proportion, 0 leaves a group out.
+    Margins without weights get tempered shares, by ``powers``.
 
     ``docs`` needs ``doc_id``, ``text`` and the three margin columns; other
     columns are kept. Added are ``tokens``, ``rate`` (expected copies) and
-    ``copies`` (1 or more; documents drawn 0 times are left out). Nulls in a
+    ``copies`` (1 or more; documents drawn 0 times are left out), in place of
+    columns that had these names. Nulls in a
     margin form a group ``(none)`` of their own. Empty and null texts have no
     tokens, carry no weight in the mix and are left out. A row's draw depends
     on its id, text and the seed only, so repeated rows are drawn alike.
     """
-    powers = powers or {"source": 0.7, "lang": 0.7, "topic": 0.85}
+    powers = {"source": 0.7, "lang": 0.7, "topic": 0.85} | (powers or {})
     groups = [F.coalesce(F.col(m).cast("string"), F.lit("(none)")).alias(f"mix_{m}") for m in MARGINS]
-    weighed = docs.withColumn("tokens", token_weight()).where("tokens > 0")
+    weights = weights or {}
+    weighed = docs.drop("rate", "copies").withColumn("tokens", token_weight()).where("tokens > 0")
     cells = stored(weighed.select(*groups, "tokens").groupBy(*[f"mix_{m}" for m in MARGINS])
                    .agg(F.sum("tokens").alias("tokens")), "mix-cells")
-    rates = rake(cells, {f"mix_{m}": tempered(cells, f"mix_{m}", powers[m]) for m in MARGINS})
+    rates = rake(cells, {f"mix_{m}": weighted(cells, f"mix_{m}", weights[m]) if m in weights
+                         else tempered(cells, f"mix_{m}", powers[m]) for m in MARGINS})
     drawn = weighed.select("*", *groups).join(rates.drop("tokens"), [f"mix_{m}" for m in MARGINS])
     extra = uniform("doc_id", "text", seed=seed) < F.col("rate") - F.floor("rate")
     return (drawn.withColumn("copies", (F.floor("rate") + extra.cast("int")).cast("int"))

@@ -84,6 +84,17 @@ def test_mix_keeps_expected_tokens(odd_documents, documents):
     assert mixing.mix(mixing.with_topic(odd_documents.limit(0))).count() == 0
 
 
+def test_mix_meets_given_weights_whatever_other_columns_hold(documents):
+    docs = documents(*[(i, "word " * 20, ("en", "de", "fr", None)[i % 4], "ab"[i % 3 == 0]) for i in range(4000)])
+    clashing = mixing.with_topic(docs.withColumns({name: F.lit("x") for name in ("rate", "copies", "tokens", "fit", "have")}))
+    mixed = mixing.mix(clashing, weights={"lang": {"en": 3, "de": 1, "fr": 0}, "source": {"a": 1, "b": 1}}).toPandas()
+    copies = mixed.fillna({"lang": "none"}).groupby("lang").copies.sum()
+    assert copies.to_dict() == pytest.approx({"en": 2250, "de": 750, "none": 1000}, rel=0.1)
+    assert mixed.groupby("source").copies.sum().to_dict() == pytest.approx({"a": 2000, "b": 2000}, rel=0.1)
+    with pytest.raises(ValueError):
+        mixing.mix(clashing, weights={"lang": {"en": 0}})
+
+
 def ranks():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -102,6 +113,23 @@ def test_totals_follow_changes_and_ignore_redelivery(spark):
     assert got == {("a", None): (1, 0), ("b", "en"): (2, count("one two") + count("no id"))}
 
 
+def test_totals_equal_a_count_of_what_is_left(spark):
+    draw, store, left = random.Random(2), new_work_dir(spark, "totals-test"), {}
+    for batch in range(4):
+        ids = draw.sample([None, *range(30)], 12)
+        rows = [(i, draw.choice("ab"), draw.choice(["en", None]), "word " * draw.randrange(9), draw.random() < 0.3) for i in ids]
+        token_counts.commit(spark.createDataFrame(rows, "doc_id int, source string, lang string, text string, deleted boolean"),
+                            store, str(batch), ranks())
+        left |= {row[0]: row for row in rows}
+        documents, tokens = Counter(), Counter()
+        for _, source, lang, text, deleted in left.values():
+            if not deleted:
+                documents[source, lang] += 1
+                tokens[source, lang] += token_counts.count_tokens(text, ranks())
+        found = token_counts.totals(spark, store).collect()
+        assert {(r.source, r.lang): (r.documents, r.tokens) for r in found} == {k: (n, tokens[k]) for k, n in documents.items()}
+
+
 def test_long_texts_are_counted_whole():
     text = "some words here " * 100_000
     assert token_counts.count_tokens(text, ranks()) == len(token_counts.tokenizer(ranks()).encode_ordinary(text))
