@@ -212,8 +212,11 @@ def assess(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, slack:
     """
     ship_package(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(1 + size // BLOCK_BYTES)).alias("block")
-    placed = packed(docs.select(block, "doc_id", "lang", "text"))
+    blocks = F.lit(1 + size // BLOCK_BYTES)
+    block = F.pmod(F.xxhash64("doc_id"), blocks).alias("block")
+    # Documents without an id are never trusted, so their block may follow from the text.
+    spread = F.when(F.col("doc_id").isNull(), F.pmod(F.xxhash64("text"), blocks)).otherwise(block).alias("block")
+    placed = packed(docs.select(spread, "doc_id", "lang", "text"))
     ids = trusted.select("doc_id", (uniform("doc_id", seed=8) < 0.2).alias("kept")).distinct()
     grams = stored(block_grams(placed, ids.where("not kept").select(block, "doc_id"), order), "block-grams")
     scored = stored(grams.select("block", "gram").join(probabilities(grams, order), "gram"), "scored-grams")
@@ -227,6 +230,9 @@ def assess(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, slack:
              .when(F.count("perplexity") >= FEWEST, high * F.pow(high / low, F.lit(3.0))))
     limits = (found.join(held_out, "doc_id", "left").groupBy(F.coalesce("lang", F.lit("(none)")).alias("group"))
               .agg((limit * slack).alias("threshold")))
+    # One row a language: read back, its size is known, so Spark sends it to every task
+    # while it is small, and a common language's documents stay where they are.
+    limits = stored(limits, "thresholds")
     return (found.join(limits, F.coalesce(found.lang, F.lit("(none)")) == limits.group, "left")
             .select("doc_id", "lang", "perplexity", "threshold")
             .withColumn("accepted", F.col("perplexity").isNotNull()
