@@ -90,14 +90,23 @@ class LanguageModel:
             len(shares) > 1 and shares[best] - np.sort(shares)[-2] < margin)
 
 
-def train(texts: list[str], langs: list[str], turns: int = 300) -> LanguageModel:
+def gram_shares(text: str | None) -> bytes | None:
+    """The buckets that a text's pairs and triples fall into, then each one's share:
+    at most six bytes a bucket, however long the text. None without letters."""
+    counts = np.zeros(BUCKETS, np.float32)
+    for ids in grams(text or ""):
+        counts += np.bincount(ids, minlength=BUCKETS)
+    used = np.flatnonzero(counts)
+    return used.astype("<u2").tobytes() + (counts[used] / counts.sum()).astype("<f4").tobytes() if len(used) else None
+
+
+def train(shares: list[bytes | None], langs: list[str], turns: int = 300) -> LanguageModel:
     """Fit one logistic classifier per code bit by gradient descent."""
-    x, use = np.zeros((len(texts), BUCKETS), dtype=np.float32), []
-    for text, lang in zip(texts, langs):
-        for ids in grams(text or ""):
-            x[len(use)] += np.bincount(ids, minlength=BUCKETS)
-        if total := x[len(use)].sum():
-            x[len(use)] /= total
+    x, use = np.zeros((len(shares), BUCKETS), dtype=np.float32), []
+    for packed, lang in zip(shares, langs):
+        if packed:
+            n = len(packed) // 6
+            x[len(use), np.frombuffer(packed, "<u2", n)] = np.frombuffer(packed, "<f4", n, 2 * n)
             use.append(lang)
     x, languages = x[:len(use)], sorted(set(use))
     codes = codewords(len(languages))
@@ -117,10 +126,17 @@ def train(texts: list[str], langs: list[str], turns: int = 300) -> LanguageModel
 
 def fit_languages(docs: DataFrame, sample_rows: int = 4000) -> LanguageModel:
     """Learn from at most about ``sample_rows`` rows with a text and a ``lang``,
-    as evenly spread over the languages as they allow."""
-    rows = bounded_sample(docs.select("doc_id", "text", "lang").where("lang is not null and text is not null"),
-                          "lang", sample_rows).collect()
-    return train([r.text for r in rows], [r.lang for r in rows])
+    as evenly spread over the languages as they allow. Texts are turned into
+    shares of bounded size where they are read; only those come to the driver."""
+    ship_package(docs.sparkSession)
+
+    @F.pandas_udf("binary")
+    def shared(text):
+        return text.map(gram_shares, na_action=None)
+
+    known = docs.where("lang is not null and text is not null").select("doc_id", "lang", shared("text").alias("shares"))
+    rows = bounded_sample(known, "lang", sample_rows).select("lang", "shares").collect()
+    return train([r.shares for r in rows], [r.lang for r in rows])
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -18,8 +18,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import bounded_sample, in_fold, plain_words
-from eventlens.llm.language import LanguageModel, fit_languages
+from eventlens.llm.common import bounded_sample, in_fold, plain_words, release, stored
+from eventlens.llm.language import LanguageModel, fit_languages, identify
 from eventlens.session import ship_package
 from eventlens.sources.tables import read_table
 
@@ -68,8 +68,8 @@ class ToxicityModel:
             where.append(at)
         return np.concatenate(high), np.concatenate(where)
 
-    def probability(self, text: str | None) -> float:
-        ids = word_buckets(text)
+    def probability(self, ids: np.ndarray) -> float:
+        """Probability that the text with these word buckets is toxic."""
         step = WORDS_AT_ONCE
         high = np.max([self.pooled(ids[at:at + step + WIDTHS[-1] - 1])[0]
                        for at in range(0, max(1, len(ids)), step)], axis=0)
@@ -78,28 +78,37 @@ class ToxicityModel:
 
     def score(self, text: str | None, languages: LanguageModel) -> float:
         """Probability rescaled so that the language's threshold becomes ``CUT``."""
-        p = self.probability(text)
+        p = self.probability(word_buckets(text))
         t = self.thresholds.get(languages.predict(text)[0], self.thresholds.get("", 0.5))
         return CUT * p / t if p < t else CUT + (1 - CUT) * (p - t) / (1 - t)
 
-    def learn(self, texts: list[str], labels: list[int], turns: int = 12, rate: float = 0.05) -> None:
-        """Stochastic gradient steps with per-weight rates. Only the words under
-        a filter's highest response get a gradient, so a step costs little."""
-        data = [(word_buckets(t), y) for t, y in zip(texts, labels)]
-        rows = np.zeros((2, BUCKETS))
-        for ids, y in data:
-            rows[y, np.unique(ids)] += 1
-        of_label = np.bincount([y for _, y in data], minlength=2)[:2, None] + 1.0
+    def know_words(self, rows: np.ndarray, of_label: np.ndarray) -> None:
+        """Start the embeddings. ``rows`` counts the texts of each label that use a
+        bucket's words, ``of_label`` all texts of each label."""
+        of_label = of_label[:, None] + 1.0
         expected = rows.sum(axis=0) * of_label / of_label.sum() + 1e-9
         evidence = 2 * (rows * np.log(np.maximum(rows, 1e-9) / expected)).sum(axis=0)
         self.known = evidence > EVIDENCE
-        rng = np.random.default_rng(self.seed)
-        self.words[self.known] = rng.normal(0, 0.05, (int(self.known.sum()), self.size))
+        self.rng = np.random.default_rng(self.seed)
+        self.words[self.known] = self.rng.normal(0, 0.05, (int(self.known.sum()), self.size))
         odds = np.diff(np.log((rows + 0.5) / of_label), axis=0)[0]
         self.words[:, 0] = np.clip(odds, -3, 3) * self.known
+
+    def telling_part(self, ids: np.ndarray) -> np.ndarray:
+        """The text without what no filter can tell apart: runs of unknown words are cut
+        to the widest filter's width, which leaves every different window in place."""
+        unknown, w = ~self.known[ids], WIDTHS[-1]
+        if len(ids) <= w:
+            return ids
+        deep = np.all([unknown[j:len(ids) - w + j] for j in range(w + 1)], axis=0)
+        return ids[np.concatenate((np.ones(w, bool), ~deep))]
+
+    def learn(self, data: list[tuple[np.ndarray, int]], turns: int = 12, rate: float = 0.05) -> None:
+        """Stochastic gradient steps with per-weight rates over (word buckets, label).
+        Only the words under a filter's highest response get a gradient, so a step costs little."""
         sums = {k: np.full_like(v, 1e-1 if k == "words" else 1e-3) for k, v in self._parts().items()}
         for _ in range(turns):
-            for i in rng.permutation(len(data)):
+            for i in self.rng.permutation(len(data)):
                 self._step(*data[i], sums, rate)
 
     def _parts(self) -> dict:
@@ -134,12 +143,12 @@ class ToxicityModel:
         move("shift", slice(None), back)
         self.bias -= np.float32(rate * 0.2 * off)
 
-    def calibrate(self, texts: list[str], labels: list[int], languages: LanguageModel,
-                  toxic_share: float, least: int = 20) -> None:
-        """For each language with ``least`` toxic rows, and for all together,
-        the threshold with the best F1 where ``toxic_share`` of rows are toxic."""
-        found = [(languages.predict(t)[0], self.probability(t), y) for t, y in zip(texts, labels)]
-        toxic_weight = toxic_share * labels.count(0) / max(1e-9, (1 - toxic_share) * labels.count(1))
+    def calibrate(self, found: list[tuple[str, float, int]], toxic_share: float, least: int = 20) -> None:
+        """From (language, probability, label) of texts not learned from: for each language
+        with ``least`` toxic rows, and for all together, the threshold with the best F1
+        where ``toxic_share`` of rows are toxic."""
+        marked = sum(y for _, _, y in found)
+        toxic_weight = toxic_share * (len(found) - marked) / max(1e-9, (1 - toxic_share) * marked)
         for lang in {"", *(f[0] for f in found)}:
             rows = sorted((p, y) for own, p, y in found if lang in ("", own))
             toxic = sum(y for _, y in rows)
@@ -155,16 +164,43 @@ class ToxicityModel:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) -> tuple[ToxicityModel, LanguageModel]:
     """Train on at most about ``sample_rows`` labelled rows, half of each label
-    where there are enough; a fifth of them is kept for the thresholds."""
+    where there are enough; a fifth of them is kept for the thresholds. The texts
+    stay in the tasks: the driver gets word counts, the parts of texts around
+    telling words, and the probabilities of the rows kept back."""
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
     chosen = bounded_sample(known, "toxic", sample_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()
-    rows.sort(key=lambda r: crc32(str(r.doc_id).encode()))
     languages, model = fit_languages(docs), ToxicityModel()
-    cut = len(rows) // 5
-    model.learn([r.text for r in rows[cut:]], [r.toxic for r in rows[cut:]])
-    model.calibrate([r.text for r in rows[:cut]], [r.toxic for r in rows[:cut]], languages,
-                    known.agg(F.avg("toxic")).first()[0] or 0.0)
+
+    @F.pandas_udf("array<int>")
+    def bucketed(text):
+        return text.map(lambda t: word_buckets(t).astype(np.int32), na_action=None)
+
+    @F.pandas_udf("binary")
+    def telling(words):
+        return words.map(lambda ids: model.telling_part(ids).astype("<u2").tobytes())
+
+    @F.pandas_udf("double")
+    def probable(words):
+        return words.map(model.probability).astype(float)
+
+    labelled = identify(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), languages)
+    rows = stored(labelled.select(F.crc32(F.col("doc_id").cast("string").cast("binary")).alias("at"), "toxic",
+                                  "lang_pred", bucketed("text").alias("words")), "labelled-words")
+    order = sorted(r.at for r in rows.select("at").collect())
+    cut = order[len(order) // 5] if order else 0
+    learned = rows.where(F.col("at") >= cut)
+    uses, of_label = np.zeros((2, BUCKETS)), np.zeros(2)
+    for r in learned.groupBy("toxic").count().collect():
+        of_label[r.toxic] = r["count"]
+    for r in (learned.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
+              .groupBy("toxic", "word").count().collect()):
+        uses[r.toxic, r.word] = r["count"]
+    model.know_words(uses, of_label)
+    data = sorted(learned.select("at", "toxic", telling("words").alias("words")).collect())
+    model.learn([(np.frombuffer(r.words, "<u2"), r.toxic) for r in data])
+    kept = rows.where(F.col("at") < cut).select("lang_pred", probable("words").alias("p"), "toxic").collect()
+    model.calibrate([tuple(r) for r in kept], known.agg(F.avg("toxic")).first()[0] or 0.0)
+    release(rows)
     return model, languages
 
 

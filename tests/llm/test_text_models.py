@@ -116,3 +116,13 @@ def test_languages_with_few_trusted_documents_keep_clean_text(documents):
     found = quality.assess(docs, docs.where("doc_id < 200 or doc_id >= 278").select("doc_id")).toPandas()
     assert found[found.lang != "en"].accepted.all()
     assert found[found.lang == "en"].accepted.mean() > 0.95
+
+
+def test_cut_texts_give_the_filters_the_same_highest_responses():
+    rng = np.random.default_rng(5)
+    model = toxicity.ToxicityModel()
+    model.know_words(rng.integers(0, 90, (2, toxicity.BUCKETS)) * (rng.random(toxicity.BUCKETS) < 0.1), np.array([100, 100]))
+    for length in (0, 1, 2, 3, 4, 5, 60, 3000):
+        ids = rng.integers(0, toxicity.BUCKETS, length).astype(np.uint32)
+        part = model.telling_part(ids)
+        assert len(part) <= length and np.array_equal(model.pooled(ids)[0], model.pooled(part)[0])
