@@ -10,7 +10,7 @@ with the chunked and bucketed operators of ``operators.patterns`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventlens.operators.graphs import linked_groups
@@ -219,22 +219,37 @@ def sensor_anomalies(spark: SparkSession, folder: str, span="10 minutes", least:
     A reading is compared with the mean of at least ``least`` earlier readings
     and must lie more than ``deviations`` standard deviations from it. Readings
     are grouped by sensor and ``span``, each group with a copy of the one before,
-    so a busy sensor's history is spread over many tasks.
+    so a busy sensor's history is spread over many tasks. What precedes a reading
+    is the beginning of its own group and the end of the one before. Both are added
+    up reading by reading, so a group costs no more than sorting it.
     """
     span_us = to_micros(span)
     rows = (read_table(spark, folder, "sensor_readings", "reading_id", "sensor_id", "ts", "temperature")
             .where(F.col("temperature").isNotNull() & ~F.isnan("temperature") & (F.abs("temperature") != float("inf"))))
     at = F.unix_micros("ts")
     own = F.floor(at / F.lit(span_us)).cast("long")
-    placed = rows.select("*", at.alias("at"), F.posexplode(F.array(own, own + 1)).alias("copied", "home"))
-    base = Window.partitionBy("sensor_id", "home").orderBy("at").rangeBetween(-span_us, -1)
+    placed = (rows.select("*", at.alias("at"), F.posexplode(F.array(own, own + 1)).alias("copied", "home"))
+              .withColumn("until", F.col("at") + F.col("copied") * long_lit(span_us)))
+    home = Window.partitionBy("sensor_id", "home")
     t = F.col("temperature")
-    compared = placed.select("*", F.count(t).over(base).alias("n"), F.avg(t).over(base).alias("usual_temp"),
-                             F.stddev_samp(t).over(base).alias("spread"),
-                             ((F.min(t).over(base) == t) & (F.max(t).over(base) == t)).alias("same"))
+
+    def summed(of: Column, over: WindowSpec) -> Column:
+        return F.struct(F.count(of).over(over).alias("n"), F.avg(of).over(over).alias("mean"),
+                        F.var_pop(of).over(over).alias("variance"), F.min(of).over(over).alias("least"),
+                        F.max(of).over(over).alias("most"))
+
+    # A copy belongs to the base of every reading up to ``span`` after it.
+    begun = summed(F.when(F.col("copied") == 0, t), home.orderBy("until").rangeBetween(Window.unboundedPreceding, -1))
+    ended = summed(F.when(F.col("copied") == 1, t), home.orderBy(F.desc("until")).rangeBetween(Window.unboundedPreceding, 0))
+    both = placed.select("*", begun.alias("a"), ended.alias("b")).where((F.col("copied") == 0) & (F.col("a.n") + F.col("b.n") >= least))
+    n, a, b = F.col("a.n") + F.col("b.n"), F.col("a.n") / (F.col("a.n") + F.col("b.n")), F.col("b.n") / (F.col("a.n") + F.col("b.n"))
+    mean_a, mean_b = F.coalesce("a.mean", "b.mean"), F.coalesce("b.mean", "a.mean")
+    variance = (a * F.coalesce("a.variance", F.lit(0.0)) + b * F.coalesce("b.variance", F.lit(0.0))
+                + a * b * (mean_a - mean_b) * (mean_a - mean_b))
+    compared = both.select("*", (a * mean_a + b * mean_b).alias("usual_temp"), F.sqrt(variance * n / (n - 1)).alias("spread"),
+                           ((F.least("a.least", "b.least") == t) & (F.greatest("a.most", "b.most") == t)).alias("same"))
     far = F.abs(t - F.col("usual_temp")) > deviations * F.col("spread")
-    return (compared.where((F.col("copied") == 0) & (F.col("n") >= least) & ~F.col("same") & far)
-            .select("reading_id", "sensor_id", "ts", "temperature", "usual_temp"))
+    return compared.where(~F.col("same") & far).select("reading_id", "sensor_id", "ts", "temperature", "usual_temp")
 
 
 SENSOR_ANOMALIES_SQL = """

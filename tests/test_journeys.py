@@ -1,7 +1,12 @@
+import re
+from datetime import datetime, timedelta
+from statistics import mean, stdev
+
 import pytest
 
 from eventlens.operators.graphs import linked_groups
 from eventlens.plans import journeys
+from eventlens.sources.tables import SCHEMAS
 from tests.sqlcheck import assert_same, duck_result
 
 CASES = [
@@ -53,3 +58,25 @@ def test_linked_accounts_match_a_walk_over_all_links(spark, request, scale):
         want |= {user: (start, len(group)) for user in group if user not in want}
     found = {r.user_id: (r.group_id, r.group_size) for r in journeys.linked_accounts(spark, folder).collect()}
     assert found == want
+
+
+def test_unusual_readings_need_no_sliding_frames(spark, small):
+    """A frame that moves on at both ends is added up anew for every reading."""
+    plan = journeys.sensor_anomalies(spark, small)._jdf.queryExecution().executedPlan().toString()
+    begins = re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", plan)
+    assert begins and set(begins) == {"unboundedpreceding$()"}
+
+
+def test_unusual_readings_of_a_busy_sensor(spark, tmp_path):
+    # made-up readings: several at one time, a quiet spell, and bases that begin or end at a full ten minutes
+    start = datetime(2024, 1, 1, 0, 3)
+    rows = [(i, "s", start + timedelta(seconds=i // 3 * 7 + (i > 900) * 1500), float(i * i % 11) + (i % 97 == 0) * 14, None)
+            for i in range(1500)]
+    spark.createDataFrame(rows, SCHEMAS["sensor_readings"]).write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    found = {r.reading_id: r.usual_temp for r in journeys.sensor_anomalies(spark, str(tmp_path)).collect()}
+    want = {}
+    for reading, _, ts, temperature, _ in rows:
+        base = [t for _, _, at, t, _ in rows if ts - timedelta(minutes=10) <= at < ts]
+        if len(base) >= 30 and abs(temperature - mean(base)) > 3 * stdev(base):
+            want[reading] = mean(base)
+    assert want and found == pytest.approx(want)
