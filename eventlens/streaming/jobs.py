Add up only items that can lead a window in streaming_hot_items

Symptom: each micro-batch of streaming_hot_items added up the sliding windows of every item, and did so twice to keep three items per window.
Evidence: on 0.06 GB of clicks, the two passes of the second batch took 38 of about 110 seconds of task time; 1527 JVM CPU seconds a GB in all.
Fix: the busiest items of each pane show how many views a window's first three surely reach; only panes of items that can reach that are added up per window.
Effect: at 1 GB of input CPU 1180 -> 819 s, shuffle 1.25 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 4.30 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4720 -> 2425 s, shuffle 7.59 -> 7.60 GB, spill 0.00 -> 0.00 GB, read 25.66 -> 25.66 GB, longest task 41 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1150 -> 807 s, shuffle 1.06 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.95 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.text import split_words
-from eventlens.operators.ranking import most_counted
+from eventlens.operators.ranking import most_counted, panes_of_leaders
 from eventlens.operators.scan import prefix_scan
 from eventlens.operators.watermark import row_late, watermark_of, window_closed
 from eventlens.operators.windows import add_time, floor_to, sliding_aggregate, to_micros
@@ -120,8 +120,11 @@ class PaneStore:
         watermarks = (None if us is None else us - self.delay for us in (before, high))
         return Progress(batch_id, *watermarks, found.spans, spans)
 
-    def windows(self, spark: SparkSession, progress: Progress, spans: list[int]) -> DataFrame:
-        """``window_end, item_id, view_count`` of every window that overlaps the given spans."""
+    def windows(self, spark: SparkSession, progress: Progress, spans: list[int], leaders: int | None = None) -> DataFrame:
+        """``window_end, item_id, view_count`` of every window that overlaps the given spans.
+
+        With ``leaders``, items that are not among that many most viewed of any window can be left out.
+        """
         length = to_micros(self.size)
         wanted = [s for s in progress.spans if {s - length, s, s + length} & {*spans}]
         if not wanted:
@@ -129,6 +132,8 @@ class PaneStore:
         panes = (spark.read.schema("pane timestamp, item_id long, views long, span long, batch_id int")
                  .option("basePath", self.panes).parquet(*[f"{self.panes}/span={s}" for s in wanted])
                  .where(F.col("batch_id") <= progress.batch_id))
+        if leaders:
+            panes = panes_of_leaders(panes, "item_id", "pane", "views", self.size, self.slide, leaders)
         counts = sliding_aggregate(panes, ["item_id"], "pane", self.size, self.slide, [("view_count", "sum", "views")])
         first, last = (F.unix_micros(floor_to(c, self.size)) for c in
                        ("window_start", F.col("window_end") - F.expr("INTERVAL 1 MICROSECOND")))
@@ -152,7 +157,7 @@ def hot_items_stream(clicks: DataFrame, out_path: str, checkpoint: str, n: int =
         progress, length, end = store.add(batch, batch_id), to_micros(size), F.unix_micros("window_end")
         before, after = progress.before, progress.after
         closing = [s for s in progress.spans if s <= after and (before is None or s + 2 * length > before)]
-        counts = store.windows(batch.sparkSession, progress, closing).where(end <= F.lit(after))
+        counts = store.windows(batch.sparkSession, progress, closing, leaders=n).where(end <= F.lit(after))
         counts = counts if before is None else counts.where(end > F.lit(before))
         save(most_counted(counts, "window_end", "view_count", "item_id", n), batch_id)
 
