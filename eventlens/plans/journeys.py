Join clicks to their visits without grouping them first in user_visit_sessions

Symptom: user_visit_sessions shuffled the clicks by user, pane and item twice before it shuffled them again to find their visits.
Evidence: 705 MB shuffled on 0.06 GB of clicks; nearly every click was a group of its own, so the grouping saved next to nothing.
Fix: panes are summed up straight from the clicks, and the clicks themselves are joined to the visits and grouped once.
Effect: at 1 GB of input CPU 779 -> 683 s, shuffle 7.96 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.73 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 705 -> 738 MB; at 6 GB of input CPU 3673 -> 2571 s, shuffle 50.32 -> 31.89 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 4.39 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 705 -> 503 MB; with hot keys, at 1 GB of input CPU 789 -> 531 s, shuffle 6.92 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.68 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 671 -> 805 MB.

@@ -28,17 +28,16 @@ def user_visit_sessions(spark: SparkSession, folder: str, idle="30 minutes") ->
     visits are told from one row per user and pane, however many clicks it had.
     """
     pane = F.floor(F.unix_micros("event_time") / long_lit(to_micros(idle)))
-    items = (click_log(spark, folder).groupBy("user_id", pane.alias("pane"), "item_id")
-             .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"),
-                  F.count(F.lit(1)).alias("events"), F.count_if(F.col("behavior") == "buy").alias("buys")))
-    panes = items.groupBy("user_id", "pane").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    clicks = click_log(spark, folder).select(
+        "user_id", pane.alias("pane"), "item_id", "event_time", (F.col("behavior") == "buy").alias("bought"))
+    panes = clicks.groupBy("user_id", "pane").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
     in_order = Window.partitionBy("user_id").orderBy("pane")
     quiet = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
     begins = F.when(quiet.isNull() | (quiet > long_lit(to_micros(idle))), F.col("first"))
     visits = (panes.withColumn("begins", begins)
               .select("user_id", "pane", F.max("begins").over(in_order).alias("session_start")))
-    per_item = (items.join(visits, ["user_id", "pane"]).groupBy("user_id", "session_start", "item_id")
-                .agg(F.max("last").alias("last"), F.sum("events").alias("events"), F.sum("buys").alias("buys")))
+    per_item = (clicks.join(visits, ["user_id", "pane"]).groupBy("user_id", "session_start", "item_id")
+                .agg(F.max("event_time").alias("last"), F.count(F.lit(1)).alias("events"), F.count_if("bought").alias("buys")))
     return per_item.groupBy("user_id", "session_start").agg(
         F.max("last").alias("session_end"), F.sum("events").alias("event_count"),
         F.count(F.lit(1)).alias("item_count"), F.sum("buys").alias("buy_count"))

@@ -27,6 +27,11 @@ def test_matches_sql(spark, request, scale, job, sql):
     assert assert_same(job(spark, folder), folder, sql) > 0
 
 
+def test_clicks_are_not_grouped_before_they_join_their_visits(spark, small):
+    plan = journeys.user_visit_sessions(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("HashAggregate(") == 6
+
+
 def test_groups_of_chains_stars_and_rings(spark):
     links = ([(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 140)]
              + [(200 + i, 200 + (i + 7) % 30) for i in range(30)] + [(500, 500)])
